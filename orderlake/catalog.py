@@ -202,3 +202,152 @@ def scoped_metric_query(spark, data_dir):
 
 def dimension_value_listing(spark, data_dir):
     return sales.dimension_value_listing(semantic_model(spark, data_dir), "item_category", limit=25)
+
+
+# ------------------------------------------------------------ raw load and checks
+
+from orderlake.plans import audit as _audit  # noqa: E402
+from orderlake.plans import checks as _checks  # noqa: E402
+from orderlake.plans import operations as _ops  # noqa: E402
+from orderlake.session import new_run_dir  # noqa: E402
+from orderlake.sources import landing as _landing  # noqa: E402
+
+
+def raw_order_load(spark, data_dir):
+    """Load every landing file into a fresh raw table and return the table's rows."""
+    lines = _raw(spark, data_dir).select("extracted_at", "batch_id", "source_file", "payload")
+    accepted, refused = _landing.split_loads(lines)
+    run = new_run_dir(spark, "raw_order_load")
+    _landing.write_raw(accepted, refused, f"{run}/raw", f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/raw").select(*_landing.RAW_COLUMNS)
+
+
+def latest_source_day_window(spark, data_dir):
+    """[latest order_updated_at day - 5 minutes, next day): the most recent daily source window."""
+    last = _raw(spark, data_dir).agg(F.max(F.to_date("order_updated_at"))).first()[0]
+    start = dt.datetime.combine(last, dt.time(0), tzinfo=dt.timezone.utc) - dt.timedelta(minutes=5)
+    return start, dt.datetime.combine(last + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
+
+
+def raw_window_check(spark, data_dir):
+    start, end = latest_source_day_window(spark, data_dir)
+    return _checks.raw_window_check(_raw(spark, data_dir), start, end)
+
+
+def version_idempotency_check(spark, data_dir):
+    start, end = latest_source_day_window(spark, data_dir)
+    return _checks.version_idempotency_check(_raw(spark, data_dir), start, end)
+
+
+def table_row_counts(spark, data_dir):
+    return _checks.table_row_counts(_raw(spark, data_dir))
+
+
+def raw_payload_audit(spark, data_dir):
+    return _checks.raw_payload_audit(_raw(spark, data_dir))
+
+
+def version_reobservation_stats(spark, data_dir):
+    return _checks.version_reobservation_stats(order_versions(spark, data_dir))
+
+
+def not_null_violations(spark, data_dir):
+    return _checks.not_null_violations(_marts(spark, data_dir))
+
+
+def duplicate_key_violations(spark, data_dir):
+    extra = {"item_dimension": (_items(spark, data_dir), ["item_id"]),
+             "store_dimension": (_stores(spark, data_dir), ["store_id"])}
+    return _checks.duplicate_key_violations(_marts(spark, data_dir), extra)
+
+
+def orphan_child_rows(spark, data_dir):
+    return _checks.orphan_child_rows(_marts(spark, data_dir))
+
+
+def lifecycle_order_violations(spark, data_dir):
+    return _checks.lifecycle_order_violations(_marts(spark, data_dir).order_lifecycle_snapshot())
+
+
+# ------------------------------------------------------------ operations
+
+
+def _runs(spark, data_dir):
+    apply_conf(spark)
+    return read_table(spark, data_dir, "asset_runs")
+
+
+def overdue_partitions(spark, data_dir):
+    runs = _runs(spark, data_dir)
+    return _ops.overdue_partitions(spark, runs, _ops.default_as_of(runs))
+
+
+def partition_completeness(spark, data_dir):
+    runs = _runs(spark, data_dir)
+    as_of = _ops.default_as_of(runs)
+    end = as_of.date() - dt.timedelta(days=1)
+    return _ops.partition_completeness(spark, runs, as_of, end - dt.timedelta(days=29), end)
+
+
+def operational_health(spark, data_dir):
+    """Health of the last 7 days and of each of the four weeks before, as of the report time."""
+    runs = _runs(spark, data_dir)
+    as_of = _ops.default_as_of(runs)
+    end = as_of.date() - dt.timedelta(days=1)
+    ranges = [(end - dt.timedelta(days=7 * k + 6), end - dt.timedelta(days=7 * k)) for k in range(5)]
+    ranges.append((end, end))
+    return _ops.operational_health(spark, runs, as_of, ranges)
+
+
+def partition_run_facts(spark, data_dir):
+    return _ops.run_facts(_runs(spark, data_dir))
+
+
+def recovery_decisions(spark, data_dir):
+    runs = _runs(spark, data_dir)
+    return _ops.recovery_decisions(spark, runs, _ops.default_as_of(runs))
+
+
+def failure_classification(spark, data_dir):
+    return _ops.failure_classification(_runs(spark, data_dir))
+
+
+# ------------------------------------------------------------ audit log
+
+
+def _records(spark, data_dir):
+    apply_conf(spark)
+    return read_table(spark, data_dir, "audit_records")
+
+
+def audit_log_latest(spark, data_dir):
+    return _audit.audit_log_latest(_records(spark, data_dir), limit=50, event_type="RUNTIME")
+
+
+def stage_latency_percentiles(spark, data_dir):
+    return _audit.stage_latency_percentiles(_records(spark, data_dir))
+
+
+def approx_stage_latency_percentiles(spark, data_dir):
+    return _audit.approx_stage_latency_percentiles(_records(spark, data_dir))
+
+
+def latency_decomposition(spark, data_dir):
+    return _audit.latency_decomposition(_records(spark, data_dir))
+
+
+def usage_cost(spark, data_dir):
+    return _audit.usage_cost(_records(spark, data_dir), read_table(spark, data_dir, "model_prices"))
+
+
+def run_usage_summary(spark, data_dir):
+    return _audit.run_usage_summary(_records(spark, data_dir))
+
+
+def request_rate_windows(spark, data_dir):
+    return _audit.request_rate_windows(_records(spark, data_dir))
+
+
+def eval_pass_rates(spark, data_dir):
+    apply_conf(spark)
+    return _audit.eval_pass_rates(read_table(spark, data_dir, "eval_results"))

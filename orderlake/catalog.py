@@ -351,3 +351,108 @@ def request_rate_windows(spark, data_dir):
 def eval_pass_rates(spark, data_dir):
     apply_conf(spark)
     return _audit.eval_pass_rates(read_table(spark, data_dir, "eval_results"))
+
+
+# ------------------------------------------------------------ comparisons and anomalies
+
+from orderlake.plans import compare as _compare  # noqa: E402
+from orderlake.plans import serving as _serving  # noqa: E402
+from orderlake.operators.storage import SnapshotTable  # noqa: E402
+
+
+def _latest_week(spark, data_dir):
+    end = latest_order_day(spark, data_dir)
+    return end - dt.timedelta(days=6), end
+
+
+def period_over_period(spark, data_dir):
+    start, end = _latest_week(spark, data_dir)
+    return _compare.period_over_period(semantic_model(spark, data_dir), start, end)
+
+
+def year_over_year(spark, data_dir):
+    start, end = _latest_week(spark, data_dir)
+    return _compare.year_over_year(semantic_model(spark, data_dir), start, end)
+
+
+def breakdown_comparison(spark, data_dir):
+    start, end = _latest_week(spark, data_dir)
+    return _compare.breakdown_comparison(semantic_model(spark, data_dir), "gross_sales", "store_region", start, end)
+
+
+def top_movers(spark, data_dir):
+    start, end = _latest_week(spark, data_dir)
+    b = _compare.breakdown_comparison(semantic_model(spark, data_dir), "gross_sales", "item_brand", start, end)
+    return _compare.top_movers(b)
+
+
+def decline_analysis(spark, data_dir):
+    start, end = _latest_week(spark, data_dir)
+    return _compare.decline_analysis(semantic_model(spark, data_dir), start, end)
+
+
+def anomaly_check(spark, data_dir):
+    start, end = _latest_week(spark, data_dir)
+    return _compare.anomaly_check(semantic_model(spark, data_dir), start, end)
+
+
+def anomaly_scan_daily(spark, data_dir):
+    return _compare.anomaly_scan_daily(semantic_model(spark, data_dir))
+
+
+def anomaly_cause_gate(spark, data_dir):
+    model = semantic_model(spark, data_dir)
+    scan = _compare.anomaly_scan_daily(model)
+    runs = _runs(spark, data_dir)
+    health = _ops.daily_health(spark, runs, _ops.default_as_of(runs), scan.select("metric_day"))
+    return _compare.anomaly_cause_gate(scan, health)
+
+
+def driver_attribution(spark, data_dir):
+    """Latest week against the week before, by store region, brand and category."""
+    start, end = _latest_week(spark, data_dir)
+    ref = _compare.previous_period(start, end)
+    return _compare.driver_attribution(semantic_model(spark, data_dir), (start, end), ref)
+
+
+# ------------------------------------------------------------ serving
+
+
+def _executive_table(spark):
+    return SnapshotTable(spark, f"{new_run_dir(spark, 'bi_daily_executive')}/table")
+
+
+def _order_days(spark, data_dir):
+    """Every UTC day from the first to the latest order day."""
+    lo, hi = _marts(spark, data_dir).orders().agg(F.min(F.to_date("order_time")), F.max(F.to_date("order_time"))).first()
+    return [lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1)]
+
+
+def _latest_ready_day(spark, data_dir):
+    """Latest order day whose upstream partitions are ready (the latest order day when none is)."""
+    days = _order_days(spark, data_dir)
+    ready = [r[0] for r in _serving.ready_dates(_runs(spark, data_dir), days).collect()]
+    return max(ready) if ready else days[-1]
+
+
+def daily_executive_export(spark, data_dir):
+    model = semantic_model(spark, data_dir)
+    day = _latest_ready_day(spark, data_dir)
+    return _serving.daily_executive_export(model, _runs(spark, data_dir), _executive_table(spark), day)
+
+
+def executive_trend_read(spark, data_dir):
+    """Publish every ready order day in one job, then read the busiest region's trend over all days."""
+    model = semantic_model(spark, data_dir)
+    days = _order_days(spark, data_dir)
+    start, end = days[0], days[-1]
+    table = _executive_table(spark)
+    _serving.publish_executive(model, _runs(spark, data_dir), table, days)
+    if not table.exists():
+        return spark.createDataFrame([], "business_date date, gross_sales decimal(20,2), net_sales decimal(20,2), "
+                                         "order_count bigint, average_order_value decimal(20,2)")
+    t = table.read()
+    top = t.where(F.col("store_region").isNotNull()).groupBy("store_region").agg(
+        F.sum("gross_sales").alias("g")).orderBy(F.desc("g"), "store_region").first()
+    region = top[0] if top else None
+    return _serving.executive_trend_read(table, region, start, end)

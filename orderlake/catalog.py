@@ -456,3 +456,56 @@ def executive_trend_read(spark, data_dir):
         F.sum("gross_sales").alias("g")).orderBy(F.desc("g"), "store_region").first()
     region = top[0] if top else None
     return _serving.executive_trend_read(table, region, start, end)
+
+
+# ------------------------------------------------------------ behaviour stream
+
+from orderlake.streaming import behavior as _behavior  # noqa: E402
+
+
+def table_stream(spark, data_dir, name, schema, max_files_per_trigger=None):
+    """A table file of a data folder read as a file stream (test stand-in for the message broker)."""
+    r = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        r = r.option("maxFilesPerTrigger", max_files_per_trigger)
+    return r.parquet(data_dir)
+
+
+def _behavior_run(spark, data_dir):
+    apply_conf(spark)
+    run = new_run_dir(spark, "behavior")
+    stream = table_stream(spark, data_dir, "behavior_raw", _behavior.RAW_SCHEMA)
+    return _behavior.run_behavior_stream(spark, stream, f"{run}/sinks", f"{run}/checkpoint")
+
+
+def behavior_raw_archive(spark, data_dir):
+    return _behavior_run(spark, data_dir).raw_archive()
+
+
+def behavior_events_valid(spark, data_dir):
+    return _behavior_run(spark, data_dir).valid()
+
+
+def behavior_events_invalid(spark, data_dir):
+    return _behavior_run(spark, data_dir).invalid()
+
+
+def behavior_event_dedup(spark, data_dir):
+    return _behavior_run(spark, data_dir).canonical_events()
+
+
+def item_view_windows(spark, data_dir):
+    return _behavior_run(spark, data_dir).view_windows()
+
+
+def too_late_views(spark, data_dir):
+    return _behavior_run(spark, data_dir).too_late()
+
+
+def view_count_reconciliation(spark, data_dir):
+    sinks = _behavior_run(spark, data_dir)
+    return _behavior.view_count_reconciliation(sinks.canonical_events(), sinks.view_windows())
+
+
+def behavior_events_staged(spark, data_dir):
+    return _behavior.stage_events(_behavior_run(spark, data_dir).canonical_events())

@@ -509,3 +509,65 @@ def view_count_reconciliation(spark, data_dir):
 
 def behavior_events_staged(spark, data_dir):
     return _behavior.stage_events(_behavior_run(spark, data_dir).canonical_events())
+
+
+from orderlake.streaming import changelog as _changelog_stream  # noqa: E402
+
+
+def changelog_stream_upsert(spark, data_dir):
+    """Both changelogs streamed into current tables; returns the item table."""
+    apply_conf(spark)
+    run = new_run_dir(spark, "changelog")
+    items = table_stream(spark, data_dir, "item_changes", _changelog_stream.ITEM_SCHEMA + _changelog_stream.CHANGE_TAIL)
+    stores = table_stream(spark, data_dir, "store_changes",
+                          _changelog_stream.STORE_SCHEMA + _changelog_stream.CHANGE_TAIL)
+    item_sink, _ = _changelog_stream.run_changelog_streams(spark, items, stores, run)
+    return item_sink.current()
+
+
+# ------------------------------------------------------------ knowledge and retrieval
+
+from orderlake.plans import knowledge as _knowledge  # noqa: E402
+
+
+def doc_chunking(spark, data_dir):
+    apply_conf(spark)
+    chunks, rejected = _knowledge.chunk_documents(read_table(spark, data_dir, "knowledge_docs"))
+    run = new_run_dir(spark, "doc_chunking")
+    rejected.write.parquet(f"{run}/rejected")
+    return chunks
+
+
+def _vector_index(spark, data_dir):
+    """Build the vector index by loading the points twice (idempotent upsert) and return it."""
+    apply_conf(spark)
+    points = read_table(spark, data_dir, "doc_vectors")
+    run = new_run_dir(spark, "vector_index")
+    index = SnapshotTable(spark, f"{run}/index")
+    refused = _knowledge.upsert_vectors(index, points)
+    _knowledge.upsert_vectors(index, points)
+    refused.write.parquet(f"{run}/refused")
+    return index.read()
+
+
+def vector_index_upsert(spark, data_dir):
+    return _vector_index(spark, data_dir).select(*_knowledge.INDEX_COLUMNS)
+
+
+def _retrieval(spark, data_dir):
+    index = _vector_index(spark, data_dir)
+    cases = read_table(spark, data_dir, "retrieval_cases")
+    return cases, _knowledge.dense_retrieval(cases, index)
+
+
+def dense_retrieval(spark, data_dir):
+    return _retrieval(spark, data_dir)[1]
+
+
+def retrieval_quality(spark, data_dir):
+    cases, results = _retrieval(spark, data_dir)
+    return _knowledge.retrieval_quality(cases, results)
+
+
+def context_budget(spark, data_dir):
+    return _knowledge.context_budget(_retrieval(spark, data_dir)[1])

@@ -571,3 +571,12 @@ def retrieval_quality(spark, data_dir):
 
 def context_budget(spark, data_dir):
     return _knowledge.context_budget(_retrieval(spark, data_dir)[1])
+
+
+from orderlake.plans import resolution as _resolution  # noqa: E402
+
+
+def dimension_value_resolution(spark, data_dir):
+    apply_conf(spark)
+    values = _resolution.governed_values(_stores(spark, data_dir), _items(spark, data_dir))
+    return _resolution.resolve_terms(read_table(spark, data_dir, "lookup_terms"), values)

@@ -87,7 +87,8 @@ def latency_decomposition(records: DataFrame) -> DataFrame:
         _nonneg(F.col("runtime_ms") - F.col("stages_ms")).alias("unattributed_ms"),
         _nonneg(F.col("server_ms") - F.col("runtime_ms")).alias("server_overhead_ms"),
         _nonneg(F.col("client_ms") - F.col("server_ms")).alias("network_ms"),
-        F.least(F.try_divide("stages_ms", "runtime_ms"), F.lit(1.0)).alias("coverage"),
+        F.when(F.try_divide("stages_ms", "runtime_ms").isNotNull(),
+               F.least(F.try_divide("stages_ms", "runtime_ms"), F.lit(1.0))).alias("coverage"),
     )
 
 
@@ -109,7 +110,7 @@ def call_costs(records: DataFrame, prices: DataFrame) -> DataFrame:
                    "left")
 
     def tok(c):
-        return F.greatest(F.coalesce(F.col(f"u.{c}"), F.lit(0)), F.lit(0)).cast("decimal(20,0)")
+        return F.greatest(F.coalesce(F.col(f"u.{c}"), F.lit(0)), F.lit(0)).cast("decimal(12,0)")
 
     inp, cached, write, out = tok("input_tokens"), tok("cached_input_tokens"), tok("cache_write_tokens"), tok("output_tokens")
     priceable = (F.col("name").isNotNull() & (inp <= F.col("max_standard_input_tokens"))

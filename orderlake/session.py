@@ -19,9 +19,10 @@ REQUIRED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "orderlake") -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "orderlake",
+                  driver_memory: str = "8g") -> SparkSession:
+    """Create (or reuse) a local session with the settings the jobs expect."""
+    builder = SparkSession.builder.master(master).appName(app_name).config("spark.driver.memory", driver_memory)
     for key, value in REQUIRED_CONF.items():
         builder = builder.config(key, value)
     builder = (

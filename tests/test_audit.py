@@ -111,7 +111,7 @@ def test_eval_pass_rates_levels(spark):
 
 
 def test_plateau_selection(spark):
-    rows = [(d, k, t, True, 1.0) for d, ts in ((0.0, [100, 101, 99]), (0.5, [120, 118, 121]), (1.0, [130, 131, 129]),
+    rows = [(d, k, float(t), True, 1.0) for d, ts in ((0.0, [100, 101, 99]), (0.5, [120, 118, 121]), (1.0, [130, 131, 129]),
                                                 (2.0, [133, 134, 132])) for k, t in enumerate(ts)]
     rows += [(5.0, 0, 200.0, False, 1.0)]
     runs = spark.createDataFrame(rows, "candidate_delay_ms double, repeat int, throughput double, correct boolean, "

@@ -21,7 +21,8 @@ TARGET_CHUNK_CHARS = 1600
 #: Namespace of the name-based point ids (UUIDv5 of the chunk id); fixed so ids stay stable across runs.
 POINT_NAMESPACE = "57b7e9da-e0d4-462c-b758-f2b0ed9ba04f"
 
-_WS_TRIM = r"(?U)^\s+|\s+$"
+# doubled backslashes: the pattern is embedded in SQL text, whose string literals are unescaped once
+_WS_TRIM = r"(?U)^\\s+|\\s+$"
 
 
 def _strip(c: str) -> str:
@@ -181,9 +182,11 @@ PREVIEW_CHARS = 320
 
 
 def cosine(a: Column, b: Column) -> Column:
-    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda s, v: s + v)
-    na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda s, v: s + v * v))
-    nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda s, v: s + v * v))
+    """Cosine similarity of two float arrays, computed in double precision."""
+    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0),
+                      lambda s, v: s + v)
+    na = F.sqrt(F.aggregate(a, F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
+    nb = F.sqrt(F.aggregate(b, F.lit(0.0), lambda s, v: s + v.cast("double") * v.cast("double")))
     return F.try_divide(dot, na * nb)
 
 

@@ -580,3 +580,38 @@ def dimension_value_resolution(spark, data_dir):
     apply_conf(spark)
     values = _resolution.governed_values(_stores(spark, data_dir), _items(spark, data_dir))
     return _resolution.resolve_terms(read_table(spark, data_dir, "lookup_terms"), values)
+
+
+# ------------------------------------------------------------ catalogue audits, layout, reconciliation
+
+from orderlake.plans import layout as _layout  # noqa: E402
+from orderlake.plans import ledger as _ledger  # noqa: E402
+
+
+def version_ledger_audit(spark, data_dir):
+    """Knowledge-document ledger checked for version rules and drift against the vector index."""
+    apply_conf(spark)
+    return _ledger.version_ledger_audit(read_table(spark, data_dir, "knowledge_docs"),
+                                        read_table(spark, data_dir, "doc_vectors"))
+
+
+def table_layout_report(spark, data_dir):
+    """Write the nine marts in their day-partitioned layout and report files, rows and pruning."""
+    m = _marts(spark, data_dir)
+    run = new_run_dir(spark, "layout")
+    paths = {}
+    for name, (time_col, key) in _layout.MART_LAYOUT.items():
+        paths[name] = f"{run}/{name}"
+        _layout.write_mart(m.mart(name), paths[name], time_col, key)
+    return _layout.layout_report(spark, paths)
+
+
+def result_set_diff(spark, data_dir):
+    """Reconcile daily gross sales and units of the region report with the daily sales report (0 rows = equal)."""
+    model = semantic_model(spark, data_dir)
+    by_region = sales.sales_by_region(model).groupBy("metric_day").agg(
+        F.sum("gross_sales").alias("gross_sales"), F.sum("units_ordered").alias("units_ordered"))
+    daily = sales.daily_sales_metrics(model).where(F.col("gross_sales").isNotNull()).select(
+        "metric_day", "gross_sales", "units_ordered")
+    return _checks.result_set_diff(daily, by_region, ["metric_day"], ["gross_sales", "units_ordered"],
+                                   day_keys=("metric_day",))

@@ -253,3 +253,44 @@ def raw_payload_audit(raw: DataFrame) -> DataFrame:
     return exploded.where(F.col("x.problem").isNotNull()).select(
         "shopify_order_id", "extracted_at", "batch_id", F.col("x.problem").alias("problem"),
         F.col("x.id").alias("offending_id"))
+
+
+# ---------------------------------------------------------------- result-set comparison
+
+
+def result_set_diff(left: DataFrame, right: DataFrame, keys: list[str], values: list[str],
+                    day_keys: tuple[str, ...] = (), tolerance: float = 0.0) -> DataFrame:
+    """Differences between two metric result sets compared by key.
+
+    Time keys in ``day_keys`` are truncated to the UTC day; values are
+    compared as decimals (exactly, or within ``tolerance``), NULL equal to
+    NULL. One row per (key, column) that differs, plus one per key present on
+    one side only.
+    """
+    def prep(df, side):
+        cols = [F.to_date(F.col(k)).alias(k) if k in day_keys else F.col(k) for k in keys]
+        vals = [F.col(v).cast("decimal(38,10)").alias(f"{side}_{v}") for v in values]
+        return df.select(*cols, *vals, F.lit(True).alias(f"_{side}"))
+
+    j = prep(left, "l").join(prep(right, "r"), keys, "full")
+    key_text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("<null>")) for k in keys])
+    frames = [
+        j.where(F.col("_r").isNull()).select(key_text.alias("key_value"), F.lit(None).cast("string").alias("column_name"),
+                                             F.lit("missing_right").alias("problem"),
+                                             F.lit(None).cast("string").alias("left_value"),
+                                             F.lit(None).cast("string").alias("right_value")),
+        j.where(F.col("_l").isNull()).select(key_text.alias("key_value"), F.lit(None).cast("string").alias("column_name"),
+                                             F.lit("missing_left").alias("problem"),
+                                             F.lit(None).cast("string").alias("left_value"),
+                                             F.lit(None).cast("string").alias("right_value")),
+    ]
+    both = j.where(F.col("_l").isNotNull() & F.col("_r").isNotNull())
+    for v in values:
+        lv, rv = F.col(f"l_{v}"), F.col(f"r_{v}")
+        differs = ~lv.eqNullSafe(rv) if tolerance == 0 else (
+            (lv.isNull() != rv.isNull()) | (F.abs(lv - rv) > F.lit(tolerance)))
+        frames.append(both.where(differs).select(key_text.alias("key_value"), F.lit(v).alias("column_name"),
+                                                 F.lit("value_differs").alias("problem"),
+                                                 lv.cast("string").alias("left_value"),
+                                                 rv.cast("string").alias("right_value")))
+    return _union(frames)

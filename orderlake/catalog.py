@@ -615,3 +615,16 @@ def result_set_diff(spark, data_dir):
         "metric_day", "gross_sales", "units_ordered")
     return _checks.result_set_diff(daily, by_region, ["metric_day"], ["gross_sales", "units_ordered"],
                                    day_keys=("metric_day",))
+
+
+# ------------------------------------------------------------ incremental refresh
+
+from orderlake.plans import refresh as _refresh  # noqa: E402
+
+
+def incremental_mart_refresh(spark, data_dir):
+    """Replay every source day through the daily incremental runner; returns the resulting mart."""
+    raw = _raw(spark, data_dir)
+    runner = _refresh.IncrementalOrderItems(spark, new_run_dir(spark, "incremental_order_items"))
+    runner.backfill(raw, _refresh.source_days(raw))
+    return runner.mart()

@@ -27,17 +27,21 @@ INTERVAL_COLUMNS = [
 ]
 
 
-def collapse_sightings(rows: DataFrame, key: list[str], business: list[str], clock: str = "source_clock") -> DataFrame:
+def collapse_sightings(rows: DataFrame, key: list[str], business: list[str], clock: str = "source_clock",
+                      group: list[str] | None = None) -> DataFrame:
     """Collapse sightings ``(key, business..., clock, extracted_at, batch_id)`` into versions.
 
     first/last_observed_at = min/max extracted_at; first/last_source_updated_at
     = min/max of the source clock; extracted_at = last_observed_at; batch_id =
-    that of the greatest (extracted_at, batch_id).
+    that of the greatest (extracted_at, batch_id). ``group`` columns split the
+    collapse (one version set per group value) without entering the hash.
     """
+    group = group or []
     cols = key + business
     hashed = rows.withColumn("record_hash", record_hash(cols))
     return _aggregate_versions(
         hashed.select(
+            *group,
             *cols,
             "record_hash",
             F.col("extracted_at").alias("first_observed_at"),
@@ -46,7 +50,7 @@ def collapse_sightings(rows: DataFrame, key: list[str], business: list[str], clo
             F.col(clock).alias("last_source_updated_at"),
             "batch_id",
         ),
-        key,
+        group + key,
         business,
     )
 
@@ -74,3 +78,6 @@ def _aggregate_versions(rows: DataFrame, key: list[str], business: list[str]) ->
         F.max_by("batch_id", F.struct("last_observed_at", "batch_id")).alias("batch_id"),
     )
     return out.withColumn("extracted_at", F.col("last_observed_at")).select(*key, *business, *INTERVAL_COLUMNS)
+
+
+__all__ = ["INTERVAL_COLUMNS", "collapse_sightings", "merge_versions"]

@@ -32,8 +32,16 @@ class VersionSpec:
         return self.key + self.business
 
 
-def _tail(clock: Column) -> list[Column]:
-    return [clock.alias("source_clock"), F.col("extracted_at"), F.col("batch_id")]
+#: Optional grouping columns carried through the extractors untouched (e.g. the window of a bulk backfill).
+CARRIED = ["window_day"]
+
+
+def _carried(df: DataFrame) -> list[str]:
+    return [c for c in CARRIED if c in df.columns]
+
+
+def _tail(clock: Column, df: DataFrame) -> list:
+    return [clock.alias("source_clock"), F.col("extracted_at"), F.col("batch_id"), *_carried(df)]
 
 
 def _order_rows(p: DataFrame) -> DataFrame:
@@ -53,16 +61,18 @@ def _order_rows(p: DataFrame) -> DataFrame:
         money(o + "currentTotalPriceSet.shopMoney.amount").alias("current_total_amount"),
         money(o + "currentTotalDiscountsSet.shopMoney.amount").alias("current_total_discount_amount"),
         money(o + "totalRefundedSet.shopMoney.amount").alias("total_refunded_amount"),
-        *_tail(F.col("order_clock")),
+        *_tail(F.col("order_clock"), p),
     )
 
 
 def _lines(p: DataFrame) -> DataFrame:
-    return p.select("o.id", "order_clock", "extracted_at", "batch_id", F.explode("o.lineItems.nodes").alias("li"))
+    return p.select("o.id", "order_clock", "extracted_at", "batch_id", *_carried(p),
+                    F.explode("o.lineItems.nodes").alias("li"))
 
 
 def _line_rows(p: DataFrame) -> DataFrame:
-    return _lines(p).select(
+    lines = _lines(p)
+    return lines.select(
         F.col("li.id").alias("line_item_id"),
         F.col("id").alias("order_id"),
         F.col("li.product.id").alias("item_id"),
@@ -77,13 +87,13 @@ def _line_rows(p: DataFrame) -> DataFrame:
         money("li.originalTotalSet.shopMoney.amount").alias("original_total_amount"),
         money("li.totalDiscountSet.shopMoney.amount").alias("source_line_discount_amount"),
         F.col("li.originalTotalSet.shopMoney.currencyCode").alias("currency_code"),
-        *_tail(F.col("order_clock")),
+        *_tail(F.col("order_clock"), lines),
     )
 
 
 def _allocation_rows(p: DataFrame) -> DataFrame:
     da = _lines(p).select(
-        "id", "order_clock", "extracted_at", "batch_id", F.col("li.id").alias("line_item_id"),
+        "id", "order_clock", "extracted_at", "batch_id", *_carried(p), F.col("li.id").alias("line_item_id"),
         F.explode("li.discountAllocations").alias("da"),
     )
     return da.where(F.col("da").isNotNull()).select(
@@ -96,12 +106,12 @@ def _allocation_rows(p: DataFrame) -> DataFrame:
         F.col("da.discountApplication.targetType").alias("target_type"),
         money("da.allocatedAmountSet.shopMoney.amount").alias("allocated_amount"),
         F.col("da.allocatedAmountSet.shopMoney.currencyCode").alias("currency_code"),
-        *_tail(F.col("order_clock")),
+        *_tail(F.col("order_clock"), da),
     )
 
 
 def _transaction_rows(p: DataFrame) -> DataFrame:
-    t = p.select("o.id", "order_clock", "extracted_at", "batch_id", F.explode("o.transactions").alias("t"))
+    t = p.select("o.id", "order_clock", "extracted_at", "batch_id", *_carried(p), F.explode("o.transactions").alias("t"))
     return t.where(F.col("t").isNotNull()).select(
         F.col("t.id").alias("transaction_id"),
         F.col("id").alias("order_id"),
@@ -115,30 +125,31 @@ def _transaction_rows(p: DataFrame) -> DataFrame:
         F.col("t.amountSet.shopMoney.currencyCode").alias("currency_code"),
         F.col("t.test").alias("is_test"),
         F.col("t.errorCode").alias("error_code"),
-        *_tail(F.col("order_clock")),
+        *_tail(F.col("order_clock"), t),
     )
 
 
 def _refunds(p: DataFrame) -> DataFrame:
-    r = p.select("o.id", "extracted_at", "batch_id", F.explode("o.refunds").alias("r"))
+    r = p.select("o.id", "extracted_at", "batch_id", *_carried(p), F.explode("o.refunds").alias("r"))
     return r.where(F.col("r").isNotNull()).withColumn("refund_clock", iso_ts("r.updatedAt"))
 
 
 def _refund_rows(p: DataFrame) -> DataFrame:
-    return _refunds(p).select(
+    r = _refunds(p)
+    return r.select(
         F.col("r.id").alias("refund_id"),
         F.col("id").alias("order_id"),
         iso_ts("r.createdAt").alias("created_at"),
         iso_ts("r.processedAt").alias("processed_at"),
         money("r.totalRefundedSet.shopMoney.amount").alias("total_refunded_amount"),
         F.col("r.totalRefundedSet.shopMoney.currencyCode").alias("currency_code"),
-        *_tail(F.col("refund_clock")),
+        *_tail(F.col("refund_clock"), r),
     )
 
 
 def _refund_line_rows(p: DataFrame) -> DataFrame:
     rl = _refunds(p).select(
-        "id", "refund_clock", "extracted_at", "batch_id", F.col("r.id").alias("refund_id"),
+        "id", "refund_clock", "extracted_at", "batch_id", *_carried(p), F.col("r.id").alias("refund_id"),
         F.explode("r.refundLineItems.nodes").alias("rl"),
     )
     return rl.select(
@@ -152,30 +163,31 @@ def _refund_line_rows(p: DataFrame) -> DataFrame:
         money("rl.subtotalSet.shopMoney.amount").alias("subtotal_amount"),
         money("rl.totalTaxSet.shopMoney.amount").alias("tax_amount"),
         F.col("rl.subtotalSet.shopMoney.currencyCode").alias("currency_code"),
-        *_tail(F.col("refund_clock")),
+        *_tail(F.col("refund_clock"), rl),
     )
 
 
 def _refund_link_rows(p: DataFrame) -> DataFrame:
     rt = _refunds(p).select(
-        "id", "refund_clock", "extracted_at", "batch_id", F.col("r.id").alias("refund_id"),
+        "id", "refund_clock", "extracted_at", "batch_id", *_carried(p), F.col("r.id").alias("refund_id"),
         F.explode("r.transactions.nodes").alias("t"),
     )
     return rt.select(
         "refund_id",
         F.col("t.id").alias("transaction_id"),
         F.col("id").alias("order_id"),
-        *_tail(F.col("refund_clock")),
+        *_tail(F.col("refund_clock"), rt),
     )
 
 
 def _fulfillments(p: DataFrame) -> DataFrame:
-    f = p.select("o.id", "extracted_at", "batch_id", F.explode("o.fulfillments").alias("f"))
+    f = p.select("o.id", "extracted_at", "batch_id", *_carried(p), F.explode("o.fulfillments").alias("f"))
     return f.where(F.col("f").isNotNull()).withColumn("fulfillment_clock", iso_ts("f.updatedAt"))
 
 
 def _fulfillment_rows(p: DataFrame) -> DataFrame:
-    return _fulfillments(p).select(
+    f = _fulfillments(p)
+    return f.select(
         F.col("f.id").alias("fulfillment_id"),
         F.col("id").alias("order_id"),
         F.col("f.name").alias("fulfillment_name"),
@@ -189,13 +201,13 @@ def _fulfillment_rows(p: DataFrame) -> DataFrame:
         F.col("f.location.name").alias("fulfillment_location_name"),
         F.col("f.totalQuantity").alias("total_quantity"),
         F.col("f.requiresShipping").alias("requires_shipping"),
-        *_tail(F.col("fulfillment_clock")),
+        *_tail(F.col("fulfillment_clock"), f),
     )
 
 
 def _fulfillment_line_rows(p: DataFrame) -> DataFrame:
     fl = _fulfillments(p).select(
-        "id", "fulfillment_clock", "extracted_at", "batch_id", F.col("f.id").alias("fulfillment_id"),
+        "id", "fulfillment_clock", "extracted_at", "batch_id", *_carried(p), F.col("f.id").alias("fulfillment_id"),
         F.explode("f.fulfillmentLineItems.nodes").alias("fl"),
     )
     return fl.select(
@@ -204,13 +216,13 @@ def _fulfillment_line_rows(p: DataFrame) -> DataFrame:
         F.col("id").alias("order_id"),
         F.col("fl.lineItem.id").alias("line_item_id"),
         F.col("fl.quantity").alias("fulfilled_quantity"),
-        *_tail(F.col("fulfillment_clock")),
+        *_tail(F.col("fulfillment_clock"), fl),
     )
 
 
 def _fulfillment_event_rows(p: DataFrame) -> DataFrame:
     ev = _fulfillments(p).select(
-        "id", "fulfillment_clock", "extracted_at", "batch_id", F.col("f.id").alias("fulfillment_id"),
+        "id", "fulfillment_clock", "extracted_at", "batch_id", *_carried(p), F.col("f.id").alias("fulfillment_id"),
         F.explode("f.events.nodes").alias("e"),
     )
     return ev.select(
@@ -228,7 +240,7 @@ def _fulfillment_event_rows(p: DataFrame) -> DataFrame:
         F.col("e.zip").alias("zip"),
         F.col("e.latitude").alias("latitude"),
         F.col("e.longitude").alias("longitude"),
-        *_tail(F.col("fulfillment_clock")),
+        *_tail(F.col("fulfillment_clock"), ev),
     )
 
 
@@ -275,9 +287,13 @@ def sightings(parsed: DataFrame, table: str) -> DataFrame:
 
 
 def versions_from_parsed(parsed: DataFrame, table: str) -> DataFrame:
-    """Version table ``table`` from parsed observations."""
+    """Version table ``table`` from parsed observations.
+
+    Carried grouping columns (``window_day``) present in ``parsed`` split the
+    collapse into one version set per group.
+    """
     spec = SPECS[table]
-    return collapse_sightings(spec.rows(parsed), spec.key, spec.business)
+    return collapse_sightings(spec.rows(parsed), spec.key, spec.business, group=_carried(parsed))
 
 
 def version_table(raw: DataFrame, table: str) -> DataFrame:

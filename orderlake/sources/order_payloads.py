@@ -75,13 +75,15 @@ def parsed_observations(raw: DataFrame) -> DataFrame:
     as UTC timestamp), ``extracted_at``, ``batch_id``. Other rows are ignored
     here; the raw load and the payload audit report them.
     """
+    carried = [c for c in ("window_day",) if c in raw.columns]
     parsed = raw.select(
         parse_order(F.col("payload")).alias("o"),
         F.col("extracted_at"),
         F.col("batch_id"),
+        *carried,
     )
     return parsed.where(
         F.col("o._corrupt_record").isNull()
         & F.col("o.id").isNotNull()
         & iso_ts("o.updatedAt").isNotNull()
-    ).select("o", iso_ts("o.updatedAt").alias("order_clock"), "extracted_at", "batch_id")
+    ).select("o", iso_ts("o.updatedAt").alias("order_clock"), "extracted_at", "batch_id", *carried)

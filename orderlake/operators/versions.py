@@ -66,9 +66,10 @@ def merge_versions(existing: DataFrame, incoming: DataFrame, key: list[str], bus
 
 
 def _aggregate_versions(rows: DataFrame, key: list[str], business: list[str]) -> DataFrame:
-    # Business columns are equal within (key, hash) by construction, so any
-    # of them can be carried with first(); the hash decides the group.
-    carried = [F.first(c, ignorenulls=False).alias(c) for c in business]
+    # Business columns are equal within (key, hash) by construction, so max()
+    # carries them unchanged; unlike first() it is deterministic, which lets
+    # Spark reuse identical exchanges when a plan reads a version table twice.
+    carried = [F.max(c).alias(c) for c in business]
     out = rows.groupBy(*key, "record_hash").agg(
         *carried,
         F.min("first_observed_at").alias("first_observed_at"),

@@ -251,8 +251,10 @@ def _agg(s: Simple) -> Column:
     raise MetricQueryError(s.agg)
 
 
-def simple_frame(model: SemanticModel, s: Simple, q: MetricQuery) -> DataFrame:
-    """One simple metric aggregated by the query's period and dimensions."""
+def simple_frame(model: SemanticModel, s: Simple | list[Simple], q: MetricQuery) -> DataFrame:
+    """Simple metrics of one fact and time column aggregated together by the query's period and dimensions."""
+    group = s if isinstance(s, list) else [s]
+    s = group[0]
     dims = list(q.group_by) + [d for d in q.filters if d not in q.group_by]
     df = model.fact(s.model, dims)
     t = F.col(s.time)
@@ -266,7 +268,7 @@ def simple_frame(model: SemanticModel, s: Simple, q: MetricQuery) -> DataFrame:
     keys = ([period(t, q.grain).alias("period")] if q.grain else []) + [F.col(d) for d in q.group_by]
     if not keys:
         keys = [F.lit(1).alias("_all")]
-    return df.groupBy(*keys).agg(_agg(s).alias(s.name))
+    return df.groupBy(*keys).agg(*[_agg(m).alias(m.name) for m in group])
 
 
 def _decimal(name: str, c: Column) -> Column:
@@ -285,7 +287,10 @@ def metric_frame(model: SemanticModel, q: MetricQuery) -> DataFrame:
     for name in q.metrics:
         for s in simple_inputs(name):
             needed[s.name] = s
-    frames = [simple_frame(model, s, q) for s in needed.values()]
+    by_fact: dict[tuple[str, str], list[Simple]] = {}
+    for s in needed.values():
+        by_fact.setdefault((s.model, s.time), []).append(s)
+    frames = [simple_frame(model, group, q) for group in by_fact.values()]
     out = frames[0]
     for f in frames[1:]:
         out = out.join(f, join_keys, "full")

@@ -44,13 +44,13 @@ REQUIRED = [
 
 
 def not_null_violations(marts: CommerceMarts) -> DataFrame:
+    """One pass per mart: the names of a row's null required columns are exploded."""
     frames = []
     for table, mart, key, cols in REQUIRED:
         df = marts.mart(mart)
-        for c in cols:
-            frames.append(df.where(F.col(c).isNull()).select(
-                F.lit(table).alias("table_name"), F.lit(c).alias("column_name"),
-                F.col(key).cast("string").alias("row_key")))
+        nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols]), lambda x: x.isNotNull())
+        bad = df.select(F.col(key).cast("string").alias("row_key"), nulls.alias("_nulls")).where(F.size("_nulls") > 0)
+        frames.append(bad.select(F.lit(table).alias("table_name"), F.explode("_nulls").alias("column_name"), "row_key"))
     return _union(frames)
 
 

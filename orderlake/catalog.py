@@ -45,9 +45,16 @@ def semantic_model(spark: SparkSession, data_dir: str) -> SemanticModel:
 
 
 def latest_order_day(spark: SparkSession, data_dir: str) -> dt.date:
-    """Latest UTC day with an order (one scalar, used to place report windows)."""
-    m = _marts(spark, data_dir)
-    return m.orders().agg(F.max(F.to_date("order_time"))).first()[0]
+    """Latest UTC order creation day in the observations (one scalar, used to place report windows).
+
+    A plain scan with a global maximum over the parsed ``createdAt`` field;
+    no version or current-state aggregation is needed for it.
+    """
+    from orderlake.functions.columns import iso_ts
+    from orderlake.sources.order_payloads import parsed_observations
+
+    p = parsed_observations(_raw(spark, data_dir))
+    return p.agg(F.max(F.to_date(iso_ts("o.createdAt")))).first()[0]
 
 
 # ------------------------------------------------------------ versions

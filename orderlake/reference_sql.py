@@ -21,6 +21,8 @@ FILES = {
     "stage_latency_percentiles": "plans/stage_latency_percentiles.sql",
     "request_rate_windows": "plans/request_rate_windows.sql",
     "latency_decomposition": "plans/latency_decomposition.sql",
+    "orders_mart": "plans/orders_mart.sql",
+    "order_items_mart": "plans/order_items_mart.sql",
 }
 
 

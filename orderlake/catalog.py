@@ -20,12 +20,12 @@ from orderlake.plans.marts import CommerceMarts, CurrentState
 from orderlake.plans.metrics import SemanticModel
 from orderlake.plans.normalize import version_table
 from orderlake.session import apply_conf
-from orderlake.tables import read_table
+from orderlake.tables import read_table, spread
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     apply_conf(spark)
-    return read_table(spark, data_dir, "order_payloads")
+    return spread(read_table(spark, data_dir, "order_payloads"))
 
 
 def _marts(spark: SparkSession, data_dir: str) -> CommerceMarts:

@@ -68,22 +68,24 @@ def parse_order(payload: Column) -> Column:
     return F.from_json(payload, ORDER_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
 
 
+def _usable(o: Column) -> Column:
+    return o["_corrupt_record"].isNull() & o["id"].isNotNull() & iso_ts(o["updatedAt"]).isNotNull()
+
+
 def parsed_observations(raw: DataFrame) -> DataFrame:
     """Usable observations: payload parses and carries ``id`` and ``updatedAt``.
 
     Output columns: ``o`` (typed order), ``order_clock`` (payload updatedAt
-    as UTC timestamp), ``extracted_at``, ``batch_id``. Other rows are ignored
-    here; the raw load and the payload audit report them.
+    as UTC timestamp), ``extracted_at``, ``batch_id`` (and carried grouping
+    columns such as ``window_day``). Other rows are ignored here; the raw
+    load and the payload audit report them.
+
+    The document is parsed exactly once per row: the parsed struct is
+    produced inside a generator that also applies the validity test, so the
+    optimizer cannot copy the parse into a pushed-down filter or split it
+    into one parse per field.
     """
     carried = [c for c in ("window_day",) if c in raw.columns]
-    parsed = raw.select(
-        parse_order(F.col("payload")).alias("o"),
-        F.col("extracted_at"),
-        F.col("batch_id"),
-        *carried,
-    )
-    return parsed.where(
-        F.col("o._corrupt_record").isNull()
-        & F.col("o.id").isNotNull()
-        & iso_ts("o.updatedAt").isNotNull()
-    ).select("o", iso_ts("o.updatedAt").alias("order_clock"), "extracted_at", "batch_id", *carried)
+    one = F.filter(F.array(parse_order(F.col("payload"))), _usable)
+    parsed = raw.select(F.explode(one).alias("o"), F.col("extracted_at"), F.col("batch_id"), *carried)
+    return parsed.select("o", iso_ts("o.updatedAt").alias("order_clock"), "extracted_at", "batch_id", *carried)

@@ -8,3 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one input table (``<data_dir>/<name>.parquet``)."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin rows over all task slots when the scan has fewer splits than slots.
+
+    A small input stored as one file with one row group is read by one task;
+    the JSON parsing after it would then run single-threaded. Large inputs
+    (many files or row groups) already have enough splits and pass unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

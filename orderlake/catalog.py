@@ -15,11 +15,25 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.changelog import item_dimension as _item_dimension
 from orderlake.operators.changelog import store_dimension as _store_dimension
+from orderlake.operators.storage import SnapshotTable
+from orderlake.plans import audit as _audit
+from orderlake.plans import checks as _checks
+from orderlake.plans import compare as _compare
+from orderlake.plans import knowledge as _knowledge
+from orderlake.plans import layout as _layout
+from orderlake.plans import ledger as _ledger
+from orderlake.plans import operations as _ops
+from orderlake.plans import refresh as _refresh
+from orderlake.plans import resolution as _resolution
 from orderlake.plans import sales
+from orderlake.plans import serving as _serving
 from orderlake.plans.marts import CommerceMarts, CurrentState
 from orderlake.plans.metrics import SemanticModel
 from orderlake.plans.normalize import version_table
-from orderlake.session import apply_conf
+from orderlake.session import apply_conf, new_run_dir
+from orderlake.sources import landing as _landing
+from orderlake.streaming import behavior as _behavior
+from orderlake.streaming import changelog as _changelog_stream
 from orderlake.tables import read_table, spread
 
 
@@ -213,12 +227,6 @@ def dimension_value_listing(spark, data_dir):
 
 # ------------------------------------------------------------ raw load and checks
 
-from orderlake.plans import audit as _audit  # noqa: E402
-from orderlake.plans import checks as _checks  # noqa: E402
-from orderlake.plans import operations as _ops  # noqa: E402
-from orderlake.session import new_run_dir  # noqa: E402
-from orderlake.sources import landing as _landing  # noqa: E402
-
 
 def raw_order_load(spark, data_dir):
     """Load every landing file into a fresh raw table and return the table's rows."""
@@ -362,10 +370,6 @@ def eval_pass_rates(spark, data_dir):
 
 # ------------------------------------------------------------ comparisons and anomalies
 
-from orderlake.plans import compare as _compare  # noqa: E402
-from orderlake.plans import serving as _serving  # noqa: E402
-from orderlake.operators.storage import SnapshotTable  # noqa: E402
-
 
 def _latest_week(spark, data_dir):
     end = latest_order_day(spark, data_dir)
@@ -467,8 +471,6 @@ def executive_trend_read(spark, data_dir):
 
 # ------------------------------------------------------------ behaviour stream
 
-from orderlake.streaming import behavior as _behavior  # noqa: E402
-
 
 def table_stream(spark, data_dir, name, schema, max_files_per_trigger=None):
     """A table file of a data folder read as a file stream (test stand-in for the message broker)."""
@@ -518,9 +520,6 @@ def behavior_events_staged(spark, data_dir):
     return _behavior.stage_events(_behavior_run(spark, data_dir).canonical_events())
 
 
-from orderlake.streaming import changelog as _changelog_stream  # noqa: E402
-
-
 def changelog_stream_upsert(spark, data_dir):
     """Both changelogs streamed into current tables; returns the item table."""
     apply_conf(spark)
@@ -534,8 +533,6 @@ def changelog_stream_upsert(spark, data_dir):
 
 # ------------------------------------------------------------ knowledge and retrieval
 
-from orderlake.plans import knowledge as _knowledge  # noqa: E402
-
 
 def doc_chunking(spark, data_dir):
     apply_conf(spark)
@@ -580,9 +577,6 @@ def context_budget(spark, data_dir):
     return _knowledge.context_budget(_retrieval(spark, data_dir)[1])
 
 
-from orderlake.plans import resolution as _resolution  # noqa: E402
-
-
 def dimension_value_resolution(spark, data_dir):
     apply_conf(spark)
     values = _resolution.governed_values(_stores(spark, data_dir), _items(spark, data_dir))
@@ -591,9 +585,6 @@ def dimension_value_resolution(spark, data_dir):
 
 # ------------------------------------------------------------ catalogue audits, layout, reconciliation
 
-from orderlake.plans import layout as _layout  # noqa: E402
-from orderlake.plans import ledger as _ledger  # noqa: E402
-
 
 def version_ledger_audit(spark, data_dir):
     """Knowledge-document ledger checked for version rules and drift against the vector index."""
@@ -626,8 +617,6 @@ def result_set_diff(spark, data_dir):
 
 # ------------------------------------------------------------ incremental refresh
 
-from orderlake.plans import refresh as _refresh  # noqa: E402
-
 
 def incremental_mart_refresh(spark, data_dir):
     """Replay every source day through the daily incremental runner; returns the resulting mart."""

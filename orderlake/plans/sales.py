@@ -248,5 +248,3 @@ def dimension_value_listing(model: SemanticModel, dimension: str, limit: int = 2
     vals = df.select(F.col(dimension).alias("dimension_value")).where(F.col("dimension_value").isNotNull())
     return vals.distinct().orderBy("dimension_value").limit(limit)
 
-
-__all__ = [n for n in dir() if not n.startswith("_")] + ["DIMENSIONS"]

@@ -23,6 +23,9 @@ FILES = {
     "latency_decomposition": "plans/latency_decomposition.sql",
     "orders_mart": "plans/orders_mart.sql",
     "order_items_mart": "plans/order_items_mart.sql",
+    "overdue_partitions": "plans/overdue_partitions.sql",
+    "partition_completeness": "plans/partition_completeness.sql",
+    "recovery_decisions": "plans/recovery_decisions.sql",
 }
 
 

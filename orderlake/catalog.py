@@ -47,10 +47,12 @@ def _marts(spark: SparkSession, data_dir: str) -> CommerceMarts:
 
 
 def _stores(spark, data_dir):
+    apply_conf(spark)
     return _store_dimension(read_table(spark, data_dir, "store_changes"))
 
 
 def _items(spark, data_dir):
+    apply_conf(spark)
     return _item_dimension(read_table(spark, data_dir, "item_changes"))
 
 

@@ -45,11 +45,22 @@ def layout_report(spark: SparkSession, tables: dict[str, str]) -> DataFrame:
         probe = agg["probe"]
         one_day = t.where(F.col("business_day") == F.lit(probe))
         scanned = one_day.select(F.col("_metadata.file_path")).distinct().count() if probe is not None else 0
-        plan = one_day._jdf.queryExecution().executedPlan().toString()
-        has_filter = "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan
+        has_filter = _has_partition_filter(one_day)
         rows.append((name, int(agg["files"] or 0), int(agg["rows"] or 0), int(agg["bytes"] or 0),
                      int(agg["partitions"] or 0), probe, int(scanned),
                      bool(probe is not None and scanned < (agg["files"] or 0)), has_filter))
     return spark.createDataFrame(rows, "table_name string, file_count bigint, row_count bigint, total_bytes bigint, "
                                        "partition_count bigint, probe_day date, files_scanned_for_day bigint, "
                                        "prunes_files boolean, plan_has_partition_filter boolean")
+
+
+def _has_partition_filter(df: DataFrame) -> bool:
+    """Whether the physical scan of ``df`` carries a non-empty partition filter."""
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode="formatted")
+    plan = buf.getvalue()
+    return "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan

@@ -143,6 +143,7 @@ _ITEM_FACTS = {"order_items", "refund_items", "fulfillment_items"}
 _STORE_VIA_ORDER = {"payment_transactions", "refunds", "refund_items"}
 
 TIME_GRAINS = {"day", "week", "month"}
+MAX_LIMIT = 50
 
 
 def additive(metric: str) -> bool:
@@ -186,6 +187,8 @@ class MetricQuery:
     filters: dict[str, str] = field(default_factory=dict)
     start: dt.date | None = None
     end: dt.date | None = None
+    limit: int | None = None
+    """Optional row limit (1..50): a result with more rows is an error, not a truncation."""
 
     def validate(self) -> None:
         for name in self.metrics:
@@ -206,6 +209,8 @@ class MetricQuery:
             raise MetricQueryError("give both start and end or neither")
         if self.start is not None and self.end < self.start:
             raise MetricQueryError("end is before start")
+        if self.limit is not None and not 1 <= self.limit <= MAX_LIMIT:
+            raise MetricQueryError(f"limit must be within 1..{MAX_LIMIT}")
 
 
 class SemanticModel:
@@ -297,7 +302,13 @@ def metric_frame(model: SemanticModel, q: MetricQuery) -> DataFrame:
     cols = [F.col(k) for k in keys]
     for name in q.metrics:
         cols.append(_decimal(name, metric_value(name)).alias(name))
-    return out.select(*cols)
+    result = out.select(*cols)
+    if q.limit is not None:
+        # probe one row past the limit: more rows than allowed is refused, never silently cut
+        if result.limit(q.limit + 1).count() > q.limit:
+            raise MetricQueryError(f"result has more than {q.limit} rows")
+        result = result.orderBy(*keys) if keys else result
+    return result
 
 
 def metric_value(name: str) -> Column:
@@ -313,6 +324,12 @@ def metric_value(name: str) -> Column:
     raise MetricQueryError(name)
 
 
+def time_spine_daily(spark, start: dt.date = dt.date(2020, 1, 1), end: dt.date = dt.date(2030, 12, 31)) -> DataFrame:
+    """The daily time spine: one row per calendar day of ``[start, end]``."""
+    return spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end), F.expr("interval 1 day"))).alias(
+        "date_day"))
+
+
 def day_spine(*frames_and_cols: tuple[DataFrame, str]) -> DataFrame:
     """Every UTC day from the earliest to the latest day found in the given (frame, time column) pairs."""
     bounds = None

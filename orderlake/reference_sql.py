@@ -26,6 +26,8 @@ FILES = {
     "overdue_partitions": "plans/overdue_partitions.sql",
     "partition_completeness": "plans/partition_completeness.sql",
     "recovery_decisions": "plans/recovery_decisions.sql",
+    "usage_cost": "plans/usage_cost.sql",
+    "run_usage_summary": "plans/run_usage_summary.sql",
 }
 
 

@@ -17,7 +17,7 @@ from orderlake.operators.changelog import item_dimension as _item_dimension
 from orderlake.operators.changelog import store_dimension as _store_dimension
 from orderlake.operators.storage import SnapshotTable
 from orderlake.plans import audit as _audit
-from orderlake.plans import checks as _checks
+from orderlake.plans import checks as _quality
 from orderlake.plans import compare as _compare
 from orderlake.plans import knowledge as _knowledge
 from orderlake.plans import layout as _layout
@@ -248,42 +248,42 @@ def latest_source_day_window(spark, data_dir):
 
 def raw_window_check(spark, data_dir):
     start, end = latest_source_day_window(spark, data_dir)
-    return _checks.raw_window_check(_raw(spark, data_dir), start, end)
+    return _quality.raw_window_check(_raw(spark, data_dir), start, end)
 
 
 def version_idempotency_check(spark, data_dir):
     start, end = latest_source_day_window(spark, data_dir)
-    return _checks.version_idempotency_check(_raw(spark, data_dir), start, end)
+    return _quality.version_idempotency_check(_raw(spark, data_dir), start, end)
 
 
 def table_row_counts(spark, data_dir):
-    return _checks.table_row_counts(_raw(spark, data_dir))
+    return _quality.table_row_counts(_raw(spark, data_dir))
 
 
 def raw_payload_audit(spark, data_dir):
-    return _checks.raw_payload_audit(_raw(spark, data_dir))
+    return _quality.raw_payload_audit(_raw(spark, data_dir))
 
 
 def version_reobservation_stats(spark, data_dir):
-    return _checks.version_reobservation_stats(order_versions(spark, data_dir))
+    return _quality.version_reobservation_stats(order_versions(spark, data_dir))
 
 
 def not_null_violations(spark, data_dir):
-    return _checks.not_null_violations(_marts(spark, data_dir))
+    return _quality.not_null_violations(_marts(spark, data_dir))
 
 
 def duplicate_key_violations(spark, data_dir):
     extra = {"item_dimension": (_items(spark, data_dir), ["item_id"]),
              "store_dimension": (_stores(spark, data_dir), ["store_id"])}
-    return _checks.duplicate_key_violations(_marts(spark, data_dir), extra)
+    return _quality.duplicate_key_violations(_marts(spark, data_dir), extra)
 
 
 def orphan_child_rows(spark, data_dir):
-    return _checks.orphan_child_rows(_marts(spark, data_dir))
+    return _quality.orphan_child_rows(_marts(spark, data_dir))
 
 
 def lifecycle_order_violations(spark, data_dir):
-    return _checks.lifecycle_order_violations(_marts(spark, data_dir).order_lifecycle_snapshot())
+    return _quality.lifecycle_order_violations(_marts(spark, data_dir).order_lifecycle_snapshot())
 
 
 # ------------------------------------------------------------ operations
@@ -613,7 +613,7 @@ def result_set_diff(spark, data_dir):
         F.sum("gross_sales").alias("gross_sales"), F.sum("units_ordered").alias("units_ordered"))
     daily = sales.daily_sales_metrics(model).where(F.col("gross_sales").isNotNull()).select(
         "metric_day", "gross_sales", "units_ordered")
-    return _checks.result_set_diff(daily, by_region, ["metric_day"], ["gross_sales", "units_ordered"],
+    return _quality.result_set_diff(daily, by_region, ["metric_day"], ["gross_sales", "units_ordered"],
                                    day_keys=("metric_day",))
 
 

@@ -46,18 +46,13 @@ def current_from_versions(versions: DataFrame, table: str) -> DataFrame:
 class CurrentState:
     """Lazily built current tables of one set of raw observations.
 
-    Each table is derived from the same parsed observations, which are
-    exchanged once after parsing so that all tables of a job share one parse;
-    nothing is computed until an action runs.
+    Each table is derived from the same parsed observations; nothing is
+    computed until an action runs, and each table's scan parses only the
+    fields that table needs.
     """
 
     def __init__(self, raw: DataFrame | None = None, versions: dict[str, DataFrame] | None = None):
-        self._parsed = None
-        if raw is not None:
-            # One round-robin exchange right after the parse: every version table of a job reads the same
-            # exchange (Spark reuses identical exchanges), so the JSON is parsed once per job, not once per table.
-            parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            self._parsed = parsed_observations(raw).repartition(parts)
+        self._parsed = parsed_observations(raw) if raw is not None else None
         self._versions = dict(versions or {})
         self._current: dict[str, DataFrame] = {}
 

@@ -28,6 +28,7 @@ FILES = {
     "recovery_decisions": "plans/recovery_decisions.sql",
     "usage_cost": "plans/usage_cost.sql",
     "run_usage_summary": "plans/run_usage_summary.sql",
+    "failure_classification": "plans/failure_classification.sql",
 }
 
 

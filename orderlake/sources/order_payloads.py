@@ -1,8 +1,8 @@
 """Raw order-API observations: typed parse of the order document.
 
 ``order_payloads`` holds one row per sighting of an order with the document
-as JSON text. The document is parsed once with an explicit schema; unknown
-fields are ignored and Catalyst prunes the schema to the fields a job uses.
+as JSON text. Each document is parsed once with an explicit schema (see
+:func:`parsed_observations`); unknown fields are ignored.
 """
 
 from __future__ import annotations

@@ -29,6 +29,8 @@ FILES = {
     "usage_cost": "plans/usage_cost.sql",
     "run_usage_summary": "plans/run_usage_summary.sql",
     "failure_classification": "plans/failure_classification.sql",
+    "raw_window_check": "plans/raw_window_check.sql",
+    "version_reobservation_stats": "plans/version_reobservation_stats.sql",
 }
 
 

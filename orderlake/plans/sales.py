@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import safe_div, utc_day
 from orderlake.plans.metrics import (
-    DIMENSIONS,
     MetricQuery,
     MetricQueryError,
     SemanticModel,

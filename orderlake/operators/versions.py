@@ -3,7 +3,7 @@
 A version is one (business key, record_hash) pair. Repeated sightings of the
 same content collapse into one row whose observation interval and
 source-clock interval cover all sightings, also when other content was seen
-in between (A -> B -> A keeps two versions). Collapsing is one hash
+in between (A -> B -> A keeps two versions). Collapsing is one
 aggregation on (key, hash) with map-side partial aggregation, and it is
 associative: merging new sightings into an existing version table is the
 same aggregation over the union, so re-runs and repeated rows change nothing.

@@ -3,7 +3,8 @@
 The winner is the version with the greatest source clock, then the greatest
 extracted_at, then the greatest record_hash (a deterministic last resort for
 ties on both clocks). ``max_by`` over a struct is a single aggregation per
-key with map-side partial aggregation; no full-history sort is needed.
+key with map-side partial aggregation, instead of ranking every version of
+a key with a window.
 """
 
 from __future__ import annotations

@@ -31,13 +31,34 @@ FILES = {
     "failure_classification": "plans/failure_classification.sql",
     "raw_window_check": "plans/raw_window_check.sql",
     "version_reobservation_stats": "plans/version_reobservation_stats.sql",
+    "sales_by_region": "plans/sales_by_region.sql",
+    "sales_by_item_category": "plans/sales_by_item_category.sql",
+    "dimension_value_listing": "plans/dimension_value_listing.sql",
 }
 
 
-def statement(name: str) -> str:
+#: Statements whose body reads the results of other statements: name -> those statements, in order.
+#: The body is wrapped in common table expressions named after them.
+USES = {
+    "sales_by_region": ["order_items_mart", "store_dimension"],
+    "sales_by_item_category": ["order_items_mart", "item_dimension"],
+    "dimension_value_listing": ["order_items_mart", "item_dimension"],
+}
+
+
+def _read(name: str) -> str:
     with open(os.path.join(_HERE, FILES[name]), encoding="utf-8") as f:
         return f.read()
 
 
+def statement(name: str) -> str:
+    body = _read(name)
+    uses = USES.get(name)
+    if not uses:
+        return body
+    ctes = ",\n".join(f"{u} AS (\n{statement(u)}\n)" for u in uses)
+    return f"WITH {ctes}\n{body}"
+
+
 def statements() -> dict[str, str]:
     return {name: statement(name) for name in FILES}

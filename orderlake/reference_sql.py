@@ -34,6 +34,10 @@ FILES = {
     "sales_by_region": "plans/sales_by_region.sql",
     "sales_by_item_category": "plans/sales_by_item_category.sql",
     "dimension_value_listing": "plans/dimension_value_listing.sql",
+    "order_lifecycle_snapshot": "plans/order_lifecycle_snapshot.sql",
+    "lifecycle_order_violations": "plans/lifecycle_order_violations.sql",
+    "lifecycle_milestone_counts": "plans/lifecycle_milestone_counts.sql",
+    "lifecycle_conversion_rates": "plans/lifecycle_conversion_rates.sql",
 }
 
 
@@ -43,6 +47,9 @@ USES = {
     "sales_by_region": ["order_items_mart", "store_dimension"],
     "sales_by_item_category": ["order_items_mart", "item_dimension"],
     "dimension_value_listing": ["order_items_mart", "item_dimension"],
+    "lifecycle_order_violations": ["order_lifecycle_snapshot"],
+    "lifecycle_milestone_counts": ["order_lifecycle_snapshot"],
+    "lifecycle_conversion_rates": ["order_lifecycle_snapshot"],
 }
 
 

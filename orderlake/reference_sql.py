@@ -38,6 +38,11 @@ FILES = {
     "lifecycle_order_violations": "plans/lifecycle_order_violations.sql",
     "lifecycle_milestone_counts": "plans/lifecycle_milestone_counts.sql",
     "lifecycle_conversion_rates": "plans/lifecycle_conversion_rates.sql",
+    "refunds_mart": "plans/refunds_mart.sql",
+    "refund_items_mart": "plans/refund_items_mart.sql",
+    "daily_sales_metrics": "plans/daily_sales_metrics.sql",
+    "sales_by_time_grain": "plans/sales_by_time_grain.sql",
+    "order_cohort_net_sales": "plans/order_cohort_net_sales.sql",
 }
 
 
@@ -50,6 +55,10 @@ USES = {
     "lifecycle_order_violations": ["order_lifecycle_snapshot"],
     "lifecycle_milestone_counts": ["order_lifecycle_snapshot"],
     "lifecycle_conversion_rates": ["order_lifecycle_snapshot"],
+    "refund_items_mart": ["order_items_mart", "refunds_mart"],
+    "daily_sales_metrics": ["order_items_mart", "orders_mart", "refund_items_mart"],
+    "sales_by_time_grain": ["order_items_mart", "orders_mart"],
+    "order_cohort_net_sales": ["order_items_mart", "refund_items_mart"],
 }
 
 
@@ -64,6 +73,9 @@ def statement(name: str) -> str:
     if not uses:
         return body
     ctes = ",\n".join(f"{u} AS (\n{statement(u)}\n)" for u in uses)
+    code = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+    if code.lstrip().upper().startswith("WITH"):
+        return f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
     return f"WITH {ctes}\n{body}"
 
 

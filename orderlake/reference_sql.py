@@ -43,6 +43,8 @@ FILES = {
     "daily_sales_metrics": "plans/daily_sales_metrics.sql",
     "sales_by_time_grain": "plans/sales_by_time_grain.sql",
     "order_cohort_net_sales": "plans/order_cohort_net_sales.sql",
+    "refund_metrics_daily": "plans/refund_metrics_daily.sql",
+    "anomaly_scan_daily": "plans/anomaly_scan_daily.sql",
 }
 
 
@@ -59,6 +61,8 @@ USES = {
     "daily_sales_metrics": ["order_items_mart", "orders_mart", "refund_items_mart"],
     "sales_by_time_grain": ["order_items_mart", "orders_mart"],
     "order_cohort_net_sales": ["order_items_mart", "refund_items_mart"],
+    "refund_metrics_daily": ["refunds_mart", "refund_items_mart"],
+    "anomaly_scan_daily": ["order_items_mart", "store_dimension"],
 }
 
 

@@ -298,7 +298,7 @@ def metric_frame(model: SemanticModel, q: MetricQuery) -> DataFrame:
     frames = [simple_frame(model, group, q) for group in by_fact.values()]
     out = frames[0]
     for f in frames[1:]:
-        out = out.join(f, join_keys, "full")
+        out = _full_join_null_safe(out, f, join_keys)
     cols = [F.col(k) for k in keys]
     for name in q.metrics:
         cols.append(_decimal(name, metric_value(name)).alias(name))
@@ -311,6 +311,18 @@ def metric_frame(model: SemanticModel, q: MetricQuery) -> DataFrame:
     return result
 
 
+def _full_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """Full outer join on group keys where NULL equals NULL (a NULL dimension value is one group)."""
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(right[k])
+        cond = c if cond is None else cond & c
+    j = left.join(right, cond, "full")
+    merged = [F.coalesce(left[k], right[k]).alias(k) for k in keys]
+    rest = [left[c] for c in left.columns if c not in keys] + [right[c] for c in right.columns if c not in keys]
+    return j.select(*merged, *rest)
+
+
 def metric_value(name: str) -> Column:
     """Value of a metric from the columns of its simple inputs."""
     m = REGISTRY[name]

@@ -82,3 +82,17 @@ def test_time_spine_and_seed(spark):
     s = read_seed(spark, f"{d}/stores.csv", STORE_SEED_SCHEMA).collect()
     assert [(r.store_id, r.region) for r in s] == [("s1", "West")]
     assert spine.where(F.col("date_day") == "2024-02-29").count() == 1
+
+
+def test_null_dimension_value_is_one_group_across_facts(spark):
+    from orderlake.plans.marts import CommerceMarts, CurrentState
+    from orderlake.plans.metrics import SemanticModel
+    from tests.payloads import RAW_SCHEMA, line, order, row
+
+    docs = [order(oid=f"o{i}", created="2026-03-01T09:00:00Z", lines=[line(lid=f"l{i}")]) for i in range(3)]
+    raw = spark.createDataFrame([row(d, "2026-03-05T00:00:00Z") for d in docs], RAW_SCHEMA)
+    stores = spark.createDataFrame([], "store_id string, store_name string, region string, state string, "
+                                       "country string")  # no store matches: every region is NULL
+    model = SemanticModel(CommerceMarts(CurrentState(raw)), stores, None)
+    rows = metric_frame(model, MetricQuery(["gross_sales", "order_count"], group_by=["store_region"])).collect()
+    assert len(rows) == 1 and rows[0].store_region is None and rows[0].order_count == 3

@@ -272,7 +272,14 @@ def result_set_diff(left: DataFrame, right: DataFrame, keys: list[str], values:
         vals = [F.col(v).cast("decimal(38,10)").alias(f"{side}_{v}") for v in values]
         return df.select(*cols, *vals, F.lit(True).alias(f"_{side}"))
 
-    j = prep(left, "l").join(prep(right, "r"), keys, "full")
+    lp, rp = prep(left, "l"), prep(right, "r")
+    cond = None
+    for k in keys:  # NULL keys match NULL keys: a NULL group is one group on both sides
+        c = lp[k].eqNullSafe(rp[k])
+        cond = c if cond is None else cond & c
+    j = lp.join(rp, cond, "full").select(
+        *[F.coalesce(lp[k], rp[k]).alias(k) for k in keys],
+        *[lp[c] for c in lp.columns if c not in keys], *[rp[c] for c in rp.columns if c not in keys])
     key_text = F.concat_ws("|", *[F.coalesce(F.col(k).cast("string"), F.lit("<null>")) for k in keys])
     frames = [
         j.where(F.col("_r").isNull()).select(key_text.alias("key_value"), F.lit(None).cast("string").alias("column_name"),

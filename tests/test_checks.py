@@ -43,3 +43,10 @@ def test_result_set_diff_reports_every_kind(spark):
     right = right.selectExpr("cast(t as timestamp) t", "v")
     got = {(r.key_value, r.problem) for r in checks.result_set_diff(left, right, ["t"], ["v"], day_keys=("t",)).collect()}
     assert got == {("2026-03-02", "missing_right"), ("2026-03-03", "missing_left")}
+
+
+def test_result_set_diff_matches_null_keys(spark):
+    left = spark.createDataFrame([(None, 1.0), ("a", 2.0)], "k string, v double")
+    right = spark.createDataFrame([(None, 1.0), ("a", 3.0)], "k string, v double")
+    got = [(r.key_value, r.problem) for r in checks.result_set_diff(left, right, ["k"], ["v"]).collect()]
+    assert got == [("a", "value_differs")]

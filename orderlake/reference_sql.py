@@ -45,6 +45,9 @@ FILES = {
     "order_cohort_net_sales": "plans/order_cohort_net_sales.sql",
     "refund_metrics_daily": "plans/refund_metrics_daily.sql",
     "anomaly_scan_daily": "plans/anomaly_scan_daily.sql",
+    "payment_transactions_mart": "plans/payment_transactions_mart.sql",
+    "payment_metrics_daily": "plans/payment_metrics_daily.sql",
+    "multi_metric_query": "plans/multi_metric_query.sql",
 }
 
 
@@ -63,6 +66,10 @@ USES = {
     "order_cohort_net_sales": ["order_items_mart", "refund_items_mart"],
     "refund_metrics_daily": ["refunds_mart", "refund_items_mart"],
     "anomaly_scan_daily": ["order_items_mart", "store_dimension"],
+    "payment_transactions_mart": ["orders_mart"],
+    "payment_metrics_daily": ["orders_mart", "payment_transactions_mart"],
+    "multi_metric_query": ["orders_mart", "order_items_mart", "payment_transactions_mart", "refunds_mart",
+                           "store_dimension"],
 }
 
 

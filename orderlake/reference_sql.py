@@ -48,6 +48,11 @@ FILES = {
     "payment_transactions_mart": "plans/payment_transactions_mart.sql",
     "payment_metrics_daily": "plans/payment_metrics_daily.sql",
     "multi_metric_query": "plans/multi_metric_query.sql",
+    "fulfillment_current": "plans/fulfillment_current.sql",
+    "fulfillments_mart": "plans/fulfillments_mart.sql",
+    "fulfillment_items_mart": "plans/fulfillment_items_mart.sql",
+    "fulfillment_events_mart": "plans/fulfillment_events_mart.sql",
+    "fulfillment_metrics_daily": "plans/fulfillment_metrics_daily.sql",
 }
 
 
@@ -70,6 +75,10 @@ USES = {
     "payment_metrics_daily": ["orders_mart", "payment_transactions_mart"],
     "multi_metric_query": ["orders_mart", "order_items_mart", "payment_transactions_mart", "refunds_mart",
                            "store_dimension"],
+    "fulfillments_mart": ["fulfillment_current", "orders_mart"],
+    "fulfillment_items_mart": ["fulfillments_mart", "order_items_mart"],
+    "fulfillment_events_mart": ["fulfillments_mart"],
+    "fulfillment_metrics_daily": ["fulfillments_mart", "fulfillment_items_mart", "fulfillment_events_mart"],
 }
 
 

@@ -53,6 +53,9 @@ FILES = {
     "fulfillment_items_mart": "plans/fulfillment_items_mart.sql",
     "fulfillment_events_mart": "plans/fulfillment_events_mart.sql",
     "fulfillment_metrics_daily": "plans/fulfillment_metrics_daily.sql",
+    "line_item_discounts": "plans/line_item_discounts.sql",
+    "not_null_violations": "plans/not_null_violations.sql",
+    "orphan_child_rows": "plans/orphan_child_rows.sql",
 }
 
 
@@ -79,6 +82,10 @@ USES = {
     "fulfillment_items_mart": ["fulfillments_mart", "order_items_mart"],
     "fulfillment_events_mart": ["fulfillments_mart"],
     "fulfillment_metrics_daily": ["fulfillments_mart", "fulfillment_items_mart", "fulfillment_events_mart"],
+    "not_null_violations": ["orders_mart", "order_items_mart", "payment_transactions_mart", "refunds_mart", "refund_items_mart",
+                            "fulfillments_mart", "fulfillment_items_mart", "fulfillment_events_mart", "order_lifecycle_snapshot"],
+    "orphan_child_rows": ["orders_mart", "order_items_mart", "payment_transactions_mart", "refunds_mart", "refund_items_mart",
+                            "fulfillments_mart", "fulfillment_items_mart", "fulfillment_events_mart"],
 }
 
 

@@ -56,6 +56,8 @@ FILES = {
     "line_item_discounts": "plans/line_item_discounts.sql",
     "not_null_violations": "plans/not_null_violations.sql",
     "orphan_child_rows": "plans/orphan_child_rows.sql",
+    "duplicate_key_violations": "plans/duplicate_key_violations.sql",
+    "period_over_period": "plans/period_over_period.sql",
 }
 
 
@@ -84,6 +86,11 @@ USES = {
     "fulfillment_metrics_daily": ["fulfillments_mart", "fulfillment_items_mart", "fulfillment_events_mart"],
     "not_null_violations": ["orders_mart", "order_items_mart", "payment_transactions_mart", "refunds_mart", "refund_items_mart",
                             "fulfillments_mart", "fulfillment_items_mart", "fulfillment_events_mart", "order_lifecycle_snapshot"],
+    "duplicate_key_violations": ["orders_mart", "order_items_mart", "line_item_discounts", "payment_transactions_mart",
+                                 "refunds_mart", "refund_items_mart", "fulfillments_mart", "fulfillment_items_mart",
+                                 "fulfillment_events_mart", "order_lifecycle_snapshot", "item_dimension",
+                                 "store_dimension"],
+    "period_over_period": ["order_items_mart", "orders_mart", "refund_items_mart"],
     "orphan_child_rows": ["orders_mart", "order_items_mart", "payment_transactions_mart", "refunds_mart", "refund_items_mart",
                             "fulfillments_mart", "fulfillment_items_mart", "fulfillment_events_mart"],
 }

@@ -58,6 +58,11 @@ FILES = {
     "orphan_child_rows": "plans/orphan_child_rows.sql",
     "duplicate_key_violations": "plans/duplicate_key_violations.sql",
     "period_over_period": "plans/period_over_period.sql",
+    "year_over_year": "plans/year_over_year.sql",
+    "latest_week": "plans/latest_week.sql",
+    "breakdown_comparison": "plans/breakdown_comparison.sql",
+    "top_movers": "plans/top_movers.sql",
+    "driver_attribution": "plans/driver_attribution.sql",
 }
 
 
@@ -91,6 +96,10 @@ USES = {
                                  "fulfillment_events_mart", "order_lifecycle_snapshot", "item_dimension",
                                  "store_dimension"],
     "period_over_period": ["order_items_mart", "orders_mart", "refund_items_mart"],
+    "year_over_year": ["order_items_mart", "orders_mart", "refund_items_mart"],
+    "breakdown_comparison": ["order_items_mart", "store_dimension", "latest_week"],
+    "top_movers": ["order_items_mart", "item_dimension", "latest_week"],
+    "driver_attribution": ["order_items_mart", "store_dimension", "item_dimension", "latest_week"],
     "orphan_child_rows": ["orders_mart", "order_items_mart", "payment_transactions_mart", "refunds_mart", "refund_items_mart",
                             "fulfillments_mart", "fulfillment_items_mart", "fulfillment_events_mart"],
 }

@@ -63,6 +63,9 @@ FILES = {
     "breakdown_comparison": "plans/breakdown_comparison.sql",
     "top_movers": "plans/top_movers.sql",
     "driver_attribution": "plans/driver_attribution.sql",
+    "anomaly_check": "plans/anomaly_check.sql",
+    "anomaly_cause_gate": "plans/anomaly_cause_gate.sql",
+    "scoped_metric_query": "plans/scoped_metric_query.sql",
 }
 
 
@@ -100,6 +103,9 @@ USES = {
     "breakdown_comparison": ["order_items_mart", "store_dimension", "latest_week"],
     "top_movers": ["order_items_mart", "item_dimension", "latest_week"],
     "driver_attribution": ["order_items_mart", "store_dimension", "item_dimension", "latest_week"],
+    "anomaly_check": ["order_items_mart", "orders_mart", "latest_week"],
+    "anomaly_cause_gate": ["anomaly_scan_daily"],
+    "scoped_metric_query": ["order_items_mart", "store_dimension", "latest_week"],
     "orphan_child_rows": ["orders_mart", "order_items_mart", "payment_transactions_mart", "refunds_mart", "refund_items_mart",
                             "fulfillments_mart", "fulfillment_items_mart", "fulfillment_events_mart"],
 }

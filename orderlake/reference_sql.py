@@ -66,6 +66,7 @@ FILES = {
     "anomaly_check": "plans/anomaly_check.sql",
     "anomaly_cause_gate": "plans/anomaly_cause_gate.sql",
     "scoped_metric_query": "plans/scoped_metric_query.sql",
+    "decline_analysis": "plans/decline_analysis.sql",
 }
 
 
@@ -106,6 +107,8 @@ USES = {
     "anomaly_check": ["order_items_mart", "orders_mart", "latest_week"],
     "anomaly_cause_gate": ["anomaly_scan_daily"],
     "scoped_metric_query": ["order_items_mart", "store_dimension", "latest_week"],
+    "decline_analysis": ["order_items_mart", "orders_mart", "refund_items_mart", "refunds_mart", "store_dimension",
+                         "item_dimension", "latest_week"],
     "orphan_child_rows": ["orders_mart", "order_items_mart", "payment_transactions_mart", "refunds_mart", "refund_items_mart",
                             "fulfillments_mart", "fulfillment_items_mart", "fulfillment_events_mart"],
 }

@@ -6,8 +6,8 @@ text without a zone is then read as UTC and day boundaries are UTC days.
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -55,19 +55,13 @@ def work_dir(spark: SparkSession) -> str:
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="orderlake-")
-        spark.conf.set("spark.checkpoint.dir", current)
         sc.setCheckpointDir(current)
     return current
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
-    """A folder for one job run under the shared work folder, unique per call."""
-    base = work_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        import uuid
+    """A new path for one job run under the shared work folder, unique per call.
 
-        return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    Nothing is created here: the path may be on a store that only Spark's writers reach.
+    """
+    return f"{work_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"

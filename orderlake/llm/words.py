@@ -20,7 +20,8 @@ RUN_BYTES = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64)
-_BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z hash like a-z
+_FOLDED_VALUES = _BYTE_VALUES.copy()
+_FOLDED_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z hash like a-z
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[[32, 9, 10, 11, 12, 13]] = True
 _POWERS: dict[str, np.ndarray] = {}
@@ -63,11 +64,16 @@ def text_runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndar
         row = end
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every word, and for each text the index of its first word (one more at the end)."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and for each text the index of its first word (one more at the end).
+
+    Words are also cut before the bytes at ``cuts``.
+    """
     solid = ~_IS_SPACE[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
+    if cuts is not None:
+        edge[cuts] = True
     before = np.ones(len(data), bool)
     before[1:] = ~solid[:-1]
     after = np.ones(len(data), bool)
@@ -77,10 +83,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
-    """Running sums from which ``spans_hash`` reads the hash of any span of ``data``."""
+def prefix_sums(data: np.ndarray, fold: bool = True) -> np.ndarray:
+    """Running sums from which ``spans_hash`` reads the hash of any span of ``data``.
+
+    With ``fold``, A-Z hash like a-z.
+    """
+    values = _FOLDED_VALUES if fold else _BYTE_VALUES
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _powers(len(data) + 1)[0][:len(data)], out=sums[1:])
+    np.cumsum(values[data] * _powers(len(data) + 1)[0][:len(data)], out=sums[1:])
     return sums
 
 

@@ -136,6 +136,16 @@ def _found(texts: pa.Array, pieces: Pieces) -> Iterator[tuple[int, int, int, int
             yield from ((first + d, *found) for found in _matches_in(text, hits, pieces))
 
 
+def _leaks(pieces_sent):
+    @F.arrow_udf("boolean")
+    def leaks(texts: pa.Array) -> pa.Array:
+        found = np.zeros(len(texts), bool)
+        found[[row[0] for row in _found(texts, pieces_sent.value)]] = True
+        return pa.array(found)
+
+    return leaks
+
+
 def _search(pieces_sent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,15 +189,7 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def clean_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows of ``docs`` in whose text no benchmark item occurs."""
     for pieces in benchmark_slices(benchmark):
-        sent = docs.sparkSession.sparkContext.broadcast(pieces)
-
-        @F.arrow_udf("boolean")
-        def leaks(texts: pa.Array, sent=sent) -> pa.Array:
-            found = np.zeros(len(texts), bool)
-            found[[row[0] for row in _found(texts, sent.value)]] = True
-            return pa.array(found)
-
-        docs = docs.where(~leaks("text"))
+        docs = docs.where(~_leaks(docs.sparkSession.sparkContext.broadcast(pieces))("text"))
     return docs
 
 

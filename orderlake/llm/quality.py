@@ -21,8 +21,8 @@ from orderlake.llm.words import text_runs, word_hashes, word_spans
 from orderlake.tables import read_table
 
 #: Labelled documents that are learnt from, drawn by a hash of their id.
-SAMPLE = 4096
-TERMS = 2048
+SAMPLE = 2048
+TERMS = 1024
 DIRECTIONS = 48
 NEIGHBOURS = 25
 #: Documents that score less are rejected.

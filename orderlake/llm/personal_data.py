@@ -1,7 +1,7 @@
 """Personal data in texts: exact patterns, spread to like tokens by a skip-chain random field.
 
 Patterns find emails, IP addresses, payment cards and phone numbers. They miss the same data where it
-is written in another form, such as a phone number without its plus sign or an email with ``(at)``.
+is written in another form, such as a phone number without its plus sign or an email with a slash.
 The tokens of a text form a conditional random field: what a pattern says speaks for a kind,
 neighbours in the text are linked in a chain, and tokens with the same letters and digits, near or
 far, are linked by skip edges that reward equal labels. Loopy message passing settles the labels;

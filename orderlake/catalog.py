@@ -625,3 +625,13 @@ def incremental_mart_refresh(spark, data_dir):
     runner = _refresh.IncrementalOrderItems(spark, new_run_dir(spark, "incremental_order_items"))
     runner.backfill(raw, _refresh.source_days(raw))
     return runner.mart()
+
+
+def claim_source_arbitration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source that may back each claim, or why none may."""
+    return _knowledge.claim_source_arbitration(read_table(spark, data_dir, "claim_candidates"), read_table(spark, data_dir, "claim_authority"))
+
+
+def plateau_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest commit delay of each calibration whose throughput is close to the best."""
+    return _audit.plateau_selection(read_table(spark, data_dir, "calibration_runs"), by=("calibration_id",))

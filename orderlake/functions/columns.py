@@ -34,7 +34,8 @@ def record_hash(cols: list[str]) -> Column:
     ``(null, 'x')`` and ``('x', null)`` hash differently and equal content
     always hashes equally.
     """
-    payload = F.to_json(F.struct(*[F.col(c) for c in cols]), {"ignoreNullFields": "false"})
+    payload = F.to_json(F.struct(*[F.col(c) for c in cols]), {
+        "ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
     return F.sha2(payload, 256)
 
 

@@ -186,7 +186,7 @@ def eval_pass_rates(results: DataFrame) -> DataFrame:
                     "critical_failures", gate.alias("gate_passed"))
 
 
-def plateau_selection(runs: DataFrame, plateau: float = 0.95) -> DataFrame:
+def plateau_selection(runs: DataFrame, plateau: float = 0.95, by: tuple[str, ...] = ()) -> DataFrame:
     """Choose a group-commit delay from repeated calibration runs.
 
     ``runs``: (candidate_delay_ms double, repeat int, throughput double,
@@ -194,17 +194,18 @@ def plateau_selection(runs: DataFrame, plateau: float = 0.95) -> DataFrame:
     repeats; eligible when every repeat is correct with coverage 1. The choice
     is the smallest eligible delay whose median is within ``plateau`` of the
     best eligible median; deltas are relative to the zero-delay baseline.
+    With ``by``, each value of those columns is a calibration of its own.
     """
-    per = runs.groupBy("candidate_delay_ms").agg(
+    per = runs.groupBy(*by, "candidate_delay_ms").agg(
         F.median("throughput").alias("median_throughput"),
         F.count(F.lit(1)).alias("repeats"),
         F.bool_and(F.coalesce("correct", F.lit(False)) & (F.coalesce("coverage", F.lit(0.0)) == 1.0)).alias("eligible"),
     )
-    best = F.max(F.when(F.col("eligible"), F.col("median_throughput"))).over(Window.partitionBy())
-    base = F.max(F.when(F.col("candidate_delay_ms") == 0, F.col("median_throughput"))).over(Window.partitionBy())
+    best = F.max(F.when(F.col("eligible"), F.col("median_throughput"))).over(Window.partitionBy(*by))
+    base = F.max(F.when(F.col("candidate_delay_ms") == 0, F.col("median_throughput"))).over(Window.partitionBy(*by))
     w = per.withColumn("best_median", best).withColumn("baseline_median", base)
     w = w.withColumn("within_plateau", F.col("eligible") & (F.col("median_throughput") >= F.lit(plateau) * F.col("best_median")))
-    chosen = F.min(F.when(F.col("within_plateau"), F.col("candidate_delay_ms"))).over(Window.partitionBy())
-    return w.select("candidate_delay_ms", "repeats", "median_throughput", "eligible", "within_plateau",
+    chosen = F.min(F.when(F.col("within_plateau"), F.col("candidate_delay_ms"))).over(Window.partitionBy(*by))
+    return w.select(*by, "candidate_delay_ms", "repeats", "median_throughput", "eligible", "within_plateau",
                     (F.col("median_throughput") - F.col("baseline_median")).alias("delta_to_baseline"),
                     (F.col("candidate_delay_ms") == chosen).alias("selected"))

@@ -19,7 +19,7 @@ ADMITTED_AUTHORITIES = ["CANONICAL", "GOVERNED", "REFERENCE"]
 MAX_BLOCK_CHARS = 2400
 TARGET_CHUNK_CHARS = 1600
 #: Namespace of the name-based point ids (UUIDv5 of the chunk id); fixed so ids stay stable across runs.
-POINT_NAMESPACE = "57b7e9da-e0d4-462c-b758-f2b0ed9ba04f"
+POINT_NAMESPACE = "8a6fd4ba-f31f-492e-b0d9-3564ea146bf3"
 
 # doubled backslashes: the pattern is embedded in SQL text, whose string literals are unescaped once
 _WS_TRIM = r"(?U)^\\s+|\\s+$"
@@ -264,51 +264,35 @@ def context_budget(results: DataFrame, budget: int = 300, chars_per_token: int =
     return r.select("case_id", "rank", "tokens", "running_tokens", (F.col("running_tokens") <= budget).alias("kept"))
 
 
-# ---------------------------------------------------------------- claim authority
+# ---------------------------------------------------------------- claim sources
 
-#: Authority matrix: claim type -> (primary sources, fallback sources, retrieved knowledge allowed).
-CLAIM_AUTHORITY = {
-    "metric_definition": (["metricflow"], [], True),
-    "metric_numeric_value": (["metricflow_runtime"], [], False),
-    "dataset_identity": (["datahub"], [], True),
-    "ownership": (["datahub"], [], True),
-    "lineage": (["datahub"], ["dbt_static"], True),
-    "runtime_status": (["dagster"], [], False),
-    "observed_failure": (["dagster"], [], False),
-    "business_rationale": (["knowledge_rag"], [], True),
-    "design_decision": (["knowledge_rag"], [], True),
-    "troubleshooting_procedure": (["knowledge_rag"], [], True),
-}
-
-
-def authority_table(spark) -> DataFrame:
-    """(claim_type, source, priority, role) rows of the authority matrix."""
-    rows = []
-    for claim, (primary, fallback, _) in CLAIM_AUTHORITY.items():
-        for i, s in enumerate(primary):
-            rows.append((claim, s, i, "primary"))
-        for i, s in enumerate(fallback):
-            rows.append((claim, s, 100 + i, "fallback"))
-    return spark.createDataFrame(rows, "claim_type string, source string, priority int, role string")
+#: The source name of text that search found.
+FOUND_TEXT = "retrieved_text"
 
 
 def claim_source_arbitration(claims: DataFrame, authority: DataFrame) -> DataFrame:
-    """Per claim (claim_id, claim_type, source candidates as rows): chosen source or a refusal reason.
+    """Pick the source that may back each claim.
 
-    The first available primary source wins, then a fallback; retrieved
-    knowledge never replaces a missing structured authority.
+    ``claims`` has a row for each (claim_id, claim_type, source) found. ``authority`` lists for a claim
+    type its ``primary_sources`` and ``fallback_sources`` in order of preference, and with
+    ``text_allowed`` whether found text may back it. The most preferred source found wins; without one
+    the claim is refused with a reason. Repeated rows change nothing.
     """
-    known = authority.select("claim_type").distinct().withColumn("_known", F.lit(True))
-    cand = claims.join(authority, ["claim_type", "source"], "left")
-    best = cand.groupBy("claim_id", "claim_type").agg(
-        F.min_by(F.struct("source", "role"), F.col("priority")).alias("w"),
-        F.bool_or(F.col("source") == "knowledge_rag").alias("has_rag"))
-    j = best.join(F.broadcast(known), "claim_type", "left")
-    accepted = F.col("w.source").isNotNull() & F.col("_known").isNotNull()
-    reason = (F.when(F.col("_known").isNull(), "unknown claim type")
-              .when(F.col("w.role") == "primary", "primary authority available")
-              .when(F.col("w.role") == "fallback", "primary unavailable; governed fallback used")
-              .when(F.col("has_rag"), "retrieved knowledge cannot replace missing structured authority")
-              .otherwise("required authority unavailable"))
-    return j.select("claim_id", "claim_type", accepted.alias("accepted"),
-                    F.when(accepted, F.col("w.source")).alias("source"), reason.alias("reason"))
+    order = authority.select(
+        "claim_type", F.size("primary_sources").alias("primaries"), "text_allowed",
+        F.posexplode(F.concat("primary_sources", "fallback_sources")).alias("place", "source"),
+    ).where((F.col("source") != FOUND_TEXT) | F.col("text_allowed"))
+    ranked = claims.join(order, ["claim_type", "source"], "left").groupBy("claim_id", "claim_type").agg(
+        F.min(F.when(F.col("place").isNotNull(), F.struct("place", "source", "primaries"))).alias("best"),
+        F.bool_or(F.col("source") == FOUND_TEXT).alias("has_text"))
+    types = authority.select("claim_type", "text_allowed").distinct()
+    best, known = F.col("best"), F.col("text_allowed").isNotNull()
+    reason = (
+        F.when(~known, "no rule for this claim type")
+        .when(F.col("best.place") < F.col("best.primaries"), "primary source")
+        .when(best.isNotNull(), "fallback source")
+        .when(F.col("has_text") & ~F.col("text_allowed"), "found text may not back this claim")
+        .otherwise("no listed source found")
+    )
+    return ranked.join(types, "claim_type", "left").select(
+        "claim_id", "claim_type", best.isNotNull().alias("accepted"), F.col("best.source").alias("source"), reason.alias("reason"))

@@ -25,8 +25,8 @@ FUZZY_THRESHOLD = 0.82
 MIN_FUZZY_CHARS = 3
 MAX_CANDIDATES = 3
 _LEN_RATIO = 0.41 / 0.59
-#: Quote characters stripped from both ends of a mention.
-QUOTES = "\"'“”‘’`"
+#: Straight and typographic quotes, stripped from both ends of a mention.
+QUOTES = r"[\"'`\p{Pi}\p{Pf}]+"
 
 #: Governed dimensions: name -> (master, column).
 RESOLVABLE = {
@@ -39,12 +39,11 @@ RESOLVABLE = {
 
 def normalize(c: Column) -> Column:
     """trim, strip quotes, lower case, '_' and '-' to space, other non-word runs to one space, trim."""
-    q = "".join("\\" + ch if ch in "\"'`" else ch for ch in QUOTES)
     x = F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
-    x = F.regexp_replace(x, f"^[{q}]+|[{q}]+$", "")
+    x = F.regexp_replace(x, f"^{QUOTES}|{QUOTES}$", "")
     x = F.lower(x)
     x = F.regexp_replace(x, "[_-]", " ")
-    x = F.regexp_replace(x, r"(?U)[^\w\x{3400}-\x{9fff}]+", " ")
+    x = F.regexp_replace(x, r"(?U)\W+", " ")
     x = F.regexp_replace(x, r"(?U)\s+", " ")
     return F.regexp_replace(x, r"(?U)^\s+|\s+$", "")
 

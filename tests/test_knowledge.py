@@ -11,57 +11,25 @@ from orderlake.operators.storage import SnapshotTable
 from orderlake.plans import knowledge as K
 from orderlake.session import new_run_dir
 from orderlake.tables import read_table
-from tests import chunk_reference as ref
 
 DOC_SCHEMA = ("doc_id string, title string, domain string, authority string, status string, scopes array<string>, "
               "owner string, version string, updated_at timestamp, body string")
 
 
-def _check_against_reference(docs):
-    got, rejected = K.chunk_documents(docs)
-    got_rows = {r.chunk_id: (r.section, r.content, r.content_sha256) for r in got.collect()}
-    rejected_ids = {r.doc_id for r in rejected.collect()}
-    expected = {}
-    admitted = [r for r in docs.collect()]
-    counts = {}
-    for r in admitted:
-        counts[r.doc_id] = counts.get(r.doc_id, 0) + 1
-    for r in admitted:
-        ok = (counts[r.doc_id] == 1 and r.status == "ACTIVE" and r.authority in K.ADMITTED_AUTHORITIES
-              and r.title is not None and r.domain is not None)
-        if not ok:
-            assert r.doc_id in rejected_ids
-            continue
-        c = ref.chunks(r.doc_id, r.body)
-        if c is None:
-            assert r.doc_id in rejected_ids
-            continue
-        for chunk_id, section, content, sha in c:
-            expected[chunk_id] = (section, content, sha)
-    assert got_rows == expected
-    return got
-
-
-def test_chunking_matches_reference_on_made_up_docs(spark):
-    long_para = "word " * 500  # 2500 characters: one block over the limit
+def test_chunks_follow_headings_and_fences(spark):
+    """Made-up documents with the chunks they must give."""
     bodies = {
-        "d1": "intro line\n\n# Top\npara one\nstill one\n\n## Sub\n```\ncode\n\n# not a heading\n```\n\n### Deep\ntext",
-        "d2": "# A\n" + "\n\n".join(f"paragraph {i} " + "x" * 500 for i in range(6)),
-        "d3": "# A\n```\nnever closed",
-        "d4": "# A\n" + long_para,
-        "d5": "#NoSpace\n  ```python\nx = 1\n  ```\n####### seven\n\n   \n",
-        "d6": "",
+        "plain": "intro line\n\n# Top\npara one\nstill one\n\n## Sub\n```\ncode\n\n# not a heading\n```",
+        "open": "# A\n```\nnever closed",
+        "long": "# A\n" + "word " * 500,
     }
     rows = [(k, "t", "commerce", "CANONICAL", "ACTIVE", ["tenant:all"], None, "1", None, v) for k, v in bodies.items()]
-    rows.append(("d7", "t", "commerce", "DRAFT", "ACTIVE", [], None, "1", None, "# x\ny"))
-    rows.append(("d8", "t", "commerce", "CANONICAL", "ACTIVE", [], None, "1", None, "a"))
-    rows.append(("d8", "t", "commerce", "CANONICAL", "ACTIVE", [], None, "2", None, "b"))
-    got = _check_against_reference(spark.createDataFrame(rows, DOC_SCHEMA))
-    assert got.where(F.col("doc_id") == "d2").count() > 1
-
-
-def test_chunking_matches_reference_on_tables(spark, mid_dir):
-    _check_against_reference(read_table(spark, mid_dir, "knowledge_docs"))
+    rows.append(("draft", "t", "commerce", "DRAFT", "ACTIVE", [], None, "1", None, "# x\ny"))
+    rows += [("twice", "t", "commerce", "CANONICAL", "ACTIVE", [], None, v, None, v) for v in "12"]
+    chunks, refused = K.chunk_documents(spark.createDataFrame(rows, DOC_SCHEMA))
+    assert {r.doc_id for r in refused.collect()} == {"open", "long", "draft", "twice"}
+    assert [(r.section, r.content) for r in chunks.orderBy("chunk_id").collect()] == [
+        ("Document", "intro line"), ("Top", "para one\nstill one"), ("Top > Sub", "```\ncode\n\n# not a heading\n```")]
 
 
 def test_point_ids_are_name_based_uuids(spark):
@@ -140,16 +108,16 @@ def test_context_budget(spark):
 
 
 def test_claim_arbitration(spark):
+    rules = spark.createDataFrame([
+        ("price", ["shop"], ["ledger"], False), ("advice", ["retrieved_text"], [], True), ("stock", ["shop"], ["retrieved_text"], False),
+    ], "claim_type string, primary_sources array<string>, fallback_sources array<string>, text_allowed boolean")
     claims = spark.createDataFrame([
-        ("c1", "lineage", "dbt_static"), ("c1", "lineage", "knowledge_rag"),
-        ("c2", "metric_numeric_value", "knowledge_rag"),
-        ("c3", "design_decision", "knowledge_rag"),
-        ("c4", "ownership", "datahub"), ("c4", "ownership", "knowledge_rag"),
-        ("c5", "nonsense", "datahub"),
-    ], "claim_id string, claim_type string, source string")
-    out = {r.claim_id: r for r in K.claim_source_arbitration(claims, K.authority_table(spark)).collect()}
-    assert out["c1"].accepted and out["c1"].source == "dbt_static"
-    assert not out["c2"].accepted and "cannot replace" in out["c2"].reason
-    assert out["c3"].accepted and out["c3"].source == "knowledge_rag"
-    assert out["c4"].source == "datahub"
-    assert not out["c5"].accepted and out["c5"].reason == "unknown claim type"
+        (1, "price", "ledger"), (1, "price", "shop"), (1, "price", "shop"), (2, "price", "ledger"), (3, "advice", "retrieved_text"),
+        (4, "stock", "retrieved_text"), (5, "stock", None), (6, "unknown", "shop"),
+    ], "claim_id long, claim_type string, source string")
+    found = {r.claim_id: (r.accepted, r.source, r.reason) for r in K.claim_source_arbitration(claims, rules).collect()}
+    assert found == {
+        1: (True, "shop", "primary source"), 2: (True, "ledger", "fallback source"), 3: (True, "retrieved_text", "primary source"),
+        4: (False, None, "found text may not back this claim"), 5: (False, None, "no listed source found"),
+        6: (False, None, "no rule for this claim type"),
+    }

@@ -11,7 +11,6 @@ from orderlake import catalog
 from orderlake.plans import sales
 from orderlake.plans.metrics import REGISTRY, MetricQuery, MetricQueryError, metric_frame, time_spine_daily
 from orderlake.sources.seeds import STORE_SEED_SCHEMA, read_seed
-from orderlake.session import new_run_dir
 
 
 @pytest.fixture(scope="module")
@@ -73,10 +72,10 @@ def test_conversion_window_is_half_open(spark):
     assert (r.base_orders, r.paid_24h, r.order_to_paid_24h_rate) == (2, 1, 0.5)
 
 
-def test_time_spine_and_seed(spark):
+def test_time_spine_and_seed(spark, tmp_path):
     spine = time_spine_daily(spark)
     assert spine.count() == (dt.date(2030, 12, 31) - dt.date(2020, 1, 1)).days + 1
-    d = new_run_dir(spark, "seed")
+    d = str(tmp_path)
     with open(f"{d}/stores.csv", "w") as f:
         f.write("store_id,store_name,region,state,country\ns1,Corner,West,CA,US\n")  # made-up seed row
     s = read_seed(spark, f"{d}/stores.csv", STORE_SEED_SCHEMA).collect()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from difflib import SequenceMatcher
 
 from hypothesis import given, settings
@@ -12,17 +11,13 @@ from pyspark.sql import functions as F
 from orderlake.plans import resolution as R
 
 
-def py_normalize(value):
-    value = value.strip().strip(R.QUOTES).lower().replace("_", " ").replace("-", " ")
-    value = re.sub(r"[^\w㐀-鿿]+", " ", value)
-    return " ".join(value.split())
-
-
-def test_normalize_matches_python(spark):
-    samples = ["  'West Coast' ", "food_and-drink", "Québec!!", "a&b", "  ", "北京 市", "x\t\ty", "`quoted`"]
-    df = spark.createDataFrame([(s,) for s in samples], "s string")
-    got = [r.n for r in df.select(R.normalize(F.col("s")).alias("n")).collect()]
-    assert got == [py_normalize(s) for s in samples]
+def test_normalize(spark):
+    forms = {
+        "  'West Coast' ": "west coast", "food_and-drink": "food and drink", "Québec!!": "québec", "a&b": "a b", "  ": "",
+        "北京 市": "北京 市", "x\t\ty": "x y", "`quoted`": "quoted", "“Both”": "both",
+    }
+    df = spark.createDataFrame([(s,) for s in forms], "s string")
+    assert {r.s: r.n for r in df.select("s", R.normalize(F.col("s")).alias("n")).collect()} == forms
 
 
 @settings(max_examples=60, deadline=None)

@@ -74,7 +74,7 @@ def sampled_copies(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, total:
     targets = source_targets(sources.select("source", "source_size"), weights, total, most).withColumn(
         "source_key", F.coalesce(F.concat(F.lit("="), F.col("source")), F.lit(""))).drop("source")
 
-    earlier = lambda by, order: F.coalesce(
+    earlier = lambda by, order: F.coalesce(
         F.sum("n").over(Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     places = (
         slices.withColumn("in_size", earlier(["source_key", "size"], "slice")).drop("n")

@@ -209,7 +209,7 @@ def distinct_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     Texts without words are no copies of each other and all stay.
     """
-    row_key = lambda doc_id, text_key: F.xxhash64(F.lit(1), doc_id, text_key, doc_id.isNull())
+    row_key = lambda doc_id, text_key: F.xxhash64(F.lit(1), doc_id, text_key, doc_id.isNull())
     found = near_duplicates(docs, percent)
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")).alias("r")
     stay = found.where("n_shingles > 0").groupBy("component").agg(first).select("r.doc_id", "r.text_key", F.lit(False).alias("blank")).union(

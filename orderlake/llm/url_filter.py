@@ -98,7 +98,7 @@ def judged_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULE
     target_path = F.regexp_extract("address", "^[^/?]*([^?]*)", 1)
     says = read.select("address", "own").union(
         targets.select("address", rule_of(target_host, target_path, rules)[1])).where("own is not null")
-    rooted = lambda df: df.join(joined, df["address"] == joined["node"], "left").withColumn(
+    rooted = lambda df: df.join(joined, df["address"] == joined["node"], "left").withColumn(
         "root", F.coalesce("root", "address")).drop("node")
     spread = rooted(says).groupBy("root").agg(F.min("own").alias("passed_on"))  # allow sorts before block
     return rooted(read).join(spread, "root", "left").select(

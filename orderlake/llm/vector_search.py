@@ -33,7 +33,7 @@ def _rounded(vectors: np.ndarray) -> tuple[np.ndarray, ...]:
     step = np.abs(vectors).max(1, keepdims=True) / 127
     codes = np.rint(vectors / step)
     near = codes * step
-    norm = lambda x: np.sqrt(np.einsum("ij,ij->i", x, x))
+    norm = lambda x: np.sqrt(np.einsum("ij,ij->i", x, x))
     return codes.astype(np.int8).astype(np.float32), step[:, 0], norm(near), norm(vectors), norm(vectors - near)
 
 
@@ -116,8 +116,8 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int = 20) -> DataFrame:
     queries = usable.where(is_query)
     asked, there = queries.count(), usable.count()
     blocks, parts = -(-max(asked, 1) // QUERY_BLOCK), -(-max(there, 1) // CANDIDATE_BLOCK)
-    dealt = lambda df, seed, n: df.withColumn("own", F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(n)).cast("int"))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    dealt = lambda df, seed, n: df.withColumn("own", F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(n)).cast("int"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     units = dealt(queries, 1, blocks).select("dims", F.col("own").alias("block"), every(parts).alias("part"), F.lit(True).alias("asks"), "vec_id", "vector").union(
         dealt(usable, 2, parts).select("dims", every(blocks).alias("block"), F.col("own").alias("part"), F.lit(False).alias("asks"), "vec_id", "vector"))
     keys = ["dims", "block", "part"]

@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,56 +45,57 @@ _CONTEXTS = (1 << 10, 1 << 11)  # remembered followers of one id and of two
 #: 1 for ASCII letters, 2 for ASCII signs but the apostrophe, else 0
 _KINDS = np.array([(1 if chr(b).isalpha() else 2 * (chr(b) in '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~')) if b < 128 else 0
                    for b in range(256)], np.uint8)
-_SETTLED, _NARROW = np.uint64(1 << 48), np.uint64(1 << 32)
-_WORD = np.uint64(16)
+#: What a remembered follower's count changes by, for a miss and a hit at each count
+_LEARN = np.array([(n >> 1) - n for n in range(8)] + [1] * 7 + [0], np.int32)
+_NARROW, _WORD = np.uint64(1 << 32), np.uint64(32)
 
 
 class _Mix:
-    """The predictions of all blocks of a chunk at one step, and what they learn from each id."""
-
-    def __init__(self, shares: np.ndarray, lanes: int):
-        self.below = np.concatenate([[0], np.cumsum(shares)]).astype(np.int64)
-        self.owner = np.repeat(np.arange(len(shares), dtype=np.int64), shares)
-        self.guess = [np.zeros(lanes * n, np.uint16) for n in _CONTEXTS]
-        self.hits = [np.zeros(lanes * n, np.int8) for n in _CONTEXTS]
-        self.base = [np.arange(lanes) * n for n in _CONTEXTS]
-        self.last = np.zeros((2, lanes), np.int64)
-
-    def predict(self) -> None:
-        one, two = self.last
-        self.at = [self.base[0] + (one * 40503 >> 4 & _CONTEXTS[0] - 1),
-                   self.base[1] + ((one * 40503 + two * 30011 >> 3) & _CONTEXTS[1] - 1)]
-        self.named = [guess[at].astype(np.int64) for guess, at in zip(self.guess, self.at, strict=True)]
-        self.sure = [hits[at] for hits, at in zip(self.hits, self.at, strict=True)]
-        self.weight = [_TRUST[sure] for sure in self.sure]
-        self.total = self.weight[0] + self.weight[1] + _SHARES
-
-    def span(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the ids' shares of the total begin, and how wide they are."""
-        (a, b), (wa, wb) = self.named, self.weight
-        start = self.below[ids]
-        width = self.below[ids + 1] - start
-        return start + wa * (a < ids) + wb * (b < ids), width + wa * (a == ids) + wb * (b == ids)
-
-    def find(self, point: np.ndarray) -> np.ndarray:
-        """The ids whose shares hold these points."""
-        swap = self.named[0] > self.named[1]
-        a, b = np.where(swap, self.named[::-1], self.named)
-        wa, wb = np.where(swap, self.weight[::-1], self.weight)
-        end_a, end_b = self.below[a + 1] + wa, self.below[b + 1] + wa + wb
-        past_a, past_b = point >= end_a, point >= end_b
-        ids = self.owner[np.minimum(point - wa * past_a - wb * past_b, _SHARES - 1).clip(0)]
-        ids = np.where((point >= self.below[b] + wa) & ~past_b, b, ids)
-        return np.where((point >= self.below[a]) & ~past_a, a, ids)
+    """The predictions of all blocks of a chunk at one step, and what they learn from each id.
+
+    A remembered follower is one number: the id times eight, plus how often it came true lately.
+    """
+
+    def __init__(self, lanes: int):
+        self.memory = np.zeros(lanes * sum(_CONTEXTS), np.int32)
+        self.base = np.stack([np.arange(lanes) * _CONTEXTS[0], np.arange(lanes) * _CONTEXTS[1] + lanes * _CONTEXTS[0]])
+        self.mixed = np.zeros((2, lanes), np.int64)
+
+    def predict(self, one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        """Look up what followed the last id and the last two; returns the sum of all weights."""
+        at = self.mixed
+        np.multiply(one, 40503, out=at[0])
+        np.add(at[0], two * 30011, out=at[1])
+        at >>= 4
+        at[0] &= _CONTEXTS[0] - 1
+        at[1] &= _CONTEXTS[1] - 1
+        at += self.base
+        self.kept = self.memory.take(at)
+        self.named, self.sure = self.kept >> 3, self.kept & 7
+        self.weight = _TRUST.take(self.sure)
+        return self.weight[0] + self.weight[1] + _SHARES
+
+    def span(self, ids: np.ndarray, start: np.ndarray, share: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids' parts of the total begin, and how wide they are, given their order-0 shares."""
+        self.hit = self.named == ids
+        below, more = self.weight * (self.named < ids), self.weight * self.hit
+        return start + below[0] + below[1], share + more[0] + more[1]
+
+    def find(self, point: np.ndarray, first: np.ndarray, owner: np.ndarray) -> np.ndarray:
+        """The ids whose parts hold these points."""
+        named, weight = self.named, self.weight
+        other, others = named[::-1], weight[::-1]
+        start = first.take(named) + others * (other < named)
+        end = first.take(named + 1) + others * (other <= named) + weight
+        past = point >= start
+        rest = point - (weight * past).sum(0)
+        inside = past & (point < end)
+        ids = owner.take(np.maximum(rest, 0))
+        return np.where(inside[0], named[0], np.where(inside[1], named[1], ids))
 
     def learn(self, ids: np.ndarray) -> None:
-        for guess, hits, at, named, sure in zip(self.guess, self.hits, self.at, self.named, self.sure, strict=True):
-            hit = named == ids
-            lost = ~hit & (sure <= 1)
-            guess[at] = np.where(lost, ids, named)
-            hits[at] = np.where(hit, np.minimum(sure + 1, 7), np.where(lost, 1, sure >> 1))
-        self.last[1] = self.last[0]
-        self.last[0] = ids
+        kept = self.kept + _LEARN.take(self.sure + (self.hit << 3))
+        self.memory[self.mixed] = np.where(self.hit | (self.sure > 1), kept, (ids << 3) + 1)
 
 
 def shares_of(counts: np.ndarray) -> np.ndarray:
@@ -107,78 +109,82 @@ def shares_of(counts: np.ndarray) -> np.ndarray:
 def encode_blocks(ids: np.ndarray, shares: np.ndarray) -> list[bytes]:
     """``ids``: one row a step and one column a block, as positions in ``shares``."""
     steps, lanes = ids.shape
-    mix, lane = _Mix(shares, lanes), np.arange(lanes)
+    mix, first = _Mix(lanes), np.concatenate([[0], np.cumsum(shares)])
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    out, used = np.zeros((lanes, 2 * steps + 8), np.uint16), np.zeros(lanes, np.int64)
+    room = steps + 2
+    out, used = np.zeros(lanes * room, np.uint32), np.arange(lanes) * room
+    one = two = np.zeros(lanes, np.int64)
     for now in ids:
-        mix.predict()
-        start, share = mix.span(now)
-        width //= mix.total.view(np.uint64)
+        total = mix.predict(one, two)
+        start, share = mix.span(now, first.take(now), shares.take(now))
+        width //= total.view(np.uint64)
         low += start.view(np.uint64) * width
         width *= share.view(np.uint64)
-        while True:
-            ready = (low ^ (low + width)) < _SETTLED
-            narrow = ~ready & (width < _NARROW)
-            if narrow.any():
-                width = np.where(narrow, (~low + np.uint64(1)) & (_NARROW - np.uint64(1)), width)
-                ready |= narrow
-            if not ready.any():
-                break
-            out[lane, used] = low >> np.uint64(48)
-            used += ready
-            shift = ready * _WORD
-            low <<= shift
-            width <<= shift
+        full = np.flatnonzero(width < _NARROW)
+        lows = low[full]
+        out[used[full]] = lows >> _WORD
+        used[full] += 1
+        low[full] = lows << _WORD
+        width[full] = _kept_width(lows, width[full])
         mix.learn(now)
-    for _ in range(4):
-        out[lane, used] = low >> np.uint64(48)
+        one, two = now, one
+    for _ in range(2):
+        out[used] = low >> _WORD
         used += 1
         low <<= _WORD
-    return [row[:n].astype("<u2").tobytes() for row, n in zip(out, used.tolist(), strict=True)]
+    return [out[lane * room:end].astype("<u4").tobytes() for lane, end in enumerate(used.tolist())]
+
+
+def _kept_width(low: np.ndarray, width: np.ndarray) -> np.ndarray:
+    """The widths after a word is written: cut where the written word would change, then scaled up."""
+    return np.minimum(width, _NARROW - (low & (_NARROW - np.uint64(1)))) << _WORD
 
 
 def decode_blocks(blocks: list[bytes], shares: np.ndarray, steps: int = BLOCK) -> np.ndarray:
     """The ids of blocks, in the form that ``encode_blocks`` takes."""
-    lanes, words = len(blocks), max(len(b) for b in blocks) // 2 + 4
-    read = np.zeros((lanes, words), np.uint64)
-    for row, block in zip(read, blocks, strict=True):
-        row[:len(block) // 2] = np.frombuffer(block, "<u2")
-    mix, lane = _Mix(shares, lanes), np.arange(lanes)
-    low, width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
-    code = read[:, 0] << np.uint64(48) | read[:, 1] << np.uint64(32) | read[:, 2] << _WORD | read[:, 3]
-    used = np.full(lanes, 4)
+    lanes = len(blocks)
+    words = np.frombuffer(b"".join(blocks), "<u4").astype(np.uint64)
+    sizes = np.array([len(b) // 4 for b in blocks])
+    used = np.cumsum(sizes) - sizes
+    mix, first = _Mix(lanes), np.concatenate([[0], np.cumsum(shares)])
+    owner = np.repeat(np.arange(len(shares), dtype=np.int32), shares)
+    # ``code`` is how far the coded point lies above the low end of the current range.
+    code, width = words[used] << _WORD | words[used + 1], np.full(lanes, (1 << 64) - 1, np.uint64)
+    low = np.zeros(lanes, np.uint64)
+    used += 2
     ids = np.zeros((steps, lanes), np.int64)
+    one = two = np.zeros(lanes, np.int64)
     for step in range(steps):
-        mix.predict()
-        width //= mix.total.view(np.uint64)
-        now = mix.find(np.minimum((code - low) // width, (mix.total - 1).view(np.uint64)).view(np.int64))
-        start, share = mix.span(now)
-        low += start.view(np.uint64) * width
+        total = mix.predict(one, two)
+        width //= total.view(np.uint64)
+        now = mix.find(np.minimum((code // width).view(np.int64), total - 1), first, owner)
+        start, share = mix.span(now, first.take(now), shares.take(now))
+        passed = start.view(np.uint64) * width
+        low += passed
+        code -= passed
         width *= share.view(np.uint64)
-        while True:
-            ready = (low ^ (low + width)) < _SETTLED
-            narrow = ~ready & (width < _NARROW)
-            if narrow.any():
-                width = np.where(narrow, (~low + np.uint64(1)) & (_NARROW - np.uint64(1)), width)
-                ready |= narrow
-            if not ready.any():
-                break
-            shift = ready * _WORD
-            code = np.where(ready, code << _WORD | read[lane, used], code)
-            used += ready
-            low <<= shift
-            width <<= shift
+        full = np.flatnonzero(width < _NARROW)
+        at = used[full]
+        code[full] = code[full] << _WORD | words[at]
+        used[full] = at + 1
+        lows = low[full]
+        low[full] = lows << _WORD
+        width[full] = _kept_width(lows, width[full])
         ids[step] = now
         mix.learn(now)
+        one, two = now, one
     return ids
 
 
 def pack(ids: np.ndarray) -> dict[str, list]:
     """One chunk of ids: those that occur, their counts, and the blocks with their checksums."""
-    distinct, places, counts = np.unique(ids, return_inverse=True, return_counts=True)
+    counts = np.bincount(ids)
+    distinct = np.flatnonzero(counts)
+    counts, place = counts[distinct], np.zeros(len(counts), np.int64)
+    place[distinct] = np.arange(len(distinct))
     lanes = -(-len(ids) // BLOCK)
     filled = np.zeros(lanes * BLOCK, np.int64)
-    filled[:len(ids)] = places
+    filled[:len(ids)] = place[ids]
     blocks = encode_blocks(np.ascontiguousarray(filled.reshape(lanes, BLOCK).T), shares_of(counts))
     raw = ids.astype("<u4")
     return {"ids": distinct.tolist(), "counts": counts.tolist(), "blocks": blocks,
@@ -240,9 +246,15 @@ class Encoder:
                 yield tokens[a:b]
 
 
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> Encoder:
+    """One encoder for all tasks of a Python process, so that later tasks start with the words it knows."""
+    return Encoder(tokenizer_json)
+
+
 def _write(tokenizer_sent, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, chunk = Encoder(tokenizer_sent.value), TaskContext.get().partitionId(), 0
+        encoder, part, chunk = _encoder(tokenizer_sent.value), TaskContext.get().partitionId(), 0
         docs, held, total = [], [], 0
 
         def packed() -> pa.RecordBatch:

@@ -19,6 +19,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -213,7 +214,25 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known, self.remember = Tokenizer.from_str(tokenizer_json), {}, remember
+        self.tokenizer, self.remember = Tokenizer.from_str(tokenizer_json), remember
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start without known words. A word's number leads to where its ids lie in one array of all ids."""
+        self.known: dict[int, int] = {}
+        self.ids, self.ends = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64)
+
+    def _add(self, keys: list[int], words: list[str]) -> None:
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        old, new = len(self.known), len(self.known) + len(keys)
+        ends = self.ends[old] + np.cumsum([len(ids) for ids in found])
+        if new >= len(self.ends):
+            self.ends = np.append(self.ends, np.zeros(new, np.int64))
+        if ends[-1] > len(self.ids):
+            self.ids = np.append(self.ids, np.zeros(ends[-1], np.int32))
+        self.ids[self.ends[old]:ends[-1]] = list(chain.from_iterable(found))
+        self.ends[old + 1:new + 1] = ends
+        self.known.update(zip(keys, range(old, new), strict=True))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null or empty text has none."""
@@ -226,21 +245,18 @@ class Encoder:
             hashes ^= np.uint64(marked)
             distinct, example, place = np.unique(hashes, return_index=True, return_inverse=True)
             if len(self.known) > self.remember:
-                self.known = {}
-            known, keys = self.known, distinct.tolist()
-            fresh = [n for n, key in enumerate(keys) if key not in known]
-            raw = data.tobytes()
-            spans = zip(starts[example[fresh]].tolist(), ends[example[fresh]].tolist(), strict=True) if fresh else ()
-            words = [raw[a:b].decode() for a, b in spans]
-            for n, found in zip(fresh, self.tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-                known[keys[n]] = found.ids
-            ids = [known[key] for key in keys]
-            size = np.fromiter(map(len, ids), np.int64, len(ids))
-            flat = np.fromiter((i for word in ids for i in word), np.int64, int(size.sum()))
-            begin = (np.cumsum(size) - size)[place]
-            size = size[place]
+                self._forget()
+            keys = distinct.tolist()
+            fresh = [n for n, key in enumerate(keys) if key not in self.known]
+            if fresh:
+                raw = data.tobytes()
+                spans = zip(starts[example[fresh]].tolist(), ends[example[fresh]].tolist(), strict=True)
+                self._add([keys[n] for n in fresh], [raw[a:b].decode() for a, b in spans])
+            number = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[place]
+            begin = self.ends[number]
+            size = self.ends[number + 1] - begin
             end = np.cumsum(size)
-            tokens = flat[np.repeat(begin - (end - size), size) + np.arange(end[-1] if len(end) else 0)]
+            tokens = self.ids[np.repeat(begin - (end - size), size) + np.arange(end[-1] if len(end) else 0)]
             bounds = np.concatenate([[0], end])[first]
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
                 yield tokens[a:b]

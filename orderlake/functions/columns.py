@@ -27,6 +27,18 @@ def money(c) -> Column:
     return col_or_expr(c).try_cast(MONEY)
 
 
+def json_object(text, schema: str) -> Column:
+    """Text as a struct of ``schema``, or NULL when the text is not exactly one JSON object.
+
+    A field of an unexpected type is NULL and leaves the others as they are. The text is parsed once,
+    as a member that another member follows: that one is only found if nothing stands after the object.
+    """
+    framed = F.concat(F.lit('{"content":'), col_or_expr(text), F.lit(',"complete":1}'))
+    parsed = F.from_json(framed, f"struct<content: {schema}, complete: int>", {"allowSingleQuotes": "false"})
+    whole = F.filter(F.array(parsed), lambda x: x["complete"] == 1)
+    return F.get(F.transform(whole, lambda x: x["content"]), F.lit(0))
+
+
 def record_hash(cols: list[str]) -> Column:
     """Hex SHA-256 of the named business columns.
 

@@ -218,7 +218,7 @@ def raw_payload_audit(raw: DataFrame) -> DataFrame:
     shuffle and scales with the number of documents.
     """
     p = raw.select("shopify_order_id", "extracted_at", "batch_id", parse_order(F.col("payload")).alias("o"))
-    invalid = F.col("o").isNull() | F.col("o._corrupt_record").isNotNull()
+    invalid = F.col("o").isNull()
     problems = [
         F.when(invalid, F.array(F.struct(F.lit("invalid_json").alias("problem"), F.lit(None).cast("string").alias("id")))),
     ]

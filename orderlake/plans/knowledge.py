@@ -2,10 +2,10 @@
 vector index upsert, batch dense retrieval, retrieval quality, context
 budgets and claim-source arbitration.
 
-Chunking runs per document with two native folds (``aggregate``) over the
-document's lines and blocks, so it is distributed over documents with no
-Python in the loop: the line fold tracks fenced code, the heading section
-path and paragraph buffers; the packing fold groups blocks into chunks.
+Chunking treats documents as a table of lines. Running counts over the lines
+of a document tell code from text and number its blocks; the running last
+heading of each level gives the section. Only the blocks of one section are
+packed in sequence, so work grows evenly with the length of a document.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ TARGET_CHUNK_CHARS = 1600
 #: Namespace of the name-based point ids (UUIDv5 of the chunk id); fixed so ids stay stable across runs.
 POINT_NAMESPACE = "8a6fd4ba-f31f-492e-b0d9-3564ea146bf3"
 
-# doubled backslashes: the pattern is embedded in SQL text, whose string literals are unescaped once
-_WS_TRIM = r"(?U)^\\s+|\\s+$"
+_FENCE = r"(?U)^\s*```"
+_HEADING = r"(?U)^(#{1,6})\s+(.+)$"
 
 
-def _strip(c: str) -> str:
-    return f"regexp_replace({c}, '{_WS_TRIM}', '')"
+def _stripped(text: Column) -> Column:
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
 
 
 def admitted_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -46,92 +46,84 @@ def admitted_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         "doc_id", "version", "reason")
 
 
-_BLOCK_T = "array<struct<text: string, section: string>>"
-
-_LINE_FOLD = f"""
-aggregate(
-  split(body, '\\r\\n|\\r|\\n', -1),
-  named_struct('stack', cast(array() as array<string>), 'section', 'Document', 'in_code', false,
-               'para', cast(array() as array<string>), 'code', cast(array() as array<string>),
-               'blocks', cast(array() as {_BLOCK_T})),
-  (s, x) -> CASE
-    WHEN x rlike '(?U)^\\\\s*```' AND NOT s.in_code THEN named_struct(
-        'stack', s.stack, 'section', s.section, 'in_code', true, 'para', cast(array() as array<string>),
-        'code', array(x),
-        'blocks', concat(s.blocks, IF({_strip("array_join(s.para, '\\n')")} = '', cast(array() as {_BLOCK_T}),
-                                      array(named_struct('text', {_strip("array_join(s.para, '\\n')")}, 'section', s.section)))))
-    WHEN x rlike '(?U)^\\\\s*```' AND s.in_code THEN named_struct(
-        'stack', s.stack, 'section', s.section, 'in_code', false, 'para', s.para,
-        'code', cast(array() as array<string>),
-        'blocks', concat(s.blocks, array(named_struct('text', {_strip("array_join(concat(s.code, array(x)), '\\n')")},
-                                                      'section', s.section))))
-    WHEN s.in_code THEN named_struct(
-        'stack', s.stack, 'section', s.section, 'in_code', true, 'para', s.para, 'code', concat(s.code, array(x)),
-        'blocks', s.blocks)
-    WHEN x rlike '(?U)^#{{1,6}}\\\\s+.+$' THEN named_struct(
-        'stack', concat(slice(s.stack, 1, length(regexp_extract(x, '^(#{{1,6}})', 1)) - 1),
-                        array_repeat('', greatest(0, length(regexp_extract(x, '^(#{{1,6}})', 1)) - 1 - size(s.stack))),
-                        array({_strip("regexp_extract(x, '(?U)^#{1,6}\\\\s+(.+?)\\\\s*$', 1)")})),
-        'section', array_join(filter(concat(slice(s.stack, 1, length(regexp_extract(x, '^(#{{1,6}})', 1)) - 1),
-                        array({_strip("regexp_extract(x, '(?U)^#{1,6}\\\\s+(.+?)\\\\s*$', 1)")})), p -> p != ''), ' > '),
-        'in_code', false, 'para', cast(array() as array<string>), 'code', s.code,
-        'blocks', concat(s.blocks, IF({_strip("array_join(s.para, '\\n')")} = '', cast(array() as {_BLOCK_T}),
-                                      array(named_struct('text', {_strip("array_join(s.para, '\\n')")}, 'section', s.section)))))
-    WHEN {_strip('x')} = '' THEN named_struct(
-        'stack', s.stack, 'section', s.section, 'in_code', false, 'para', cast(array() as array<string>),
-        'code', s.code,
-        'blocks', concat(s.blocks, IF({_strip("array_join(s.para, '\\n')")} = '', cast(array() as {_BLOCK_T}),
-                                      array(named_struct('text', {_strip("array_join(s.para, '\\n')")}, 'section', s.section)))))
-    ELSE named_struct('stack', s.stack, 'section', s.section, 'in_code', false, 'para', concat(s.para, array(x)),
-                      'code', s.code, 'blocks', s.blocks)
-  END,
-  s -> named_struct('in_code', s.in_code,
-      'blocks', concat(s.blocks, IF({_strip("array_join(s.para, '\\n')")} = '', cast(array() as {_BLOCK_T}),
-                                    array(named_struct('text', {_strip("array_join(s.para, '\\n')")}, 'section', s.section))))))
-"""
-
-_PACK_FOLD = f"""
-aggregate(
-  blocks,
-  named_struct('groups', cast(array() as array<struct<section: string, parts: array<string>>>),
-               'cur', cast(array() as array<string>), 'section', cast(null as string), 'size', 0),
-  (s, b) -> CASE
-    WHEN size(s.cur) > 0 AND (b.section != s.section OR s.size + 2 + length(b.text) > {TARGET_CHUNK_CHARS})
-    THEN named_struct('groups', concat(s.groups, array(named_struct('section', s.section, 'parts', s.cur))),
-                      'cur', array(b.text), 'section', b.section, 'size', length(b.text))
-    ELSE named_struct('groups', s.groups, 'cur', concat(s.cur, array(b.text)),
-                      'section', coalesce(s.section, b.section),
-                      'size', s.size + IF(s.size > 0, 2, 0) + length(b.text))
-  END,
-  s -> IF(size(s.cur) > 0, concat(s.groups, array(named_struct('section', s.section, 'parts', s.cur))), s.groups))
-"""
+def _section(so_far) -> Column:
+    """Titles above a line, outermost first: of each level the last heading, if no higher one came since."""
+    titles, above = [], F.lit(-1)
+    for level in range(1, 7):
+        own = F.col("level") == level
+        at = F.coalesce(F.max(F.when(own, F.col("line_no"))).over(so_far), F.lit(-1))
+        title = F.last(F.when(own, F.col("title")), ignorenulls=True).over(so_far)
+        titles.append(F.when((at > above) & (title != ""), title))
+        above = F.greatest(above, at)
+    return F.when(above < 0, "Document").otherwise(F.concat_ws(" > ", *titles))
 
 
 def document_blocks(docs: DataFrame) -> DataFrame:
-    """Add ``blocks`` (text, section) and ``unclosed_fence`` to each document row."""
-    folded = docs.withColumn("_f", F.expr(_LINE_FOLD))
-    return folded.withColumn("blocks", F.col("_f.blocks")).withColumn("unclosed_fence", F.col("_f.in_code")).drop("_f")
+    """Paragraphs and fenced code of each document: its other columns, ``block``, ``section``, ``text``, ``open_fence``.
+
+    ``block`` rises within a document. Blank lines and headings end a paragraph and belong to no block.
+    """
+    about = [c for c in docs.columns if c != "body"]
+    document = Window.partitionBy("doc_id")
+    so_far = document.orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    before = document.orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+
+    def count(condition: Column, window) -> Column:
+        return F.coalesce(F.sum(condition.cast("int")).over(window), F.lit(0))
+
+    lines = docs.select(*about, F.posexplode(F.split("body", r"\r\n|\r|\n", -1)).alias("line_no", "line"))
+    lines = lines.withColumn("fence", F.col("line").rlike(_FENCE)).withColumn("fences", count(F.col("fence"), so_far))
+    opens, closes = F.col("fence") & (F.col("fences") % 2 == 1), F.col("fence") & (F.col("fences") % 2 == 0)
+    text = ~F.col("fence") & (F.col("fences") % 2 == 0)
+    heading = text & F.col("line").rlike(_HEADING)
+    lines = lines.select(
+        "*", opens.alias("opens"), closes.alias("closes"),
+        F.when(heading, F.length(F.regexp_extract("line", _HEADING, 1))).alias("level"),
+        F.when(heading, _stripped(F.regexp_extract("line", _HEADING, 2))).alias("title"),
+        (heading | (text & (_stripped(F.col("line")) == ""))).alias("between"))
+    numbered = lines.select(
+        *about, "line_no", "line", "between", _section(so_far).alias("section"),
+        (count(F.col("opens") | F.col("between"), so_far) + count(F.col("closes"), before)).alias("block"),
+        (F.sum(F.col("fence").cast("int")).over(document) % 2 == 1).alias("open_fence"))
+    joined = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n")
+    return numbered.where(~F.col("between")).groupBy(*about, "block", "section", "open_fence").agg(
+        _stripped(joined).alias("text"))
+
+
+def _packed(texts: Column) -> Column:
+    """Consecutive texts joined by blank lines, a new one begun where the target size would be passed."""
+    def add(chunks: Column, text: Column) -> Column:
+        last = F.try_element_at(chunks, F.lit(-1))
+        fits = F.length(last) + 2 + F.length(text) <= TARGET_CHUNK_CHARS
+        return F.when(fits, F.concat(F.slice(chunks, 1, F.size(chunks) - 1), F.array(F.concat(last, F.lit("\n\n"), text)))
+                      ).otherwise(F.concat(chunks, F.array(text)))
+
+    return F.aggregate(texts, F.array().cast("array<string>"), add)
 
 
 def chunk_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(chunks, rejected documents) of admitted knowledge documents."""
     admitted, rejected = admitted_documents(docs)
-    b = document_blocks(admitted)
-    too_long = F.exists("blocks", lambda x: F.length(x["text"]) > MAX_BLOCK_CHARS)
-    reason = F.when(F.col("unclosed_fence"), "unclosed_fence").when(too_long, "block_over_limit")
-    b = b.withColumn("reason", reason)
-    bad = b.where(F.col("reason").isNotNull()).select("doc_id", "version", "reason")
-    good = b.where(F.col("reason").isNull()).withColumn("groups", F.expr(_PACK_FOLD))
-    chunks = good.select("doc_id", "domain", "authority", F.posexplode("groups").alias("i", "g"))
-    content = F.expr(_strip("array_join(g.parts, '\\n\\n')"))
-    chunk_id = F.format_string("%s#c%04d", F.col("doc_id"), F.col("i") + 1)
-    out = chunks.select(
-        chunk_id.alias("chunk_id"), "doc_id", (F.col("i") + 1).cast("int").alias("chunk_index"),
-        F.col("g.section").alias("section"), content.alias("content"), "domain", "authority")
-    out = out.withColumn("content_sha256", F.sha2("content", 256)).withColumn(
-        "point_id", uuid5(F.col("chunk_id"), POINT_NAMESPACE.replace("-", "")))
-    return (out.select("chunk_id", "doc_id", "chunk_index", "section", "content", "content_sha256", "point_id",
-                       "domain", "authority"),
+    document = Window.partitionBy("doc_id")
+    in_order = document.orderBy("block")
+    blocks = document_blocks(admitted.select("doc_id", "version", "domain", "authority", "body"))
+    longest = F.max(F.length("text")).over(document)
+    blocks = blocks.withColumn("reason", F.when(F.col("open_fence"), "unclosed_fence").when(
+        longest > MAX_BLOCK_CHARS, "block_over_limit"))
+    bad = blocks.where(F.col("reason").isNotNull()).select("doc_id", "version", "reason").distinct()
+
+    changed = F.coalesce(F.col("section") != F.lag("section").over(in_order), F.lit(False))
+    good = blocks.where(F.col("reason").isNull()).withColumn("changed", changed.cast("int"))
+    runs = good.withColumn("run", F.sum("changed").over(in_order)).groupBy(
+        "doc_id", "domain", "authority", "run", "section").agg(
+        F.array_sort(F.collect_list(F.struct("block", "text"))).alias("blocks"))
+    chunks = runs.select("doc_id", "domain", "authority", "run", "section",
+                         F.posexplode(_packed(F.transform("blocks", lambda b: b["text"]))).alias("place", "content"))
+    chunks = chunks.withColumn("chunk_index", F.row_number().over(document.orderBy("run", "place")))
+    chunks = chunks.withColumn("chunk_id", F.format_string("%s#c%04d", "doc_id", "chunk_index"))
+    return (chunks.select("chunk_id", "doc_id", "chunk_index", "section", "content",
+                          F.sha2("content", 256).alias("content_sha256"),
+                          uuid5(F.col("chunk_id"), POINT_NAMESPACE.replace("-", "")).alias("point_id"), "domain", "authority"),
             rejected.unionByName(bad))
 
 

@@ -79,10 +79,10 @@ def _line_rows(p: DataFrame) -> DataFrame:
         F.col("li.variant.id").alias("variant_id"),
         F.col("li.sku").alias("sku"),
         F.col("li.title").alias("item_title"),
-        F.col("li.quantity").alias("quantity"),
-        F.col("li.currentQuantity").alias("current_quantity"),
-        F.col("li.refundableQuantity").alias("refundable_quantity"),
-        F.col("li.unfulfilledQuantity").alias("unfulfilled_quantity"),
+        F.col("li.quantity").try_cast("bigint").alias("quantity"),
+        F.col("li.currentQuantity").try_cast("bigint").alias("current_quantity"),
+        F.col("li.refundableQuantity").try_cast("bigint").alias("refundable_quantity"),
+        F.col("li.unfulfilledQuantity").try_cast("bigint").alias("unfulfilled_quantity"),
         money("li.originalUnitPriceSet.shopMoney.amount").alias("original_unit_price"),
         money("li.originalTotalSet.shopMoney.amount").alias("original_total_amount"),
         money("li.totalDiscountSet.shopMoney.amount").alias("source_line_discount_amount"),
@@ -98,7 +98,7 @@ def _allocation_rows(p: DataFrame) -> DataFrame:
     )
     return da.where(F.col("da").isNotNull()).select(
         "line_item_id",
-        F.col("da.discountApplication.index").alias("discount_application_index"),
+        F.col("da.discountApplication.index").try_cast("int").alias("discount_application_index"),
         F.col("id").alias("order_id"),
         F.col("da.discountApplication.__typename").alias("discount_application_type"),
         F.col("da.discountApplication.allocationMethod").alias("allocation_method"),
@@ -123,7 +123,7 @@ def _transaction_rows(p: DataFrame) -> DataFrame:
         iso_ts("t.processedAt").alias("processed_at"),
         money("t.amountSet.shopMoney.amount").alias("amount"),
         F.col("t.amountSet.shopMoney.currencyCode").alias("currency_code"),
-        F.col("t.test").alias("is_test"),
+        F.col("t.test").try_cast("boolean").alias("is_test"),
         F.col("t.errorCode").alias("error_code"),
         *_tail(F.col("order_clock"), t),
     )
@@ -157,8 +157,8 @@ def _refund_line_rows(p: DataFrame) -> DataFrame:
         "refund_id",
         F.col("id").alias("order_id"),
         F.col("rl.lineItem.id").alias("line_item_id"),
-        F.col("rl.quantity").alias("quantity"),
-        F.col("rl.restocked").alias("restocked"),
+        F.col("rl.quantity").try_cast("bigint").alias("quantity"),
+        F.col("rl.restocked").try_cast("boolean").alias("restocked"),
         F.col("rl.restockType").alias("restock_type"),
         money("rl.subtotalSet.shopMoney.amount").alias("subtotal_amount"),
         money("rl.totalTaxSet.shopMoney.amount").alias("tax_amount"),
@@ -199,8 +199,8 @@ def _fulfillment_rows(p: DataFrame) -> DataFrame:
         iso_ts("f.estimatedDeliveryAt").alias("estimated_delivery_at"),
         F.col("f.location.id").alias("fulfillment_location_id"),
         F.col("f.location.name").alias("fulfillment_location_name"),
-        F.col("f.totalQuantity").alias("total_quantity"),
-        F.col("f.requiresShipping").alias("requires_shipping"),
+        F.col("f.totalQuantity").try_cast("bigint").alias("total_quantity"),
+        F.col("f.requiresShipping").try_cast("boolean").alias("requires_shipping"),
         *_tail(F.col("fulfillment_clock"), f),
     )
 
@@ -215,7 +215,7 @@ def _fulfillment_line_rows(p: DataFrame) -> DataFrame:
         "fulfillment_id",
         F.col("id").alias("order_id"),
         F.col("fl.lineItem.id").alias("line_item_id"),
-        F.col("fl.quantity").alias("fulfilled_quantity"),
+        F.col("fl.quantity").try_cast("bigint").alias("fulfilled_quantity"),
         *_tail(F.col("fulfillment_clock"), fl),
     )
 
@@ -238,8 +238,8 @@ def _fulfillment_event_rows(p: DataFrame) -> DataFrame:
         F.col("e.province").alias("province"),
         F.col("e.country").alias("country"),
         F.col("e.zip").alias("zip"),
-        F.col("e.latitude").alias("latitude"),
-        F.col("e.longitude").alias("longitude"),
+        F.col("e.latitude").try_cast("double").alias("latitude"),
+        F.col("e.longitude").try_cast("double").alias("longitude"),
         *_tail(F.col("fulfillment_clock"), ev),
     )
 

@@ -10,27 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import iso_ts
+from orderlake.functions.columns import iso_ts, json_object
 
 _MONEY = "struct<shopMoney: struct<amount: string, currencyCode: string>>"
 _ID = "struct<id: string>"
 
 _DISCOUNT_ALLOCATION = (
-    f"struct<allocatedAmountSet: {_MONEY}, discountApplication: struct<__typename: string, `index`: int, "
+    f"struct<allocatedAmountSet: {_MONEY}, discountApplication: struct<__typename: string, `index`: string, "
     "allocationMethod: string, targetSelection: string, targetType: string>>"
 )
 _LINE_ITEM = (
-    "struct<id: string, sku: string, title: string, quantity: bigint, currentQuantity: bigint, "
-    "refundableQuantity: bigint, unfulfilledQuantity: bigint, "
+    "struct<id: string, sku: string, title: string, quantity: string, currentQuantity: string, "
+    "refundableQuantity: string, unfulfilledQuantity: string, "
     f"product: {_ID}, variant: {_ID}, originalUnitPriceSet: {_MONEY}, originalTotalSet: {_MONEY}, "
     f"totalDiscountSet: {_MONEY}, discountAllocations: array<{_DISCOUNT_ALLOCATION}>>"
 )
 _TRANSACTION = (
     "struct<id: string, kind: string, status: string, gateway: string, createdAt: string, processedAt: string, "
-    f"test: boolean, errorCode: string, parentTransaction: {_ID}, amountSet: {_MONEY}>"
+    f"test: string, errorCode: string, parentTransaction: {_ID}, amountSet: {_MONEY}>"
 )
 _REFUND_LINE = (
-    "struct<id: string, quantity: bigint, restocked: boolean, restockType: string, "
+    "struct<id: string, quantity: string, restocked: string, restockType: string, "
     f"lineItem: {_ID}, subtotalSet: {_MONEY}, totalTaxSet: {_MONEY}>"
 )
 _REFUND = (
@@ -41,35 +41,35 @@ _REFUND = (
 _FULFILLMENT_EVENT = (
     "struct<id: string, status: string, createdAt: string, happenedAt: string, estimatedDeliveryAt: string, "
     "message: string, city: string, province: string, country: string, zip: string, "
-    "latitude: double, longitude: double>"
+    "latitude: string, longitude: string>"
 )
 _FULFILLMENT = (
     "struct<id: string, name: string, status: string, displayStatus: string, createdAt: string, "
     "updatedAt: string, inTransitAt: string, deliveredAt: string, estimatedDeliveryAt: string, "
-    "totalQuantity: bigint, requiresShipping: boolean, location: struct<id: string, name: string>, "
-    f"fulfillmentLineItems: struct<nodes: array<struct<id: string, quantity: bigint, lineItem: {_ID}>>>, "
+    "totalQuantity: string, requiresShipping: string, location: struct<id: string, name: string>, "
+    f"fulfillmentLineItems: struct<nodes: array<struct<id: string, quantity: string, lineItem: {_ID}>>>, "
     f"events: struct<nodes: array<{_FULFILLMENT_EVENT}>>>"
 )
 
-#: Schema of the order document; ``_corrupt_record`` is filled for text that
-#: is not valid JSON of this shape.
+#: Schema of the order document. Numbers and flags are read as text and cast where they are used, so
+#: that one odd value never costs the document.
 ORDER_SCHEMA = (
     "struct<id: string, name: string, createdAt: string, processedAt: string, updatedAt: string, "
     "cancelledAt: string, closedAt: string, displayFinancialStatus: string, displayFulfillmentStatus: string, "
     f"currencyCode: string, customer: {_ID}, originalTotalPriceSet: {_MONEY}, currentTotalPriceSet: {_MONEY}, "
     f"currentTotalDiscountsSet: {_MONEY}, totalRefundedSet: {_MONEY}, "
     f"lineItems: struct<nodes: array<{_LINE_ITEM}>>, transactions: array<{_TRANSACTION}>, "
-    f"refunds: array<{_REFUND}>, fulfillments: array<{_FULFILLMENT}>, _corrupt_record: string>"
+    f"refunds: array<{_REFUND}>, fulfillments: array<{_FULFILLMENT}>>"
 )
 
 
 def parse_order(payload: Column) -> Column:
-    """Typed order struct of a payload column (NULL fields when not JSON)."""
-    return F.from_json(payload, ORDER_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    """Order struct of a payload column; NULL when the payload is not a JSON object."""
+    return json_object(payload, ORDER_SCHEMA)
 
 
 def _usable(o: Column) -> Column:
-    return o["_corrupt_record"].isNull() & o["id"].isNotNull() & iso_ts(o["updatedAt"]).isNotNull()
+    return o["id"].isNotNull() & iso_ts(o["updatedAt"]).isNotNull()
 
 
 def parsed_observations(raw: DataFrame) -> DataFrame:

@@ -98,15 +98,15 @@ _COST = "decimal(38,10)"
 def call_costs(records: DataFrame, prices: DataFrame) -> DataFrame:
     """One row per model call with its cost (NULL when it cannot be priced).
 
-    The price list is a small reference table (one row per model); it is
-    matched by provider and by model name or alias through a broadcast join.
+    Prices are matched by provider and by model name or alias. Adaptive
+    execution broadcasts the price list while it is small.
     """
     calls = records.select("record_id", F.posexplode("llm_usage").alias("pos", "u"))
     names = prices.select(
         "provider", F.explode(F.array_union(F.array("model"), F.coalesce("aliases", F.array()))).alias("name"),
         "input_usd_per_mtok", "cached_input_usd_per_mtok", "output_usd_per_mtok", "cache_write_multiplier",
         "max_standard_input_tokens").distinct()
-    j = calls.join(F.broadcast(names), (F.col("u.provider") == F.col("provider")) & (F.col("u.model") == F.col("name")),
+    j = calls.join(names, (F.col("u.provider") == F.col("provider")) & (F.col("u.model") == F.col("name")),
                    "left")
 
     def tok(c):

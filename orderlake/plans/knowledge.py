@@ -35,13 +35,13 @@ def admitted_documents(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Admitted: ACTIVE, authority in the allow-list, title and domain present,
     and the doc_id appears on exactly one row.
     """
-    w = Window.partitionBy("doc_id")
-    d = docs.withColumn("_rows", F.count(F.lit(1)).over(w))
-    reason = (F.when(F.col("_rows") > 1, "duplicate_doc_id")
+    repeated = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    d = docs.join(repeated, F.col("doc_id").eqNullSafe(F.col("_id")), "left")  # few ids; bodies need not move
+    reason = (F.when(F.col("_rows").isNotNull(), "duplicate_doc_id")
               .when(F.col("status") != "ACTIVE", "not_active")
               .when(~F.coalesce(F.col("authority").isin(*ADMITTED_AUTHORITIES), F.lit(False)), "authority_not_admitted")
               .when(F.col("title").isNull() | F.col("domain").isNull(), "missing_metadata"))
-    d = d.withColumn("reason", reason).drop("_rows")
+    d = d.withColumn("reason", reason).drop("_id", "_rows")
     return d.where(F.col("reason").isNull()).drop("reason"), d.where(F.col("reason").isNotNull()).select(
         "doc_id", "version", "reason")
 
@@ -191,15 +191,17 @@ def dense_retrieval(cases: DataFrame, index: DataFrame, final_k: int = FINAL_K,
     """Top ``final_k`` admitted chunks per judged question under scope, domain and authority filters.
 
     Filters apply before scoring. Candidate pairs come from an equi-join on
-    shared scope (no cross product). Top-k is taken in two steps, first per
+    shared scope (no cross product); a pair with several shared scopes counts
+    at the first of them only. Texts join the final rows. Top-k is taken in two steps, first per
     (case, salt bucket of the point) and then per case, so a question with a
     very large candidate set is never ranked in one task.
     """
-    q = cases.select("case_id", F.col("vector").alias("qv"), F.explode(F.array_distinct("scopes")).alias("scope"),
+    q = cases.dropDuplicates(["case_id"]).select(
+        "case_id", F.col("vector").alias("qv"), F.col("scopes").alias("q_scopes"), F.explode(F.array_distinct("scopes")).alias("scope"),
                      F.col("domain").alias("q_domain"), F.col("authorities").alias("q_authorities"))
-    p = index.select("point_id", "doc_id", "content", "domain", "authority", "vector",
+    p = index.select("point_id", "doc_id", "domain", "authority", "vector", "scopes",
                      F.explode(F.array_distinct("scopes")).alias("scope"))
-    pairs = q.join(p, "scope").drop("scope").dropDuplicates(["case_id", "point_id"])
+    pairs = q.join(p, "scope").where(F.col("scope") == F.array_min(F.array_intersect("q_scopes", "scopes")))
     pairs = pairs.where((F.col("q_domain").isNull() | (F.col("domain") == F.col("q_domain")))
                         & (F.col("q_authorities").isNull() | F.array_contains("q_authorities", F.col("authority"))))
     scored = pairs.withColumn("score", cosine(F.col("qv"), F.col("vector"))).where(F.col("score") >= SCORE_THRESHOLD)
@@ -208,7 +210,7 @@ def dense_retrieval(cases: DataFrame, index: DataFrame, final_k: int = FINAL_K,
     first = scored.withColumn("_r", F.row_number().over(Window.partitionBy("case_id", "_salt").orderBy(*order))).where(
         F.col("_r") <= CANDIDATES)
     ranked = first.withColumn("rank", F.row_number().over(Window.partitionBy("case_id").orderBy(*order)))
-    top = ranked.where(F.col("rank") <= min(final_k, CANDIDATES))
+    top = ranked.where(F.col("rank") <= min(final_k, CANDIDATES)).join(index.select("point_id", "content"), "point_id")
     return top.select("case_id", F.col("rank").cast("int").alias("rank"), "point_id", "doc_id",
                       F.col("score").cast("double").alias("score"), preview(F.col("content")).alias("preview"))
 

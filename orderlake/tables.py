@@ -17,9 +17,5 @@ def spread(df: DataFrame) -> DataFrame:
     the JSON parsing after it would then run single-threaded. Large inputs
     (many files or row groups) already have enough splits and pass unchanged.
     """
-    try:
-        slots = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (e.g. Spark Connect) keep the input as it is
-        return df
-    return df.repartition(slots) if splits < slots else df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

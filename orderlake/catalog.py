@@ -36,6 +36,7 @@ from orderlake.sources import landing as _landing
 from orderlake.sources.order_payloads import parsed_observations
 from orderlake.streaming import behavior as _behavior
 from orderlake.streaming import changelog as _changelog_stream
+from orderlake.streaming import restart as _restart
 from orderlake.tables import read_table, spread
 
 
@@ -521,6 +522,11 @@ def behavior_events_staged(spark, data_dir):
     return _behavior.stage_events(_behavior_run(spark, data_dir).canonical_events())
 
 
+def stream_restart_recovery(spark, data_dir):
+    """View windows of a stream that died twice and went on from its checkpoint in new processes."""
+    return _restart.restarted_view_windows(spark, read_table(spark, data_dir, "behavior_raw"))
+
+
 def changelog_stream_upsert(spark, data_dir):
     """Both changelogs streamed into current tables; returns the item table."""
     apply_conf(spark)

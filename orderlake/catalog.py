@@ -20,6 +20,7 @@ from orderlake.operators.storage import SnapshotTable
 from orderlake.plans import audit as _audit
 from orderlake.plans import checks as _quality
 from orderlake.plans import compare as _compare
+from orderlake.plans import interest as _interest
 from orderlake.plans import knowledge as _knowledge
 from orderlake.plans import layout as _layout
 from orderlake.plans import ledger as _ledger
@@ -28,6 +29,7 @@ from orderlake.plans import refresh as _refresh
 from orderlake.plans import resolution as _resolution
 from orderlake.plans import sales
 from orderlake.plans import serving as _serving
+from orderlake.plans import settlement as _settlement
 from orderlake.plans.marts import CommerceMarts, CurrentState
 from orderlake.plans.metrics import SemanticModel
 from orderlake.plans.normalize import version_table
@@ -210,6 +212,22 @@ def lifecycle_conversion_rates(spark, data_dir):
     return sales.lifecycle_conversion_rates(semantic_model(spark, data_dir))
 
 
+def conversion_metric_query(spark, data_dir):
+    """The three conversion rates by day, week and month and store region, over all orders."""
+    return sales.conversion_metric_query(semantic_model(spark, data_dir))
+
+
+def payment_settlement(spark, data_dir):
+    """Collected, refunded and open amounts of every order."""
+    m = _marts(spark, data_dir)
+    return _settlement.payment_settlement(m.orders(), m.payment_transactions(), m.refunds(), m.state.versions("refund_transactions"))
+
+
+def order_status_history(spark, data_dir):
+    """Orders per payment and shipping status at the end of every day."""
+    return _settlement.order_status_history(parsed_observations(_raw(spark, data_dir)))
+
+
 def multi_metric_query(spark, data_dir):
     return sales.multi_metric_query(semantic_model(spark, data_dir))
 
@@ -431,44 +449,45 @@ def driver_attribution(spark, data_dir):
 # ------------------------------------------------------------ serving
 
 
-def _executive_table(spark):
-    return SnapshotTable(spark, f"{new_run_dir(spark, 'bi_daily_executive')}/table")
+def _activity_days(model):
+    """Every UTC day from the first to the latest order or refund."""
+    times = model.marts.orders().select(F.to_date("order_time").alias("day")).union(
+        model.marts.refunds().select(F.to_date("refund_time")))
+    lo, hi = times.agg(F.min("day"), F.max("day")).first()
+    return [lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1)] if lo else []
 
 
-def _order_days(spark, data_dir):
-    """Every UTC day from the first to the latest order day."""
-    lo, hi = _marts(spark, data_dir).orders().agg(F.min(F.to_date("order_time")), F.max(F.to_date("order_time"))).first()
-    return [lo + dt.timedelta(days=k) for k in range((hi - lo).days + 1)]
+def _published(spark, data_dir):
+    """Publish every ready day of a data folder in one job and return the executive table."""
+    model = semantic_model(spark, data_dir)
+    path = new_run_dir(spark, "bi_daily_executive")
+    if days := _activity_days(model):
+        _serving.publish_executive(model, _runs(spark, data_dir), path, days)
+    return _serving.executive_table(spark, path)
 
 
-def _latest_ready_day(spark, data_dir):
-    """Latest order day whose upstream partitions are ready (the latest order day when none is)."""
-    days = _order_days(spark, data_dir)
-    ready = [r[0] for r in _serving.ready_dates(_runs(spark, data_dir), days).collect()]
-    return max(ready) if ready else days[-1]
+def daily_executive_export(spark, data_dir):
+    """Publish the latest day with activity whose upstream partitions are ready."""
+    model, runs = semantic_model(spark, data_dir), _runs(spark, data_dir)
+    days = _activity_days(model)
+    ready = [r[0] for r in _serving.ready_dates(runs, days).collect()]
+    return _serving.daily_executive_export(
+        model, runs, new_run_dir(spark, "bi_daily_executive"), max(ready or days, default=dt.date.min))
 
 
-def daily_executive_export(spark, data_dir):
-    model = semantic_model(spark, data_dir)
-    day = _latest_ready_day(spark, data_dir)
-    return _serving.daily_executive_export(model, _runs(spark, data_dir), _executive_table(spark), day)
+def executive_day_read(spark, data_dir):
+    """All regions of the latest published day."""
+    table = _published(spark, data_dir)
+    return _serving.executive_day_read(table, table.agg(F.max("business_date")).first()[0])
 
 
 def executive_trend_read(spark, data_dir):
-    """Publish every ready order day in one job, then read the busiest region's trend over all days."""
-    model = semantic_model(spark, data_dir)
-    days = _order_days(spark, data_dir)
-    start, end = days[0], days[-1]
-    table = _executive_table(spark)
-    _serving.publish_executive(model, _runs(spark, data_dir), table, days)
-    if not table.exists():
-        return spark.createDataFrame([], "business_date date, gross_sales decimal(20,2), net_sales decimal(20,2), "
-                                         "order_count bigint, average_order_value decimal(20,2)")
-    t = table.read()
-    top = t.where(F.col("store_region").isNotNull()).groupBy("store_region").agg(
-        F.sum("gross_sales").alias("g")).orderBy(F.desc("g"), "store_region").first()
-    region = top[0] if top else None
-    return _serving.executive_trend_read(table, region, start, end)
+    """The trend of the region with the greatest gross sales, over all published days."""
+    table = _published(spark, data_dir)
+    top = table.groupBy("store_region").agg(F.sum("gross_sales").alias("g"))
+    start, end = table.agg(F.min("business_date"), F.max("business_date")).first()
+    region = top.orderBy(F.desc("g"), "store_region").first()
+    return _serving.executive_trend_read(table, region[0] if region else "", start or dt.date.min, end or dt.date.min)
 
 
 # ------------------------------------------------------------ behaviour stream
@@ -489,6 +508,13 @@ def _behavior_run(spark, data_dir):
     return _behavior.run_behavior_stream(spark, stream, f"{run}/sinks", f"{run}/checkpoint")
 
 
+def _stored_events(spark, data_dir):
+    """The canonical events as a table of their own, for reports that read them several times."""
+    path = new_run_dir(spark, "canonical_events")
+    _behavior_run(spark, data_dir).canonical_events().drop("raw_json", "properties_json").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def behavior_raw_archive(spark, data_dir):
     return _behavior_run(spark, data_dir).raw_archive()
 
@@ -522,6 +548,17 @@ def behavior_events_staged(spark, data_dir):
     return _behavior.stage_events(_behavior_run(spark, data_dir).canonical_events())
 
 
+def session_funnel_daily(spark, data_dir):
+    """How many sessions a day went from a product view to the cart, the checkout and the purchase."""
+    return _interest.session_funnel_daily(_stored_events(spark, data_dir))
+
+
+def item_interest_and_sales(spark, data_dir):
+    """Views and cart additions of every item and day beside its orders."""
+    return _interest.item_interest_and_sales(
+        _stored_events(spark, data_dir), _marts(spark, data_dir).order_items(), _items(spark, data_dir))
+
+
 def stream_restart_recovery(spark, data_dir):
     """View windows of a stream that died twice and went on from its checkpoint in new processes."""
     return _restart.restarted_view_windows(spark, read_table(spark, data_dir, "behavior_raw"))

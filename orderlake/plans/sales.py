@@ -5,6 +5,7 @@ queries and dimension value listings."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -182,6 +183,48 @@ def lifecycle_conversion_rates(model: SemanticModel) -> DataFrame:
                     *[safe_div(c[0], "base_orders").alias(c[1]) for c in CONVERSIONS])
 
 
+#: Governed names of the conversion rates: metric -> (milestone column, window seconds).
+CONVERSION_METRICS = {name.replace("_rate", "_conversion_rate"): (milestone, secs) for _, name, milestone, secs in CONVERSIONS}
+GRAINS = ("day", "week", "month")
+
+
+def conversion_metric_query(model: SemanticModel, metrics: Sequence[str] = tuple(CONVERSION_METRICS),
+                            grains: Sequence[str] = GRAINS, store_region: str | None = None,
+                            start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Conversion rates of orders by period and store region, for a region and a date range if given.
+
+    Unknown metrics or grains and a range that ends before it starts are refused. Weeks start on Monday.
+    Orders are counted once per day and region; weeks and months add up these counts.
+    """
+    if unknown := (set(metrics) - set(CONVERSION_METRICS)) | (set(grains) - set(GRAINS)):
+        raise MetricQueryError(f"unknown metrics or grains: {sorted(unknown)}")
+    if start is not None and end is not None and end < start:
+        raise MetricQueryError("the date range ends before it starts")
+    stores = model.stores.select("store_id", F.col("region").alias("store_region"))
+    orders = model.marts.order_lifecycle_snapshot().withColumn("day", utc_day("order_time")).where("day is not null")
+    if start is not None:
+        orders = orders.where(F.col("day") >= F.lit(start))
+    if end is not None:
+        orders = orders.where(F.col("day") <= F.lit(end))
+    orders = orders.join(stores, "store_id", "left")
+    if store_region is not None:
+        orders = orders.where(F.col("store_region") == F.lit(store_region))
+
+    def converted(metric: str):
+        milestone, secs = CONVERSION_METRICS[metric]
+        limit = F.col("order_time") + F.make_interval(secs=F.lit(secs))
+        return F.count(F.when((F.col(milestone) >= F.col("order_time")) & (F.col(milestone) < limit), 1)).alias(metric)
+
+    daily = orders.groupBy("day", "store_region").agg(F.count(F.lit(1)).alias("orders"), *map(converted, metrics))
+    periods = F.explode(F.array(*(F.struct(F.lit(g).alias("grain"), F.trunc("day", g).alias("start") if g != "day"
+                                           else F.col("day").alias("start")) for g in grains)))
+    rates = F.explode(F.array(*(F.struct(F.lit(m).alias("metric_name"), F.col(m).alias("converted")) for m in metrics)))
+    counted = daily.withColumn("period", periods).withColumn("rate", rates).groupBy(
+        "rate.metric_name", "period.grain", F.col("period.start").alias("period_start"), "store_region").agg(
+        F.sum("orders").alias("base_orders"), F.sum("rate.converted").alias("converted_orders"))
+    return counted.withColumn("conversion_rate", safe_div("converted_orders", "base_orders"))
+
+
 SCOPED_METRICS = {"gross_sales", "sales_before_reversal", "units_ordered", "discount_amount"}
 
 

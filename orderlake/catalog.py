@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import iso_ts
 from orderlake.operators.changelog import item_dimension as _item_dimension
 from orderlake.operators.changelog import store_dimension as _store_dimension
-from orderlake.operators.storage import SnapshotTable
 from orderlake.plans import audit as _audit
 from orderlake.plans import checks as _quality
 from orderlake.plans import compare as _compare
@@ -591,11 +590,10 @@ def _vector_index(spark, data_dir):
     apply_conf(spark)
     points = read_table(spark, data_dir, "doc_vectors")
     run = new_run_dir(spark, "vector_index")
-    index = SnapshotTable(spark, f"{run}/index")
-    refused = _knowledge.upsert_vectors(index, points)
-    _knowledge.upsert_vectors(index, points)
+    refused = _knowledge.upsert_vectors(f"{run}/index", points)
+    _knowledge.upsert_vectors(f"{run}/index", points)
     refused.write.parquet(f"{run}/refused")
-    return index.read()
+    return _knowledge.vector_index(spark, f"{run}/index")
 
 
 def vector_index_upsert(spark, data_dir):

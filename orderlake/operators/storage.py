@@ -1,21 +1,12 @@
-"""Table writes on plain Parquet: schema gate, partitioned appends and
-snapshot tables with keyed merge and exact partition replace.
-
-Built-in Parquet has no row-level MERGE or partition overwrite that can
-clear an empty partition. A :class:`SnapshotTable` therefore keeps
-immutable snapshot folders (``v000001``, ...) and a small pointer file naming
-the current one; a write produces the next snapshot and then moves the
-pointer, so readers never see a half-written table and nothing is deleted.
-"""
+"""Appending to partitioned Parquet tables behind a schema gate."""
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from orderlake.operators import files
+
 _WIDENING = {
     (T.ByteType, T.ShortType), (T.ByteType, T.IntegerType), (T.ByteType, T.LongType),
     (T.ShortType, T.IntegerType), (T.ShortType, T.LongType), (T.IntegerType, T.LongType),
@@ -48,117 +39,10 @@ def check_schema(old: T.StructType, new: T.StructType) -> None:
 def append_partitioned(df: DataFrame, path: str, day_col: str, sort_cols: list[str]) -> None:
     """Append rows partitioned by a day column and sorted by key inside each file.
 
-    The ``rebalance`` hint lets adaptive execution split a large day into
-    several evenly sized files instead of one task per day.
+    Rows whose schema does not fit an existing table are refused. The ``rebalance`` hint lets adaptive
+    execution split a large day into several evenly sized files instead of one task per day.
     """
+    if files.exists(df.sparkSession, path):
+        check_schema(df.sparkSession.read.parquet(path).schema, df.schema)
     (df.hint("rebalance", day_col).sortWithinPartitions(day_col, *sort_cols)
        .write.mode("append").partitionBy(day_col).parquet(path))
-
-
-def _is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-class SnapshotTable:
-    """A Parquet table made of immutable snapshots and a pointer to the current one."""
-
-    POINTER = "_current"
-
-    def __init__(self, spark: SparkSession, path: str, partition_col: str | None = None,
-                 sort_cols: list[str] | None = None):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.partition_col = partition_col
-        self.sort_cols = sort_cols or []
-
-    # pointer file handling goes through Hadoop's FileSystem so it works on any store
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf), jvm
-
-    def current_version(self) -> int:
-        if _is_local(self.path):
-            f = os.path.join(_local(self.path), self.POINTER)
-            if not os.path.exists(f):
-                return 0
-            with open(f) as h:
-                return int(h.read().strip() or 0)
-        fs, jvm = self._fs()
-        p = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{self.POINTER}")
-        if not fs.exists(p):
-            return 0
-        stream = fs.open(p)
-        try:
-            return int(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").strip() or 0)
-        finally:
-            stream.close()
-
-    def _set_version(self, v: int) -> None:
-        if _is_local(self.path):
-            d = _local(self.path)
-            os.makedirs(d, exist_ok=True)
-            tmp = os.path.join(d, f".{self.POINTER}.{v}")
-            with open(tmp, "w") as h:
-                h.write(str(v))
-            os.replace(tmp, os.path.join(d, self.POINTER))
-            return
-        fs, jvm = self._fs()
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.path}/.{self.POINTER}.{v}")
-        out = fs.create(tmp, True)
-        out.write(bytearray(str(v), "utf-8"))
-        out.close()
-        dst = jvm.org.apache.hadoop.fs.Path(f"{self.path}/{self.POINTER}")
-        fs.rename(tmp, dst)
-
-    def _dir(self, v: int) -> str:
-        return f"{self.path}/v{v:06d}"
-
-    def exists(self) -> bool:
-        return self.current_version() > 0
-
-    def read(self) -> DataFrame:
-        v = self.current_version()
-        if v == 0:
-            raise FileNotFoundError(f"table {self.path} has no snapshot yet")
-        return self.spark.read.parquet(self._dir(v))
-
-    def write_snapshot(self, df: DataFrame) -> int:
-        """Write ``df`` as the next snapshot (schema-checked) and point readers at it."""
-        v = self.current_version()
-        if v:
-            check_schema(self.read().schema, df.schema)
-        nxt = v + 1
-        w = df
-        if self.partition_col:
-            w = w.hint("rebalance", self.partition_col).sortWithinPartitions(self.partition_col, *self.sort_cols)
-            w.write.mode("errorifexists").partitionBy(self.partition_col).parquet(self._dir(nxt))
-        else:
-            if self.sort_cols:
-                w = w.sortWithinPartitions(*self.sort_cols)
-            w.write.mode("errorifexists").parquet(self._dir(nxt))
-        self._set_version(nxt)
-        return nxt
-
-    def merge_by_key(self, incoming: DataFrame, keys: list[str]) -> int:
-        """Upsert: rows of ``incoming`` replace the rows with the same key; other rows stay."""
-        if not self.exists():
-            return self.write_snapshot(incoming)
-        old = self.read()
-        cols = old.columns
-        kept = old.join(incoming.select(*keys).distinct(), keys, "left_anti")
-        return self.write_snapshot(kept.unionByName(incoming.select(*cols)))
-
-    def replace_partition(self, df: DataFrame, value) -> int:
-        """Replace exactly the rows of one partition value; an empty ``df`` clears it."""
-        col = self.partition_col
-        if not self.exists():
-            return self.write_snapshot(df)
-        old = self.read()
-        kept = old.where(~F.col(col).eqNullSafe(F.lit(value)))
-        return self.write_snapshot(kept.unionByName(df.select(*old.columns)))

@@ -41,16 +41,33 @@ def stage_samples(records: DataFrame) -> DataFrame:
 
 
 def stage_latency_percentiles(records: DataFrame) -> DataFrame:
-    """Exact nearest-rank p50/p95/p99, max and linearly interpolated p95 per stage."""
-    s = stage_samples(records)
-    return s.groupBy("stage").agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.expr("percentile_disc(0.5) within group (order by duration_ms)").alias("p50_ms"),
-        F.expr("percentile_disc(0.95) within group (order by duration_ms)").alias("p95_ms"),
-        F.expr("percentile_disc(0.99) within group (order by duration_ms)").alias("p99_ms"),
-        F.max("duration_ms").alias("max_ms"),
-        F.percentile("duration_ms", 0.95).alias("p95_linear_ms"),
-    )
+    """Exact nearest-rank p50/p95/p99, max and linearly interpolated p95 per stage.
+
+    Equal durations are counted first. Ranks are sums within slices of 100 ms plus the samples of the
+    slices before, so that a stage with very many samples is spread over tasks.
+    """
+    slices = ["stage", "slice"]
+    counted = stage_samples(records).groupBy("stage", F.floor(F.col("duration_ms") / 100).alias("slice"), "duration_ms").agg(
+        F.count(F.lit(1)).alias("times"))
+    stage = Window.partitionBy("stage")
+    before = counted.groupBy(*slices).agg(F.sum("times").alias("times")).select(
+        *slices, F.sum("times").over(stage).alias("samples"),
+        (F.sum("times").over(stage.orderBy("slice")) - F.col("times")).alias("earlier"))
+    ranked = counted.join(before, slices).withColumn(
+        "rank", F.col("earlier") + F.sum("times").over(Window.partitionBy(*slices).orderBy("duration_ms")))
+
+    def at_rank(rank):
+        return F.min(F.when(F.col("rank") >= rank, F.col("duration_ms")))
+
+    def nearest(percent: int):
+        return F.min(F.when(F.col("rank") * 100 >= F.col("samples") * percent, F.col("duration_ms")))
+
+    place = (F.col("samples") - 1) * 0.95
+    found = ranked.groupBy("stage", "samples").agg(
+        nearest(50).alias("p50_ms"), nearest(95).alias("p95_ms"), nearest(99).alias("p99_ms"), F.max("duration_ms").alias("max_ms"),
+        at_rank(F.floor(place) + 1).alias("low"), at_rank(F.ceil(place) + 1).alias("high"))
+    return found.select("stage", "samples", "p50_ms", "p95_ms", "p99_ms", "max_ms", (
+        F.col("low") + (F.col("high") - F.col("low")) * (place - F.floor(place))).alias("p95_linear_ms"))
 
 
 def approx_stage_latency_percentiles(records: DataFrame, accuracy: int = 1000) -> DataFrame:

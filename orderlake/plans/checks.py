@@ -14,6 +14,7 @@ from orderlake.functions.columns import hours_between
 from orderlake.operators.versions import merge_versions
 from orderlake.plans.marts import CommerceMarts
 from orderlake.plans.normalize import SPECS, versions_from_parsed
+from orderlake.session import new_run_dir
 from orderlake.sources.order_payloads import parse_order, parsed_observations
 
 
@@ -142,6 +143,18 @@ def raw_window_check(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> Da
                     (F.col("row_count") > 0).alias("passed"))
 
 
+def loaded_twice(parsed: DataFrame, name: str) -> DataFrame:
+    """One version table as stored after its observations were merged into it a second time."""
+    spec, spark = SPECS[name], parsed.sparkSession
+    run = new_run_dir(spark, f"{name}_versions")
+    for load in ("first", "second"):
+        versions = versions_from_parsed(parsed, name)
+        if load == "second":
+            versions = merge_versions(spark.read.parquet(f"{run}/first"), versions, spec.key, spec.business)
+        versions.write.parquet(f"{run}/{load}")
+    return spark.read.parquet(f"{run}/second")
+
+
 def version_idempotency_check(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Versions touched by a window are unique per (key, hash) after merging the same input twice."""
     check_window(start, end)
@@ -149,9 +162,7 @@ def version_idempotency_check(raw: DataFrame, start: dt.datetime, end: dt.dateti
     s, e = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     frames = []
     for name, spec in SPECS.items():
-        v = versions_from_parsed(parsed, name)
-        twice = merge_versions(v, v, spec.key, spec.business)
-        touched = twice.where((F.col("first_source_updated_at") < e) & (F.col("last_source_updated_at") >= s))
+        touched = loaded_twice(parsed, name).where((F.col("first_source_updated_at") < e) & (F.col("last_source_updated_at") >= s))
         g = touched.groupBy(*spec.key, "record_hash").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
         frames.append(g.select(F.lit(name).alias("table_name"), _key_text(spec.key).alias("key_value"),
                                F.col("copies").cast("bigint")))
@@ -163,11 +174,9 @@ def table_row_counts(raw: DataFrame) -> DataFrame:
     parsed = parsed_observations(raw)
     frames = []
     for name, spec in SPECS.items():
-        v = versions_from_parsed(parsed, name)
-        v = merge_versions(v, v, spec.key, spec.business)
-        per_version = v.groupBy(*spec.key, "record_hash").agg(F.count(F.lit(1)).alias("n"))
+        per_version = loaded_twice(parsed, name).groupBy(*spec.key, "record_hash").agg(F.count(F.lit(1)).alias("n"))
         frames.append(per_version.agg(
-            F.sum("n").alias("row_count"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
             F.count_distinct(*[F.col(k) for k in spec.key]).alias("key_count"),
             F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("duplicate_versions"),
         ).select(F.lit(name).alias("table_name"), F.col("row_count").cast("bigint"), F.col("key_count").cast("bigint"),

@@ -10,7 +10,10 @@ packed in sequence, so work grows evenly with the length of a document.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import datetime as dt
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import uuid5
@@ -152,19 +155,28 @@ def vector_points(points: DataFrame, dim: int = VECTOR_DIM) -> tuple[DataFrame,
 INDEX_COLUMNS = ["point_id", "doc_id", "chunk_id", "domain", "authority", "scopes", "vector"]
 
 
-def upsert_vectors(index, points: DataFrame) -> DataFrame:
-    """Idempotent upsert of accepted points by point_id into a snapshot table; checks counts.
+def upsert_vectors(path: str, points: DataFrame) -> DataFrame:
+    """Load accepted points into the index at ``path``, replacing those with the same id; checks counts.
 
-    Returns the refused points. Raises when the index holds a point id twice.
+    Loads are appended and readers see the last one of each point, so loading twice changes nothing.
+    Returns the refused points. Raises when the index would hold a point id twice.
     """
     ok, refused = vector_points(points)
-    index.merge_by_key(ok, ["point_id"])
-    stats = index.read().agg(F.count(F.lit(1)).alias("n"), F.count_distinct("point_id").alias("d")).first()
+    load = f"{dt.datetime.now(dt.timezone.utc).isoformat(timespec='microseconds')} {uuid.uuid4().hex}"
+    ok.withColumn("load", F.lit(load)).write.mode("append").parquet(path)
+    stats = vector_index(points.sparkSession, path).agg(F.count(F.lit(1)).alias("n"), F.count_distinct("point_id").alias("d")).first()
     if stats["n"] != stats["d"]:
         raise RuntimeError(f"vector index holds {stats['n']} rows for {stats['d']} point ids")
     return refused
 
 
+def vector_index(spark: SparkSession, path: str) -> DataFrame:
+    """The points of the index at ``path``, each as it was loaded last."""
+    loads = spark.read.parquet(path)
+    last = loads.groupBy("point_id").agg(F.max("load").alias("load"))
+    return loads.join(last, ["point_id", "load"], "left_semi").drop("load")
+
+
 # ---------------------------------------------------------------- retrieval
 
 SCORE_THRESHOLD = 0.35

@@ -7,7 +7,6 @@ import uuid
 import numpy as np
 from pyspark.sql import functions as F
 
-from orderlake.operators.storage import SnapshotTable
 from orderlake.plans import knowledge as K
 from orderlake.session import new_run_dir
 from orderlake.tables import read_table
@@ -42,11 +41,12 @@ def test_point_ids_are_name_based_uuids(spark):
 
 def test_vector_upsert_is_idempotent(spark, mid_dir):
     points = read_table(spark, mid_dir, "doc_vectors")
-    index = SnapshotTable(spark, f"{new_run_dir(spark, 'vi')}/index")
+    index = f"{new_run_dir(spark, 'vi')}/index"
     refused = K.upsert_vectors(index, points)
-    first = index.read().count()
+    first = K.vector_index(spark, index).count()
     K.upsert_vectors(index, points)
-    assert index.read().count() == first == index.read().select("point_id").distinct().count()
+    twice = K.vector_index(spark, index)
+    assert twice.count() == first == twice.select("point_id").distinct().count()
     bad = points.where((F.size("vector") != 32) | F.forall("vector", lambda x: x == 0)).select("point_id").distinct()
     assert {r.point_id for r in refused.collect()} == {r.point_id for r in bad.collect()}
 

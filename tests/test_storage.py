@@ -1,4 +1,4 @@
-"""Snapshot tables, schema gate, raw landing loads."""
+"""Appended tables, schema gate, raw landing loads."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlake.operators.changelog import apply_changelog
-from orderlake.operators.storage import SchemaChangeError, SnapshotTable, check_schema
+from orderlake.operators.storage import SchemaChangeError, append_partitioned, check_schema
 from orderlake.session import new_run_dir
 from orderlake.sources import landing
 from tests.payloads import order, row
@@ -27,18 +27,14 @@ def test_schema_gate():
         check_schema(old, T.StructType(old.fields + [T.StructField("c", T.DoubleType(), False)]))
 
 
-def test_partition_replace_clears_empty_day(spark):
-    t = SnapshotTable(spark, f"{new_run_dir(spark, 'st')}/t", partition_col="d")
-    rows = [(dt.date(2026, 1, 1), "a", 1), (dt.date(2026, 1, 2), "b", 2)]
-    t.write_snapshot(spark.createDataFrame(rows, "d date, k string, v int"))
-    t.replace_partition(spark.createDataFrame([(dt.date(2026, 1, 2), "c", 3)], "d date, k string, v int"),
-                        dt.date(2026, 1, 2))
-    assert sorted((r.k, r.v) for r in t.read().collect()) == [("a", 1), ("c", 3)]
-    t.replace_partition(spark.createDataFrame([], "d date, k string, v int"), dt.date(2026, 1, 1))
-    assert [(r.k, r.v) for r in t.read().collect()] == [("c", 3)]
-    t.merge_by_key(spark.createDataFrame([(dt.date(2026, 1, 2), "c", 9), (dt.date(2026, 1, 3), "e", 5)],
-                                         "d date, k string, v int"), ["k"])
-    assert sorted((r.k, r.v) for r in t.read().collect()) == [("c", 9), ("e", 5)]
+def test_append_refuses_other_schemas(spark):
+    path = f"{new_run_dir(spark, 'append')}/table"
+    rows = spark.createDataFrame([(dt.date(2026, 1, 1), "b", 2), (dt.date(2026, 1, 2), "a", 1)], "d date, k string, v int")
+    append_partitioned(rows, path, "d", ["k"])
+    append_partitioned(rows.withColumn("note", F.lit(None).cast("string")), path, "d", ["k"])
+    with pytest.raises(SchemaChangeError):
+        append_partitioned(rows.withColumn("v", F.lit("text")), path, "d", ["k"])
+    assert spark.read.parquet(path).count() == 4
 
 
 def test_changelog_latest_wins_and_deletes(spark):

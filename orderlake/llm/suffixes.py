@@ -31,8 +31,8 @@ GRAM = 20
 #: Bytes of segments whose suffixes are sorted at once.
 SORTED_BYTES = 1 << 21
 
-_MARKS = "mark long, doc long, place int, strings int"
-_SEGMENTS = "mark long, doc long, place int, segment_key long, segment binary"
+_MARKS = "mark long, doc long, text_key long, place int, strings int"
+_SEGMENTS = "mark long, doc long, text_key long, place int, segment_key long, segment binary"
 _EARLIEST = "mark long, segment_key long, earliest binary"
 
 
@@ -84,7 +84,7 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ids = np.asarray(batch.column("doc"))
+        ids, keys = np.asarray(batch.column("doc")), np.asarray(batch.column("text_key"))
         for first, data, offsets in text_runs(batch.column("text")):
             if len(data) < LENGTH:
                 continue
@@ -100,21 +100,22 @@ def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.flatnonzero(new & whole)
             size = np.add.reduceat(whole, np.flatnonzero(new))[whole[np.flatnonzero(new)]]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(low[at].view(np.int64)), pa.array(ids[first + row[at]]), pa.array(at - offsets[row[at]], pa.int32()),
-                 pa.array(size, pa.int32())], ["mark", "doc", "place", "strings"])
+                [pa.array(low[at].view(np.int64)), pa.array(ids[first + row[at]]), pa.array(keys[first + row[at]]),
+                 pa.array(at - offsets[row[at]], pa.int32()), pa.array(size, pa.int32())], ["mark", "doc", "text_key", "place", "strings"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for doc, text, marks in zip(batch.column("doc").to_pylist(), batch.column("text"), batch.column("marks"), strict=True):
+        ids = (batch.column(n).to_pylist() for n in ("doc", "text_key"))
+        for doc, text_key, text, marks in zip(*ids, batch.column("text"), batch.column("marks"), strict=True):
             raw, marks = text.as_buffer().to_pybytes(), marks.values
             places, sizes = np.asarray(marks.field("place")), np.asarray(marks.field("strings"))
             ends = places + sizes + LENGTH - 1
             keys = spans_hash(prefix_sums(np.frombuffer(raw, np.uint8), fold=False), places, ends).view(np.int64)
             cut = [raw[a:b] for a, b in zip(places.tolist(), ends.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [marks.field("mark"), pa.array(np.full(len(cut), doc, np.int64)), marks.field("place"), pa.array(keys), pa.array(cut, pa.binary())],
-                ["mark", "doc", "place", "segment_key", "segment"])
+                [marks.field("mark"), *(pa.array(np.full(len(cut), n, np.int64)) for n in (doc, text_key)), marks.field("place"), pa.array(keys),
+                 pa.array(cut, pa.binary())], ["mark", "doc", "text_key", "place", "segment_key", "segment"])
 
 
 def earliest_owner(segments: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
@@ -193,19 +194,20 @@ def repeated_text(docs: DataFrame) -> DataFrame:
     last = F.lit((1 << 63) - 1)
     keyed = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"),
                         F.xxhash64("text").alias("text_key"), "text")
+    # Ids can be null or repeat, so a text is known by its id and its hash together.
     # Whole copies of an earlier document go entirely and take no part in the search.
     owners = written(keyed.groupBy("text_key").agg(F.min("doc").alias("owner")), "texts")
     first = keyed.join(owners, "text_key").withColumn("copied", F.col("doc") > F.col("owner"))
     marks = written(first.where("not copied").mapInArrow(_marked, _MARKS), "marks")
     shared = marks.groupBy("mark").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("mark")
-    asked = marks.join(shared, "mark").groupBy("doc").agg(F.collect_list(F.struct("mark", "place", "strings")).alias("marks"))
-    segments = written(first.where("not copied").join(asked, "doc").mapInArrow(_segments, _SEGMENTS), "segments")
+    asked = marks.join(shared, "mark").groupBy("doc", "text_key").agg(F.collect_set(F.struct("mark", "place", "strings")).alias("marks"))
+    segments = written(first.where("not copied").join(asked, ["doc", "text_key"]).mapInArrow(_segments, _SEGMENTS), "segments")
 
     distinct = segments.groupBy("mark", "segment_key").agg(F.min("doc").alias("owner"), F.first("segment").alias("segment"))
     solved = distinct.repartition("mark").sortWithinPartitions("mark").mapInArrow(_sorted, _EARLIEST)
-    gone = segments.drop("segment").join(solved, ["mark", "segment_key"]).groupBy("doc").agg(
+    gone = segments.drop("segment").join(solved, ["mark", "segment_key"]).groupBy("doc", "text_key").agg(
         F.collect_list("place").alias("places"), F.collect_list("earliest").alias("earliest"))
-    return first.join(gone, "doc", "left").mapInArrow(
+    return first.join(gone, ["doc", "text_key"], "left").mapInArrow(
         _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 

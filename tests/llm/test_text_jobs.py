@@ -78,8 +78,8 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
-def test_repeated_text_equals_brute_force(docs, empty):
-    rows = [(r.doc_id, (r.text or "").encode()) for r in docs.where("doc_id is null or doc_id != 17").collect()]
+def without_earlier(rows: list[tuple[int | None, bytes]]) -> list[tuple]:
+    """What ``repeated_text`` returns, by looking up every string of 50 bytes."""
     last, first = 1 << 62, {}
     for doc, raw in rows:
         for n in range(len(raw) - 49):
@@ -92,11 +92,24 @@ def test_repeated_text_equals_brute_force(docs, empty):
                 gone[n:n + 50] = b"\1" * 50
         left = bytes(b for b, g in zip(raw, gone, strict=True) if not g)
         expected.append((str(doc), len(raw), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(left).hexdigest()))
+    return sorted(expected)
+
+
+def test_repeated_text_equals_brute_force(docs, empty):
+    rows = [(r.doc_id, (r.text or "").encode()) for r in docs.where("doc_id is null or doc_id != 17").collect()]
     found = suffixes.repeated_text(docs.where("doc_id is null or doc_id != 17")).collect()
-    assert sorted((str(r[0]), *r[1:]) for r in found) == sorted(expected)
+    assert sorted((str(r[0]), *r[1:]) for r in found) == without_earlier(rows)
     assert suffixes.repeated_text(empty).count() == 0
 
 
+@pytest.mark.parametrize("same_id", [None, 7])
+def test_repeated_text_of_different_texts_under_one_id(spark, same_id):
+    shared = made_up(40, 20)
+    rows = [(1, shared), (same_id, made_up(60, 21) + " " + shared), (same_id, made_up(90, 22)), (same_id, made_up(12, 23)), (same_id, made_up(12, 23))]
+    found = suffixes.repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r[0]), *r[1:]) for r in found) == without_earlier([(d, t.encode()) for d, t in rows])
+
+
 def test_suffix_order():
     rng = np.random.default_rng(1)
     for n in [*range(12), 100, 500]:

@@ -8,7 +8,8 @@ segments are one from then on, so a passage that very many documents share stays
 
 Each task sorts the suffixes of its segments with the difference-cover algorithm: it sorts and names
 the triples at two of three positions, recurses on the names, merges in the other suffixes, and
-compares the first ``LENGTH`` bytes of neighbours in the order.
+compares the first ``LENGTH`` bytes of neighbours in the order. A hash that very many segments have
+would fill a task; the strings of such segments are dealt out one by one, by their own content.
 """
 
 from __future__ import annotations
@@ -28,11 +29,12 @@ from orderlake.tables import read_table
 
 LENGTH = 50
 GRAM = 20
-#: Bytes of segments whose suffixes are sorted at once.
+#: Bytes of segments whose suffixes are sorted at once; a mark with more is dealt out by string.
 SORTED_BYTES = 1 << 21
 
 _MARKS = "mark long, doc long, text_key long, place int, strings int"
-_SEGMENTS = "mark long, doc long, text_key long, place int, segment_key long, segment binary"
+_SEGMENTS = "mark long, doc long, text_key long, place int, segment_key long, segment binary, busy boolean"
+_STRINGS = "mark long, segment_key long, owner long, place int, string long"
 _EARLIEST = "mark long, segment_key long, earliest binary"
 
 
@@ -115,7 +117,7 @@ def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             cut = [raw[a:b] for a, b in zip(places.tolist(), ends.tolist(), strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [marks.field("mark"), *(pa.array(np.full(len(cut), n, np.int64)) for n in (doc, text_key)), marks.field("place"), pa.array(keys),
-                 pa.array(cut, pa.binary())], ["mark", "doc", "text_key", "place", "segment_key", "segment"])
+                 pa.array(cut, pa.binary()), marks.field("busy")], ["mark", "doc", "text_key", "place", "segment_key", "segment", "busy"])
 
 
 def earliest_owner(segments: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
@@ -163,6 +165,30 @@ def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield solved()
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hashes of all strings of ``LENGTH`` bytes in each segment."""
+    for batch in batches:
+        found = []
+        for segment in batch.column("segment"):
+            raw = np.frombuffer(segment.as_buffer(), np.uint8)
+            starts = np.arange(len(raw) - LENGTH + 1)
+            found.append(spans_hash(prefix_sums(raw, fold=False), starts, starts + LENGTH).view(np.int64))
+        if found:
+            size = [len(f) for f in found]
+            row = pa.array(np.repeat(np.arange(len(found)), size))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(n).take(row) for n in ("mark", "segment_key", "owner")),
+                 pa.array(np.concatenate([np.arange(n) for n in size]), pa.int32()), pa.array(np.concatenate(found))],
+                ["mark", "segment_key", "owner", "place", "string"])
+
+
+def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [np.asarray(e.values.field("earliest")).tobytes() for e in batch.column("earliest")]
+        yield pa.RecordBatch.from_arrays([batch.column("mark"), batch.column("segment_key"), pa.array(found, pa.binary())],
+                                         ["mark", "segment_key", "earliest"])
+
+
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
@@ -184,7 +210,14 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def repeated_text(docs: DataFrame) -> DataFrame:
+def shared_marks(marks: DataFrame, sorted_bytes: int = SORTED_BYTES) -> DataFrame:
+    """Marks that several documents have; ``busy`` if their segments are too much for one task to sort."""
+    size = F.sum(F.col("strings") + (LENGTH - 1))
+    found = marks.groupBy("mark").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), (size > sorted_bytes).alias("busy"))
+    return found.where("a < b").select("mark", "busy")
+
+
+def repeated_text(docs: DataFrame, sorted_bytes: int = SORTED_BYTES) -> DataFrame:
     """``docs(doc_id, text)`` to one row per input row: what is left without text of earlier documents.
 
     Returns ``doc_id, n_bytes, n_removed, n_spans`` (removed stretches) and ``kept_sha256`` (of the bytes
@@ -199,12 +232,18 @@ def repeated_text(docs: DataFrame) -> DataFrame:
     owners = written(keyed.groupBy("text_key").agg(F.min("doc").alias("owner")), "texts")
     first = keyed.join(owners, "text_key").withColumn("copied", F.col("doc") > F.col("owner"))
     marks = written(first.where("not copied").mapInArrow(_marked, _MARKS), "marks")
-    shared = marks.groupBy("mark").agg(F.min("doc").alias("a"), F.max("doc").alias("b")).where("a < b").select("mark")
-    asked = marks.join(shared, "mark").groupBy("doc", "text_key").agg(F.collect_set(F.struct("mark", "place", "strings")).alias("marks"))
+    asked = marks.join(shared_marks(marks, sorted_bytes), "mark").groupBy("doc", "text_key").agg(F.collect_set(F.struct("mark", "place", "strings", "busy")).alias("marks"))
     segments = written(first.where("not copied").join(asked, ["doc", "text_key"]).mapInArrow(_segments, _SEGMENTS), "segments")
 
-    distinct = segments.groupBy("mark", "segment_key").agg(F.min("doc").alias("owner"), F.first("segment").alias("segment"))
-    solved = distinct.repartition("mark").sortWithinPartitions("mark").mapInArrow(_sorted, _EARLIEST)
+    def distinct(busy: bool) -> DataFrame:
+        return segments.where(F.col("busy") == busy).groupBy("mark", "segment_key").agg(
+            F.min("doc").alias("owner"), F.first("segment").alias("segment"))
+
+    solved = distinct(False).repartition("mark").sortWithinPartitions("mark").mapInArrow(_sorted, _EARLIEST)
+    strings = written(distinct(True).mapInArrow(_strings, _STRINGS), "strings")
+    earliest = strings.groupBy("string").agg(F.min("owner").alias("earliest"))
+    solved = solved.union(strings.join(earliest, "string").groupBy("mark", "segment_key").agg(
+        F.array_sort(F.collect_list(F.struct("place", "earliest"))).alias("earliest")).mapInArrow(_packed, _EARLIEST))
     gone = segments.drop("segment").join(solved, ["mark", "segment_key"]).groupBy("doc", "text_key").agg(
         F.collect_list("place").alias("places"), F.collect_list("earliest").alias("earliest"))
     return first.join(gone, ["doc", "text_key"], "left").mapInArrow(

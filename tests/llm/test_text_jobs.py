@@ -110,6 +110,16 @@ def test_repeated_text_of_different_texts_under_one_id(spark, same_id):
     assert sorted((str(r[0]), *r[1:]) for r in found) == without_earlier([(d, t.encode()) for d, t in rows])
 
 
+def test_common_line_between_different_texts_is_dealt_out(spark):
+    # Every text has the line between other words, so each has a segment of its own under the line's marks.
+    line = "all rights are reserved by the made up owner"
+    rows = [(n, f"{made_up(12, 100 + n % 50)} {line} {made_up(12, 200 + n)}") for n in range(120)]
+    found = suffixes.repeated_text(spark.createDataFrame(rows, "doc_id long, text string"), 2000).collect()
+    assert sorted((str(r[0]), *r[1:]) for r in found) == without_earlier([(d, t.encode()) for d, t in rows])
+    marks = spark.createDataFrame([(1, n, 10) for n in range(120)] + [(2, 1, 10), (2, 2, 10), (3, 1, 10)], "mark long, doc long, strings int")
+    assert {tuple(r) for r in suffixes.shared_marks(marks, 2000).collect()} == {(1, True), (2, False)}
+
+
 def test_suffix_order():
     rng = np.random.default_rng(1)
     for n in [*range(12), 100, 500]:

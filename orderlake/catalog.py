@@ -559,7 +559,7 @@ def item_interest_and_sales(spark, data_dir):
 
 
 def stream_restart_recovery(spark, data_dir):
-    """View windows of a stream that died twice and went on from its checkpoint in new processes."""
+    """View windows of a stream that was stopped twice and went on from its checkpoint."""
     return _restart.restarted_view_windows(spark, read_table(spark, data_dir, "behavior_raw"))
 
 

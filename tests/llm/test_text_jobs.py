@@ -137,6 +137,25 @@ def test_passages(docs, empty):
     assert passages.repeated_passages(empty).count() == 0
 
 
+@pytest.mark.parametrize(("size", "between"), [(100, 80), (200, 150), (100, 20)])
+def test_passages_with_other_words_between_are_both_found(spark, size, between):
+    one, two = made_up(size, 30), made_up(size, 31)
+    rows = [(n, f"{made_up(40, 32 + n)} {one} {made_up(between, 40 + n)} {two} {made_up(40, 50 + n)}") for n in (1, 2)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    covered = {n for r in found for n in range(r.start, r.end)}
+    assert covered >= {*range(40, 40 + size), *range(40 + size + between, 40 + 2 * size + between)}
+    assert between < 50 or len(covered) <= 2 * size + 10
+
+
+def test_alike_parts_of_an_alignment():
+    whole = np.arange(400)
+    even = whole[whole % 5 != 4]  # exactly four of five words agree
+    assert passages.alike(even, even) == [(0, len(even) - 1)]
+    halves = np.concatenate([whole[:30], whole[39:69]])  # too short alone, alike together
+    assert passages.alike(halves, halves) == [(0, 59)]
+    assert passages.alike(whole[::2], whole[::2]) == []
+
+
 def test_benchmark_leaks(spark, docs, empty):
     item = " ".join(made_up(60, 2).split()[5:40])
     typo = item[:50] + "zz" + item[51:]

@@ -147,6 +147,18 @@ def test_passages_with_other_words_between_are_both_found(spark, size, between):
     assert between < 50 or len(covered) <= 2 * size + 10
 
 
+def test_passages_with_evenly_spread_changes(spark):
+    rows, cases = [], [(60, 10), (100, 10), (64, 8), (64, 5)]
+    for k in range(40):
+        size, every = cases[k % 4]
+        one = made_up(size, 1000 + k)
+        for n, text in enumerate((one, changed(one, *range(every - 1, size, every)))):
+            rows.append((2 * k + n, f"{made_up(40, 2000 + 2 * k + n)} {text} {made_up(40, 3000 + 2 * k + n)}"))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id // 2 for r in found} == set(range(40))
+    assert all(r.doc_id // 2 == r.other_id // 2 for r in found)
+
+
 def test_alike_parts_of_an_alignment():
     whole = np.arange(400)
     even = whole[whole % 5 != 4]  # exactly four of five words agree

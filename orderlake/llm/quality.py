@@ -17,12 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.llm.graph import written
+from orderlake.llm.groups import grouped
 from orderlake.llm.words import text_runs, word_hashes, word_spans
 from orderlake.tables import read_table
 
 #: Labelled documents that are learnt from, drawn by a hash of their id.
-SAMPLE = 2048
-TERMS = 1024
+SAMPLE = 4096
+TERMS = 2048
 DIRECTIONS = 48
 NEIGHBOURS = 25
 #: Documents that score less are rejected.
@@ -30,6 +32,7 @@ THRESHOLD = 0.3
 
 _TRIPLES = TERMS - 4
 _ROWS = 512  # texts that are weighed at once
+_BLOCK = 256  # terms whose products with all terms are summed in one task
 
 
 class Model(NamedTuple):
@@ -92,13 +95,61 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
+def _products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of terms: in how many texts each occurs, and its products with all terms, summed over the texts."""
+    for table in grouped(batches, ["block"]):
+        block = table.column("block")[0].as_py()
+        mine = slice(block * _BLOCK, (block + 1) * _BLOCK)
+        found, sums = np.zeros(_BLOCK, np.int64), np.zeros((_BLOCK, TERMS), np.float32)
+        for a in range(0, len(table), _ROWS):
+            terms = _unpacked(table.column("terms")[a:a + _ROWS])
+            found += (terms[:, mine] > 0).sum(0)
+            sums += terms[:, mine].T @ terms
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([block]), pa.array([len(table)]), pa.array([found.tobytes()]), pa.array([sums.tobytes()])], ["block", "texts", "found", "sums"])
+
+
+def _unpacked(terms: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(terms.to_pylist()), np.float16).reshape(-1, TERMS).astype(np.float32)
+
+
+def _directions(products: np.ndarray, found: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rarity of the terms and the latent directions, from the terms' products and the texts each is found in."""
+    rarity = np.log((1 + texts) / (1 + found)).astype(np.float32) + 1
+    products *= rarity
+    products *= rarity[:, None]
+    return rarity, np.linalg.eigh(products)[1][:, ::-1][:, :DIRECTIONS].astype(np.float32)
+
+
 def fit(terms: np.ndarray, labels: np.ndarray) -> Model:
-    """Latent directions of labelled term weights (``labels``: 0 or 1), and their vectors."""
-    rarity = np.log((1 + len(terms)) / (1 + (terms > 0).sum(0))).astype(np.float32) + 1
-    weighed = terms * rarity
-    _, directions = np.linalg.eigh(weighed.T @ weighed)
-    directions = directions[:, ::-1][:, :DIRECTIONS].astype(np.float32)
-    return Model(rarity, directions, _unit(weighed @ directions), labels.astype(np.float32))
+    """Latent directions of labelled term weights in memory (``labels``: 0 or 1), and their vectors."""
+    rarity, directions = _directions(terms.T @ terms, (terms > 0).sum(0), len(terms))
+    return Model(rarity, directions, _unit(terms * rarity @ directions), labels.astype(np.float32))
+
+
+def fit_table(sampled: DataFrame) -> Model:
+    """Latent directions of ``sampled(label, terms)`` (labels 0 or 1), and the vectors of its texts.
+
+    The driver receives the summed products of the terms and the short vectors, never the terms of the texts.
+    """
+    blocks = sampled.select(F.explode(F.array(*(F.lit(n).cast("long") for n in range(TERMS // _BLOCK)))).alias("block"), "label", "terms")
+    parts = blocks.repartition("block").sortWithinPartitions("block", "label", "terms").mapInArrow(
+        _products, "block long, texts long, found binary, sums binary").collect()
+    if not parts:
+        return Model(*(np.zeros(0, np.float32) for _ in range(4)))
+    parts.sort(key=lambda p: p.block)
+    found = np.concatenate([np.frombuffer(p.found, np.int64) for p in parts])
+    products = np.concatenate([np.frombuffer(p.sums, np.float32).reshape(_BLOCK, TERMS) for p in parts])
+    rarity, directions = _directions(products, found, parts[0].texts)
+
+    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = _unit(_unpacked(batch.column("terms")) * rarity @ directions)
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array([v.tobytes() for v in vectors], pa.binary())], ["label", "vector"])
+
+    rows = sorted((r.label, bytes(r.vector)) for r in sampled.mapInArrow(shortened, "label int, vector binary").collect())
+    vectors = np.frombuffer(b"".join(v for _, v in rows), np.float32).reshape(-1, DIRECTIONS)
+    return Model(rarity, directions, vectors, np.array([label for label, _ in rows], np.float32))
 
 
 def scores(terms: np.ndarray, model: Model) -> np.ndarray:
@@ -126,11 +177,8 @@ def learnt_from(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Mod
     """
     drawn = labels.where("doc_id is not null and label is not null").select(
         F.col("doc_id").cast("long"), F.col("label").cast("int")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample)
-    rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(drawn), "doc_id").select("label", "text").mapInArrow(
-        _sampled_terms, "label int, terms binary").collect()
-    rows.sort(key=lambda r: (r.label, bytes(r.terms)))
-    terms = np.array([np.frombuffer(r.terms, np.float16) for r in rows], np.float32).reshape(len(rows), TERMS)
-    return fit(terms, np.array([r.label for r in rows]))
+    rows = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(drawn), "doc_id").select("label", "text")
+    return fit_table(written(rows.mapInArrow(_sampled_terms, "label int, terms binary"), "sample"))
 
 
 def quality_score(spark: SparkSession, model: Model, text: Column) -> Column:

@@ -284,3 +284,16 @@ def test_quality_without_labels():
     terms = np.concatenate(list(quality.term_weights(pa.array([None, "", "a b c"]))))
     assert not terms[:2].any() and terms[2].any()
     assert (quality.scores(terms, quality.fit(terms[:0], np.zeros(0))) == 0.5).all()
+
+
+def test_quality_directions_equal_those_of_terms_in_memory(spark):
+    rng = np.random.default_rng(3)
+    terms = (rng.random((700, quality.TERMS)) * (rng.random((700, quality.TERMS)) < 0.1)).astype(np.float16)
+    terms[:, :5] *= 9
+    rows = [(n % 2, t.tobytes()) for n, t in enumerate(terms)]
+    model = quality.fit_table(spark.createDataFrame(rows, "label int, terms binary"))
+    whole = quality.fit(terms.astype(np.float32), np.arange(700) % 2)
+    assert quality.SAMPLE >= 4096 and quality.TERMS >= 2048 and len(model.labels) == 700
+    assert np.allclose(model.rarity, whole.rarity)
+    assert np.allclose(np.abs((whole.directions.T @ model.directions).diagonal()[:3]), 1, atol=1e-2)
+    assert len(quality.fit_table(spark.createDataFrame([], "label int, terms binary")).labels) == 0

@@ -159,6 +159,11 @@ def test_passages_with_evenly_spread_changes(spark):
     assert all(r.doc_id // 2 == r.other_id // 2 for r in found)
 
 
+def test_passages_of_one_repeated_word(spark):
+    rows = [(1, "again " * 300), (2, made_up(30, 60) + " again" * 200)]
+    assert passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() > 0
+
+
 def test_alike_parts_of_an_alignment():
     whole = np.arange(400)
     even = whole[whole % 5 != 4]  # exactly four of five words agree

@@ -29,12 +29,11 @@ from orderlake.plans import resolution as _resolution
 from orderlake.plans import sales
 from orderlake.plans import serving as _serving
 from orderlake.plans import settlement as _settlement
-from orderlake.plans.marts import CommerceMarts, CurrentState
+from orderlake.plans.daily_job import DailyCommerceJob
 from orderlake.plans.metrics import SemanticModel
-from orderlake.plans.normalize import version_table
+from orderlake.plans.store import StoredMarts, shared_marts
 from orderlake.session import apply_conf, new_run_dir
 from orderlake.sources import landing as _landing
-from orderlake.sources.order_payloads import parsed_observations
 from orderlake.streaming import behavior as _behavior
 from orderlake.streaming import changelog as _changelog_stream
 from orderlake.streaming import restart as _restart
@@ -46,8 +45,9 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "order_payloads"))
 
 
-def _marts(spark: SparkSession, data_dir: str) -> CommerceMarts:
-    return CommerceMarts(CurrentState(_raw(spark, data_dir)))
+def _marts(spark: SparkSession, data_dir: str) -> StoredMarts:
+    """The stored marts and version tables of a data folder, shared by all reports on it."""
+    return shared_marts(spark, _raw(spark, data_dir), f"{data_dir.rstrip('/')}/order_payloads.parquet")
 
 
 def _stores(spark, data_dir):
@@ -65,12 +65,8 @@ def semantic_model(spark: SparkSession, data_dir: str) -> SemanticModel:
 
 
 def latest_order_day(spark: SparkSession, data_dir: str) -> dt.date:
-    """Latest UTC order creation day in the observations (one scalar, used to place report windows).
-
-    A plain scan with a global maximum over the parsed ``createdAt`` field;
-    no version or current-state aggregation is needed for it.
-    """
-    p = parsed_observations(_raw(spark, data_dir))
+    """Latest UTC order creation day in the observations (one scalar, used to place report windows)."""
+    p = _marts(spark, data_dir).state.observations()
     return p.agg(F.max(F.to_date(iso_ts("o.createdAt")))).first()[0]
 
 
@@ -78,43 +74,43 @@ def latest_order_day(spark: SparkSession, data_dir: str) -> dt.date:
 
 
 def order_versions(spark, data_dir):
-    return version_table(_raw(spark, data_dir), "orders")
+    return _marts(spark, data_dir).state.versions("orders")
 
 
 def line_item_versions(spark, data_dir):
-    return version_table(_raw(spark, data_dir), "order_items")
+    return _marts(spark, data_dir).state.versions("order_items")
 
 
 def discount_allocation_versions(spark, data_dir):
-    return version_table(_raw(spark, data_dir), "discount_allocations")
+    return _marts(spark, data_dir).state.versions("discount_allocations")
 
 
 def transaction_versions(spark, data_dir):
-    return version_table(_raw(spark, data_dir), "transactions")
+    return _marts(spark, data_dir).state.versions("transactions")
 
 
 def refund_versions(spark, data_dir):
-    return version_table(_raw(spark, data_dir), "refunds")
+    return _marts(spark, data_dir).state.versions("refunds")
 
 
 def refund_line_versions(spark, data_dir):
-    return version_table(_raw(spark, data_dir), "refund_items")
+    return _marts(spark, data_dir).state.versions("refund_items")
 
 
 def refund_transaction_links(spark, data_dir):
-    return version_table(_raw(spark, data_dir), "refund_transactions")
+    return _marts(spark, data_dir).state.versions("refund_transactions")
 
 
 def fulfillment_versions(spark, data_dir):
-    return version_table(_raw(spark, data_dir), "fulfillments")
+    return _marts(spark, data_dir).state.versions("fulfillments")
 
 
 def fulfillment_line_versions(spark, data_dir):
-    return version_table(_raw(spark, data_dir), "fulfillment_items")
+    return _marts(spark, data_dir).state.versions("fulfillment_items")
 
 
 def fulfillment_event_versions(spark, data_dir):
-    return version_table(_raw(spark, data_dir), "fulfillment_events")
+    return _marts(spark, data_dir).state.versions("fulfillment_events")
 
 
 # ------------------------------------------------------------ current state and marts
@@ -224,7 +220,7 @@ def payment_settlement(spark, data_dir):
 
 def order_status_history(spark, data_dir):
     """Orders per payment and shipping status at the end of every day."""
-    return _settlement.order_status_history(parsed_observations(_raw(spark, data_dir)))
+    return _settlement.order_status_history(_marts(spark, data_dir).state.observations())
 
 
 def multi_metric_query(spark, data_dir):
@@ -253,7 +249,7 @@ def raw_order_load(spark, data_dir):
     accepted, refused = _landing.split_loads(lines)
     run = new_run_dir(spark, "raw_order_load")
     _landing.write_raw(accepted, refused, f"{run}/raw", f"{run}/quarantine")
-    return spark.read.parquet(f"{run}/raw").select(*_landing.RAW_COLUMNS)
+    return spark.read.schema(accepted.schema).parquet(f"{run}/raw").select(*_landing.RAW_COLUMNS)
 
 
 def latest_source_day_window(spark, data_dir):
@@ -661,11 +657,16 @@ def result_set_diff(spark, data_dir):
 
 
 def incremental_mart_refresh(spark, data_dir):
-    """Replay every source day through the daily incremental runner; returns the resulting mart."""
-    raw = _raw(spark, data_dir)
-    runner = _refresh.IncrementalOrderItems(spark, new_run_dir(spark, "incremental_order_items"))
-    runner.backfill(raw, _refresh.source_days(raw))
-    return runner.mart()
+    """The order-items mart after the daily runs of all source days."""
+    return _refresh.refreshed_order_items(_raw(spark, data_dir), new_run_dir(spark, "incremental_order_items"))
+
+
+def daily_commerce_refresh(spark, data_dir):
+    """Row counts of the nine marts after the daily job has run for all source days."""
+    job = DailyCommerceJob(spark, new_run_dir(spark, "daily_commerce"))
+    lines = _raw(spark, data_dir).select("extracted_at", "batch_id", "source_file", "payload")
+    job.run_days(lines, _stores(spark, data_dir), _items(spark, data_dir), other_runs=_runs(spark, data_dir))
+    return job.row_counts()
 
 
 def claim_source_arbitration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,8 +18,9 @@ def col_or_expr(c) -> Column:
 
 
 def iso_ts(c) -> Column:
-    """ISO-8601 text to TIMESTAMP; offsets are converted, no zone means UTC."""
-    return col_or_expr(c).try_cast("timestamp")
+    """ISO-8601 text to TIMESTAMP; offsets are converted, no zone means UTC, and text without a date is NULL."""
+    text = col_or_expr(c)
+    return F.when(text.rlike(r"^\s*\d{4}-\d"), text.try_cast("timestamp"))
 
 
 def money(c) -> Column:
@@ -31,11 +32,13 @@ def json_object(text, schema: str) -> Column:
     """Text as a struct of ``schema``, or NULL when the text is not exactly one JSON object.
 
     A field of an unexpected type is NULL and leaves the others as they are. The text is parsed once,
-    as a member that another member follows: that one is only found if nothing stands after the object.
+    as a member that another member follows: that one is only found if nothing but members stands after the
+    object. As the only content of an array it must be one value, so there are none of these either.
     """
     framed = F.concat(F.lit('{"content":'), col_or_expr(text), F.lit(',"complete":1}'))
     parsed = F.from_json(framed, f"struct<content: {schema}, complete: int>", {"allowSingleQuotes": "false"})
-    whole = F.filter(F.array(parsed), lambda x: x["complete"] == 1)
+    alone = F.json_array_length(F.concat(F.lit("["), col_or_expr(text), F.lit("]"))) == 1
+    whole = F.filter(F.array(parsed), lambda x: (x["complete"] == 1) & alone)
     return F.get(F.transform(whole, lambda x: x["content"]), F.lit(0))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -12,6 +14,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p, jvm
 
 
+def new_name() -> str:
+    """A file name that no earlier run has used."""
+    return uuid.uuid4().hex
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
@@ -25,6 +32,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p))
 
 
+def state(spark: SparkSession, path: str) -> str:
+    """Names, sizes and times of change of the files at a path, as text that changes when they do."""
+    fs, p, _ = _fs(spark, path)
+    return " ".join(sorted(f"{s.getPath().getName()}:{s.getLen()}:{s.getModificationTime()}" for s in fs.listStatus(p)))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically (write a side file, then rename over the target)."""
     fs, p, jvm = _fs(spark, path)
@@ -34,8 +47,6 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
     if fs.exists(p):
         # Hadoop rename does not replace; move the old marker aside instead of deleting it
-        import uuid
-
         fs.rename(p, jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".old-" + uuid.uuid4().hex))
     fs.rename(tmp, p)
 

@@ -16,6 +16,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark 4.1 takes a union of bucketed scans for bucketed but reads them one after another, and groups
+    # over it come out twice.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 

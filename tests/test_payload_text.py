@@ -14,7 +14,7 @@ from orderlake.sources.landing import split_loads
 from orderlake.streaming.behavior import parse_messages
 from tests.payloads import RAW_SCHEMA, line, order, row
 
-NOT_ONE_OBJECT = ["{'id': '1'}", '{"id": "1"} tail', '{"id": "1"}{"id": "2"}', '{"id": "1"', '[{"id": "1"}]', '"id"', "", None]
+NOT_ONE_OBJECT = ["{'id': '1'}", '{"id": "1"},"x":1', '{"id": "1"},"content":{"id": "2"}', '{"id": "1"}],[{"id": "2"}', '{"id": "1"} tail', '{"id": "1"}{"id": "2"}', '{"id": "1"', '[{"id": "1"}]', '"id"', "", None]
 
 
 def test_only_one_whole_object_is_json(spark):
@@ -51,3 +51,10 @@ def test_properties_keep_their_kind(spark, given, kept):
     rows = parse_messages(raw).collect()
     assert [r.error_reason for r in rows] == [None, "invalid_json"]
     assert rows[0].properties_json == kept
+
+
+def test_an_update_time_needs_a_date(spark):
+    times = ["10:00", "2026-03-01", "T10:00Z", "2026-03-01T10:00"]
+    rows = [row(None, "2026-03-01T10:00:10Z", text=json.dumps(order(oid=str(n), updated=text))) for n, text in enumerate(times)]
+    raw = spark.createDataFrame(rows, RAW_SCHEMA)
+    assert sorted(r.order_id for r in version_table(raw, "orders").collect()) == ["1", "3"]

@@ -30,6 +30,7 @@ from orderlake.plans import sales
 from orderlake.plans import serving as _serving
 from orderlake.plans import settlement as _settlement
 from orderlake.plans.daily_job import DailyCommerceJob
+from orderlake.plans.marts import MART_NAMES
 from orderlake.plans.metrics import SemanticModel
 from orderlake.plans.store import StoredMarts, shared_marts
 from orderlake.session import apply_conf, new_run_dir
@@ -50,6 +51,13 @@ def _marts(spark: SparkSession, data_dir: str) -> StoredMarts:
     return shared_marts(spark, _raw(spark, data_dir), f"{data_dir.rstrip('/')}/order_payloads.parquet")
 
 
+def _marts_with(spark: SparkSession, data_dir: str, *names: str) -> StoredMarts:
+    """The stored marts, with those named (by default all) built side by side where they are missing."""
+    marts = _marts(spark, data_dir)
+    marts.load(names or MART_NAMES)
+    return marts
+
+
 def _stores(spark, data_dir):
     apply_conf(spark)
     return _store_dimension(read_table(spark, data_dir, "store_changes"))
@@ -61,7 +69,8 @@ def _items(spark, data_dir):
 
 
 def semantic_model(spark: SparkSession, data_dir: str) -> SemanticModel:
-    return SemanticModel(_marts(spark, data_dir), _stores(spark, data_dir), _items(spark, data_dir))
+    return SemanticModel(_marts_with(spark, data_dir, "orders", "order_items", "refunds", "refund_items"),
+                         _stores(spark, data_dir), _items(spark, data_dir))
 
 
 def latest_order_day(spark: SparkSession, data_dir: str) -> dt.date:
@@ -133,7 +142,7 @@ def line_item_discounts(spark, data_dir):
 
 
 def order_items_mart(spark, data_dir):
-    return _marts(spark, data_dir).order_items()
+    return _marts_with(spark, data_dir, "orders", "order_items").order_items()
 
 
 def payment_transactions_mart(spark, data_dir):
@@ -161,7 +170,7 @@ def fulfillment_events_mart(spark, data_dir):
 
 
 def order_lifecycle_snapshot(spark, data_dir):
-    return _marts(spark, data_dir).order_lifecycle_snapshot()
+    return _marts_with(spark, data_dir, "order_lifecycle_snapshot").order_lifecycle_snapshot()
 
 
 # ------------------------------------------------------------ metrics
@@ -282,17 +291,17 @@ def version_reobservation_stats(spark, data_dir):
 
 
 def not_null_violations(spark, data_dir):
-    return _quality.not_null_violations(_marts(spark, data_dir))
+    return _quality.not_null_violations(_marts_with(spark, data_dir))
 
 
 def duplicate_key_violations(spark, data_dir):
     extra = {"item_dimension": (_items(spark, data_dir), ["item_id"]),
              "store_dimension": (_stores(spark, data_dir), ["store_id"])}
-    return _quality.duplicate_key_violations(_marts(spark, data_dir), extra)
+    return _quality.duplicate_key_violations(_marts_with(spark, data_dir), extra)
 
 
 def orphan_child_rows(spark, data_dir):
-    return _quality.orphan_child_rows(_marts(spark, data_dir))
+    return _quality.orphan_child_rows(_marts_with(spark, data_dir))
 
 
 def lifecycle_order_violations(spark, data_dir):
@@ -633,7 +642,7 @@ def version_ledger_audit(spark, data_dir):
 
 def table_layout_report(spark, data_dir):
     """Write the nine marts in their day-partitioned layout and report files, rows and pruning."""
-    m = _marts(spark, data_dir)
+    m = _marts_with(spark, data_dir)
     run = new_run_dir(spark, "layout")
     paths = {}
     for name, (time_col, key) in _layout.MART_LAYOUT.items():

@@ -7,6 +7,8 @@ once, whatever number of tables and reports use it.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,6 +30,21 @@ LOADS = 8
 BUCKETS_A_FILE = 256
 
 
+#: Marts in steps: each is built from version tables and marts of earlier steps. With the tables each needs itself.
+MART_STEPS: list[dict[str, list[str]]] = [
+    {"orders": ["orders"], "refunds": ["refunds"],
+     "order_lifecycle_snapshot": ["orders", "transactions", "refunds", "fulfillments", "fulfillment_events"]},
+    {"order_items": ["order_items", "discount_allocations"], "payment_transactions": ["transactions"], "fulfillments": ["fulfillments"]},
+    {"refund_items": ["refund_items"], "fulfillment_items": ["fulfillment_items"], "fulfillment_events": ["fulfillment_events"]},
+]
+
+
+def together(build: Callable[[str], object], names: Iterable[str]) -> None:
+    """Run independent builds side by side, so that small ones share the task slots."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(build, names))
+
+
 def buckets_for(raw: DataFrame) -> int:
     """Buckets for tables made from ``raw``, by the size that Spark estimates for it: a power of two."""
     size = int(str(raw._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
@@ -84,6 +101,15 @@ class StoredMarts(CommerceMarts):
 
     state: StoredState
 
+    def load(self, names: Iterable[str]) -> None:
+        """Build the marts that are not stored yet, and their version tables, as far as possible at the same time."""
+        missing = {n for n in names if n not in self._cache}
+        tables = sorted({t for step in MART_STEPS for mart, needs in step.items() if mart in missing for t in needs})
+        self.state.observations()
+        together(self.state.versions, tables)
+        for step in MART_STEPS:
+            together(self.mart, [mart for mart in step if mart in missing])
+
     def _get(self, name, build):
         if name not in self._cache and name in MART_LAYOUT:
             built = build()
@@ -96,6 +122,10 @@ class StoredMarts(CommerceMarts):
         return super()._get(name, build)
 
 
+#: Marts that this process has opened, so that later reports need not list their files again.
+_OPEN: dict[str, StoredMarts] = {}
+
+
 def shared_marts(spark: SparkSession, raw: DataFrame, source: str) -> StoredMarts:
     """The marts of one source, shared by all reports of a Spark application.
 
@@ -103,4 +133,7 @@ def shared_marts(spark: SparkSession, raw: DataFrame, source: str) -> StoredMart
     changed source gets new tables.
     """
     key = f"{spark.sparkContext.applicationId} {files.state(spark, source)} {source}"
-    return StoredMarts(StoredState(raw, f"{work_dir(spark)}/commerce-{hashlib.sha256(key.encode()).hexdigest()[:16]}"))
+    root = f"{work_dir(spark)}/commerce-{hashlib.sha256(key.encode()).hexdigest()[:16]}"
+    if root not in _OPEN or _OPEN[root].state.spark is not spark:
+        _OPEN[root] = StoredMarts(StoredState(raw, root))
+    return _OPEN[root]

@@ -19,6 +19,7 @@ from orderlake.operators.changelog import store_dimension as _store_dimension
 from orderlake.plans import audit as _audit
 from orderlake.plans import checks as _quality
 from orderlake.plans import compare as _compare
+from orderlake.plans import conversion as _conversion
 from orderlake.plans import interest as _interest
 from orderlake.plans import knowledge as _knowledge
 from orderlake.plans import layout as _layout
@@ -557,6 +558,11 @@ def session_funnel_daily(spark, data_dir):
     return _interest.session_funnel_daily(_stored_events(spark, data_dir))
 
 
+def view_to_purchase_conversion(spark, data_dir):
+    """By day of the view, how many product views led to a purchase of the same shopper within a week."""
+    return _conversion.view_to_purchase(_stored_events(spark, data_dir))
+
+
 def item_interest_and_sales(spark, data_dir):
     """Views and cart additions of every item and day beside its orders."""
     return _interest.item_interest_and_sales(

@@ -39,16 +39,16 @@ def state(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically (write a side file, then rename over the target)."""
+    """Write a small text file in one step: readers find the whole text before or after it, never none."""
     fs, p, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".tmp")
-    out = fs.create(tmp, True)
+    side = jvm.org.apache.hadoop.fs.Path(p.getParent(), f".{p.getName()}.{new_name()}")
+    out = fs.create(side, True)
     out.write(bytearray(text, "utf-8"))
     out.close()
-    if fs.exists(p):
-        # Hadoop rename does not replace; move the old marker aside instead of deleting it
-        fs.rename(p, jvm.org.apache.hadoop.fs.Path(p.getParent(), "." + p.getName() + ".old-" + uuid.uuid4().hex))
-    fs.rename(tmp, p)
+    rename = jvm.org.apache.hadoop.fs.Options.Rename
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), fs.getConf()).rename(side, p, how)
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -4,27 +4,22 @@ Stages: exact text match, else normalized match; one match resolves, more
 than one is ambiguous. Otherwise fuzzy candidates (never applied
 automatically) are scored with the Ratcliff-Obershelp ratio.
 
-Fuzzy pairs come from an equi-join on admissible lengths instead of a cross
-product: a ratio of at least 0.82 needs ``2M / (|a| + |b|) >= 0.82`` with
-``M <= min(|a|, |b|)``, so the shorter string is at least 0.41/0.59 of the
-longer. Each term is expanded to the value lengths it can match and joined
-on length; no qualifying pair is lost. Only the ratio itself runs in an
-Arrow-batched pandas UDF (the standard library's ``difflib``).
+Fuzzy pairs are found without comparing all texts. Characters that the ratio matches are common to both, so two texts reach the
+threshold only if they share that many (character, occurrence) marks. Each text is listed under its rarest marks, as many
+as it takes for any two such texts to meet under one of them, and pairs that meet are counted in full. No pair that
+qualifies is lost. Only the ratio itself runs in an Arrow-batched pandas UDF (the standard library's ``difflib``).
 """
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-FUZZY_THRESHOLD = 0.82
+FUZZY_PERCENT = 82
 MIN_FUZZY_CHARS = 3
 MAX_CANDIDATES = 3
-_LEN_RATIO = 0.41 / 0.59
 #: Straight and typographic quotes, stripped from both ends of a mention.
 QUOTES = r"[\"'`\p{Pi}\p{Pf}]+"
 
@@ -49,7 +44,7 @@ def normalize(c: Column) -> Column:
 
 
 def sequence_ratio(a: Column, b: Column) -> Column:
-    """Ratcliff-Obershelp similarity of two text columns, rounded to 4 places.
+    """Ratcliff-Obershelp similarity of two text columns.
 
     An Arrow-batched pandas UDF, created on first use (a session must exist);
     the function is local so it is shipped to the Python workers by value.
@@ -58,7 +53,7 @@ def sequence_ratio(a: Column, b: Column) -> Column:
     def ratio(x: pd.Series, y: pd.Series) -> pd.Series:
         from difflib import SequenceMatcher
 
-        return pd.Series([round(SequenceMatcher(a=p, b=q).ratio(), 4) for p, q in zip(x, y)], dtype="float64")
+        return pd.Series([SequenceMatcher(a=p, b=q).ratio() for p, q in zip(x, y, strict=True)], dtype="float64")
 
     return pandas_udf(ratio, "double")(a, b)
 
@@ -76,10 +71,40 @@ def governed_values(stores: DataFrame, items: DataFrame) -> DataFrame:
     return out
 
 
+def marks(text: Column) -> Column:
+    """The characters of a text, each with a number that counts its occurrences."""
+    chars = F.filter(F.split(text, ""), lambda c: c != "")
+    return F.flatten(F.transform(F.array_distinct(chars), lambda c: F.transform(
+        F.sequence(F.lit(1), F.size(F.filter(chars, lambda x: x == c))), lambda n: F.concat(c, n.cast("string")))))
+
+
+def similar_pairs(terms: DataFrame, values: DataFrame) -> DataFrame:
+    """Rows of ``terms(norm, ...)`` and ``values(vnorm, ...)`` whose texts share enough characters for the threshold.
+
+    Of two texts with m and n characters, (m + n) / 2 * threshold must be shared. The shorter text must hold that many,
+    so a text of n characters shares at least n * threshold / (2 - threshold) with any partner.
+    """
+    texts = terms.select(F.col("norm").alias("text")).distinct().withColumn("marks", marks(F.col("text")))
+    known = values.select(F.col("vnorm").alias("text")).distinct().withColumn("marks", marks(F.col("text")))
+    counts = known.select(F.explode("marks").alias("mark")).groupBy("mark").count()
+
+    def listed(df: DataFrame) -> DataFrame:
+        least = F.ceil(F.length("text") * FUZZY_PERCENT / (200 - FUZZY_PERCENT))
+        ranked = df.select("text", "marks", F.explode("marks").alias("mark")).join(counts, "mark", "left").groupBy("text", "marks").agg(
+            F.array_sort(F.collect_list(F.struct(F.coalesce("count", F.lit(0)).alias("count"), "mark"))).alias("rare"))
+        return ranked.select("text", "marks", F.explode(F.slice("rare", F.lit(1), (F.size("rare") - least + 1).cast("int"))["mark"]).alias("mark"))
+
+    met = listed(texts).alias("a").join(listed(known).alias("b"), "mark")
+    shared = F.size(F.array_intersect("a.marks", "b.marks"))
+    enough = met.where(200 * shared >= FUZZY_PERCENT * (F.length("a.text") + F.length("b.text")))
+    pairs = enough.select(F.col("a.text").alias("norm"), F.col("b.text").alias("vnorm")).distinct()
+    return terms.join(pairs, "norm").join(values, "vnorm")
+
+
 def resolve_terms(terms: DataFrame, values: DataFrame) -> DataFrame:
     """One row per (term_id, candidate or NULL): status, dimension, value, score."""
     t = terms.select("term_id", "raw_text", "dimension_hint", normalize(F.col("raw_text")).alias("norm"))
-    v = values.withColumn("vnorm", normalize(F.col("value"))).withColumn("vlen", F.length("vnorm"))
+    v = values.withColumn("vnorm", normalize(F.col("value")))
     in_hint = F.col("dimension_hint").isNull() | (F.col("dimension_hint") == F.col("dimension"))
     exact = t.join(v, t["raw_text"] == v["value"]).where(in_hint).select(
         "term_id", "dimension", "value", F.lit(1).alias("stage"))
@@ -93,13 +118,9 @@ def resolve_terms(terms: DataFrame, values: DataFrame) -> DataFrame:
         "term_id", F.when(F.col("n") == 1, "RESOLVED").otherwise("AMBIGUOUS").alias("status"), "dimension", "value",
         F.lit(1.0).alias("score"))
     rest = t.join(counted.select("term_id"), "term_id", "left_anti")
-    fuzzy_terms = rest.where(F.length("norm") >= MIN_FUZZY_CHARS).withColumn("tlen", F.length("norm"))
-    lo = F.ceil(F.col("tlen") * F.lit(_LEN_RATIO)).cast("int")
-    hi = F.floor(F.col("tlen") / F.lit(_LEN_RATIO)).cast("int")
-    expanded = fuzzy_terms.withColumn("vlen", F.explode(F.sequence(lo, hi)))
-    pairs = expanded.join(v, "vlen").where(in_hint)
-    scored = pairs.withColumn("score", sequence_ratio(F.col("norm"), F.col("vnorm"))).where(
-        F.col("score") >= FUZZY_THRESHOLD)
+    pairs = similar_pairs(rest.where(F.length("norm") >= MIN_FUZZY_CHARS), v).where(in_hint)
+    exact_score = sequence_ratio(F.col("norm"), F.col("vnorm"))
+    scored = pairs.withColumn("score", exact_score).where(F.col("score") >= FUZZY_PERCENT / 100).withColumn("score", F.bround("score", 4))
     from pyspark.sql import Window
 
     w = Window.partitionBy("term_id").orderBy(F.desc("score"), "dimension", "value")
@@ -111,8 +132,3 @@ def resolve_terms(terms: DataFrame, values: DataFrame) -> DataFrame:
         "term_id", F.lit("NOT_FOUND").alias("status"), F.lit(None).cast("string").alias("dimension"),
         F.lit(None).cast("string").alias("value"), F.lit(None).cast("double").alias("score"))
     return decided.unionByName(fuzzy).unionByName(none)
-
-
-def admissible_lengths(n: int) -> tuple[int, int]:
-    """Value lengths that can reach the fuzzy threshold against a term of length ``n``."""
-    return math.ceil(n * _LEN_RATIO), math.floor(n / _LEN_RATIO)

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
+import random
 from difflib import SequenceMatcher
 
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orderlake.plans import resolution as R
@@ -20,12 +19,14 @@ def test_normalize(spark):
     assert {r.s: r.n for r in df.select("s", R.normalize(F.col("s")).alias("n")).collect()} == forms
 
 
-@settings(max_examples=60, deadline=None)
-@given(st.text(alphabet="abcdefgh ", min_size=3, max_size=30), st.text(alphabet="abcdefgh ", min_size=1, max_size=40))
-def test_length_band_keeps_every_qualifying_pair(a, b):
-    if SequenceMatcher(a=a, b=b).ratio() >= R.FUZZY_THRESHOLD:
-        lo, hi = R.admissible_lengths(len(a))
-        assert lo <= len(b) <= hi
+def test_pairs_that_meet_hold_all_similar_ones(spark):
+    rng = random.Random(8)
+    texts = ["".join(rng.choices("abcdefghijklmnop é\U0001f600", k=rng.randint(3, 25))) for _ in range(60)]
+    typed = [t for text in texts for t in (text, text[:4] + text[5:], text[::-1], text + "xyz"[:rng.randint(0, 3)])]
+    frames = [spark.createDataFrame([(t,) for t in found], f"{name} string") for found, name in ((typed, "norm"), (texts, "vnorm"))]
+    met = {tuple(r) for r in R.similar_pairs(*frames).collect()}
+    similar = {(a, b) for a in typed for b in texts if SequenceMatcher(a=a, b=b).ratio() >= 0.82}
+    assert len(similar) > 60 and similar <= met and len(met) < len(typed) * len(texts) / 10
 
 
 def test_resolution_statuses(spark):

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from orderlake.session import new_run_dir
+
 FUZZY_PERCENT = 82
 MIN_FUZZY_CHARS = 3
 MAX_CANDIDATES = 3
@@ -71,6 +73,13 @@ def governed_values(stores: DataFrame, items: DataFrame) -> DataFrame:
     return out
 
 
+def _once(df: DataFrame, name: str) -> DataFrame:
+    """A table that several steps read, written so that it is built only once."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def marks(text: Column) -> Column:
     """The characters of a text, each with a number that counts its occurrences."""
     chars = F.filter(F.split(text, ""), lambda c: c != "")
@@ -104,7 +113,7 @@ def similar_pairs(terms: DataFrame, values: DataFrame) -> DataFrame:
 def resolve_terms(terms: DataFrame, values: DataFrame) -> DataFrame:
     """One row per (term_id, candidate or NULL): status, dimension, value, score."""
     t = terms.select("term_id", "raw_text", "dimension_hint", normalize(F.col("raw_text")).alias("norm"))
-    v = values.withColumn("vnorm", normalize(F.col("value")))
+    v = _once(values.withColumn("vnorm", normalize(F.col("value"))), "governed_values")
     in_hint = F.col("dimension_hint").isNull() | (F.col("dimension_hint") == F.col("dimension"))
     exact = t.join(v, t["raw_text"] == v["value"]).where(in_hint).select(
         "term_id", "dimension", "value", F.lit(1).alias("stage"))
@@ -118,7 +127,7 @@ def resolve_terms(terms: DataFrame, values: DataFrame) -> DataFrame:
         "term_id", F.when(F.col("n") == 1, "RESOLVED").otherwise("AMBIGUOUS").alias("status"), "dimension", "value",
         F.lit(1.0).alias("score"))
     rest = t.join(counted.select("term_id"), "term_id", "left_anti")
-    pairs = similar_pairs(rest.where(F.length("norm") >= MIN_FUZZY_CHARS), v).where(in_hint)
+    pairs = similar_pairs(_once(rest.where(F.length("norm") >= MIN_FUZZY_CHARS), "open_terms"), v).where(in_hint)
     exact_score = sequence_ratio(F.col("norm"), F.col("vnorm"))
     scored = pairs.withColumn("score", exact_score).where(F.col("score") >= FUZZY_PERCENT / 100).withColumn("score", F.bround("score", 4))
     from pyspark.sql import Window

@@ -24,7 +24,7 @@ def test_pairs_that_meet_hold_all_similar_ones(spark):
     texts = ["".join(rng.choices("abcdefghijklmnop é\U0001f600", k=rng.randint(3, 25))) for _ in range(60)]
     typed = [t for text in texts for t in (text, text[:4] + text[5:], text[::-1], text + "xyz"[:rng.randint(0, 3)])]
     frames = [spark.createDataFrame([(t,) for t in found], f"{name} string") for found, name in ((typed, "norm"), (texts, "vnorm"))]
-    met = {tuple(r) for r in R.similar_pairs(*frames).collect()}
+    met = {tuple(r) for r in R.similar_pairs(*frames).select("norm", "vnorm").collect()}
     similar = {(a, b) for a in typed for b in texts if SequenceMatcher(a=a, b=b).ratio() >= 0.82}
     assert len(similar) > 60 and similar <= met and len(met) < len(typed) * len(texts) / 10
 

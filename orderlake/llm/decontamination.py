@@ -4,7 +4,7 @@ An item with a budget of k edits is cut into k + 1 pieces; wherever it occurs wi
 one piece is left untouched. So every exact piece hit in a document proposes a place, and the item's
 edit distance to the text there is computed with one bit a character in a few integer operations.
 Texts and items are compared in a plain form: A-Z lower-cased, every run of ASCII characters that
-are neither letters nor digits as one blank.
+are neither letters nor digits as one blank. Items with fewer than ``SHORTEST`` characters must occur as they are, as whole words.
 
 Items reach the tasks as broadcast slices of at most ``SLICE_BYTES``; a larger benchmark takes
 several passes over the documents.
@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm.words import prefix_sums, spans_hash, text_runs
+from orderlake.llm.words import prefix_sums, spans_hash, text_runs, word_spans
 from orderlake.tables import read_table
 
 #: One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 16
-#: Items with fewer characters in plain form are too common to count as leaks.
+#: Items with fewer characters in plain form get no edits.
 SHORTEST = 24
 SLICE_BYTES = 16 << 20
 
@@ -69,41 +69,59 @@ def best_match(item: bytes, text: bytes, most: int) -> tuple[int, int] | None:
 
 
 class Pieces(NamedTuple):
-    """Pieces of items, in order of the hash of their first ``width`` bytes."""
+    """Items by number, with their ids; pieces of the longer ones, in order of the hash of their first ``width`` bytes."""
 
-    items: dict[int, tuple[bytes, int]]
+    items: list[tuple[bytes, int]]
+    ids: list[list[int | None]]
     width: int
     hashes: np.ndarray
     owners: list[tuple[int, int]]
     rough: np.ndarray
+    #: Hashes of short items and their numbers, by how many words they have.
+    short: dict[int, dict[int, int]]
 
 
-def pieces_of(items: list[tuple[int, str]]) -> Pieces:
-    """Cut items into pieces. Null, short and repeated items are left out."""
-    plain: dict[int, tuple[bytes, int]] = {}
-    for item_id, text in sorted(i for i in items if i[0] is not None and i[1]):
-        raw = np.frombuffer(text.encode(), np.uint8)
-        body = plain_bytes(raw, np.array([0, len(raw)]))[0].tobytes().strip()
-        if len(body) >= SHORTEST:
-            plain[item_id] = body, len(body) // CHARS_PER_EDIT
-    width = min((len(body) // (most + 1) for body, most in plain.values()), default=1)
+def _plain(text: str) -> bytes:
+    raw = np.frombuffer(text.encode(), np.uint8)
+    return plain_bytes(raw, np.array([0, len(raw)]))[0].tobytes().strip()
+
+
+def _hash(body: bytes) -> int:
+    data = np.frombuffer(body, np.uint8)
+    return int(spans_hash(prefix_sums(data), np.array([0]), np.array([len(data)]))[0])
+
+
+def pieces_of(items: list[tuple[int | None, str | None]]) -> Pieces:
+    """Cut items into pieces. Equal texts are searched once for all of their ids; texts without a letter or digit are left out."""
+    ids: dict[bytes, set[int | None]] = {}
+    for item_id, text in items:
+        if text and (body := _plain(text)):
+            ids.setdefault(body, set()).add(item_id)
+    bodies = sorted(ids)
+    plain = [(body, len(body) // CHARS_PER_EDIT if len(body) >= SHORTEST else 0) for body in bodies]
+    short: dict[int, dict[int, int]] = {}
+    for n, body in enumerate(bodies):
+        if len(body) < SHORTEST:
+            short.setdefault(body.count(b" ") + 1, {})[_hash(body)] = n
+    width = min((len(body) // (most + 1) for body, most in plain if len(body) >= SHORTEST), default=1)
     found = []
-    for item_id, (body, most) in plain.items():
-        starts = [len(body) * n // (most + 1) for n in range(most + 1)]
-        data = np.frombuffer(body, np.uint8)
-        hashes = spans_hash(prefix_sums(data), np.array(starts), np.array(starts) + width)
-        found += zip(hashes.tolist(), [item_id] * len(starts), starts, strict=True)
+    for n, (body, most) in enumerate(plain):
+        if len(body) >= SHORTEST:
+            starts = [len(body) * k // (most + 1) for k in range(most + 1)]
+            data = np.frombuffer(body, np.uint8)
+            hashes = spans_hash(prefix_sums(data), np.array(starts), np.array(starts) + width)
+            found += zip(hashes.tolist(), [n] * len(starts), starts, strict=True)
     found.sort()
     hashes = np.array([f[0] for f in found], np.uint64)
     rough = np.zeros(1 << 20, bool)
     rough[hashes >> np.uint64(44)] = True
-    return Pieces(plain, width, hashes, [f[1:] for f in found], rough)
+    return Pieces(plain, [sorted(ids[body], key=lambda i: (i is None, i)) for body in bodies], width, hashes, [f[1:] for f in found], rough, short)
 
 
 def _matches_in(text: bytes, hits: list[tuple[int, int]], pieces: Pieces) -> Iterator[tuple[int, int, int, int]]:
     """Verified occurrences ``(item, start, end, edits)`` in one plain text; ``hits``: (place, piece)."""
     places = sorted({(pieces.owners[p][0], at - pieces.owners[p][1]) for at, p in hits})
-    done = (None, -1)
+    done = (-1, -1)
     for item_id, start in places:
         body, most = pieces.items[item_id]
         if done[0] == item_id and start <= done[1]:
@@ -115,13 +133,28 @@ def _matches_in(text: bytes, hits: list[tuple[int, int]], pieces: Pieces) -> Ite
             done = item_id, a + found[1] - len(body) + most
 
 
+def _short_matches(data: np.ndarray, offsets: np.ndarray, pieces: Pieces) -> Iterator[tuple[int, int, int, int, int]]:
+    """(text, item, start, end, 0) where short items stand as whole words in plain texts."""
+    starts, ends, first = word_spans(data, offsets)
+    sums, text = prefix_sums(data), np.repeat(np.arange(len(offsets) - 1), np.diff(first))
+    for words, items in pieces.short.items():
+        n = len(starts) - words + 1
+        if n <= 0:
+            continue
+        hashes = spans_hash(sums, starts[:n], ends[words - 1:])
+        known = np.isin(hashes, np.array(list(items), np.uint64)) & (text[:n] == text[words - 1:])
+        for at in np.flatnonzero(known).tolist():
+            item, begin = items[int(hashes[at])], int(starts[at] - offsets[text[at]])
+            yield int(text[at]), item, begin, begin + len(pieces.items[item][0]), 0
+
+
 def _found(texts: pa.Array, pieces: Pieces) -> Iterator[tuple[int, int, int, int, int]]:
-    """(row, item, start, end, edits) for a column of texts."""
-    if not len(pieces.hashes):
-        return
+    """(row, number of the item, start, end, edits) for a column of texts."""
     for first, data, offsets in text_runs(texts):
         data, offsets = plain_bytes(data, offsets)
-        if len(data) < pieces.width:
+        if pieces.short:
+            yield from ((first + d, *found) for d, *found in _short_matches(data, offsets, pieces))
+        if len(data) < pieces.width or not len(pieces.hashes):
             continue
         starts = np.arange(len(data) - pieces.width + 1)
         hashes = spans_hash(prefix_sums(data), starts, starts + pieces.width)
@@ -149,7 +182,8 @@ def _leaks(pieces_sent):
 def _search(pieces_sent):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = list(_found(batch.column("text"), pieces_sent.value))
+            pieces = pieces_sent.value
+            rows = [(row, item_id, *place) for row, item, *place in _found(batch.column("text"), pieces) for item_id in pieces.ids[item]]
             row, *columns = zip(*rows, strict=True) if rows else [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row, pa.int64())),
@@ -164,7 +198,7 @@ def benchmark_slices(benchmark: DataFrame, slice_bytes: int = SLICE_BYTES) -> It
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     slices = -(-size * 2 // slice_bytes) or 1
     for n in range(slices):
-        rows = benchmark.where(F.pmod(F.xxhash64("item_id"), F.lit(slices)) == n).select(F.col("item_id").cast("long"), "text")
+        rows = benchmark.where(F.pmod(F.xxhash64("text"), F.lit(slices)) == n).select(F.col("item_id").cast("long"), "text")
         yield pieces_of([tuple(r) for r in rows.collect()])
 
 
@@ -174,8 +208,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id, item_id, start, end`` (bytes in the document's plain form) and ``edits``. An
     item may occur several times in a document; overlapping places count once. Null and empty texts
     match nothing, a null doc_id is returned as it is, repeated documents are searched one by one,
-    items with repeated ids count once, and an empty benchmark gives an empty result. Other columns
-    are ignored.
+    items without an id are returned without one, different texts under one id are all searched, repeated
+    items count once, and an empty benchmark gives an empty result. Other columns are ignored.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), "text")

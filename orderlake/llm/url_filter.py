@@ -87,17 +87,17 @@ def judged_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULE
                        F.regexp_extract(F.regexp_extract(html, _REFRESH_TAG, 0), _TARGET, 1))
     read = pages.select(
         "page_id", url_host(url).alias("host"), url_path(url).alias("path"), address(url).alias("address"),
-        F.filter(F.transform(declared, lambda link: address(_absolute(link, url))), lambda a: a.isNotNull()).alias("leads_to"))
+        F.filter(F.transform(F.transform(declared, lambda link: _absolute(link, url)), lambda link: F.struct(
+            address(link).alias("address"), url_host(link).alias("host"), url_path(link).alias("path"))),
+            lambda target: target["address"].isNotNull()).alias("leads_to"))
     name, verdict = rule_of(F.col("host"), F.col("path"), rules)
     read = written(read.withColumns({"rule": name, "own": verdict}), "urls")
 
-    joined = connected_components(read.select(F.col("address").alias("u"), F.explode("leads_to").alias("v")))
-    # Targets that were never fetched have rules too.
-    targets = read.select(F.explode("leads_to").alias("address")).distinct()
-    target_host = F.regexp_extract("address", "^[^/?]*", 0)
-    target_path = F.regexp_extract("address", "^[^/?]*([^?]*)", 1)
+    joined = connected_components(read.select(F.col("address").alias("u"), F.explode("leads_to.address").alias("v")))
+    # Targets that were never fetched have rules too, for the host and path as linked.
+    targets = read.select(F.explode("leads_to").alias("target")).select("target.*").distinct()
     says = read.select("address", "own").union(
-        targets.select("address", rule_of(target_host, target_path, rules)[1])).where("own is not null")
+        targets.select("address", rule_of(F.col("host"), F.col("path"), rules)[1])).where("own is not null")
     rooted = lambda df: df.join(joined, df["address"] == joined["node"], "left").withColumn(
         "root", F.coalesce("root", "address")).drop("node")
     spread = rooted(says).groupBy("root").agg(F.min("own").alias("passed_on"))  # allow sorts before block

@@ -179,13 +179,44 @@ def test_benchmark_leaks(spark, docs, empty):
     items = spark.createDataFrame([(1, item), (2, typo), (3, made_up(30, 9)), (4, None), (None, item), (5, "a b")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.edits for r in decontamination.benchmark_leaks(docs, items).collect()}
     assert {d for d, _ in found} == {9, 10, None, 16}
-    assert {i for _, i in found} == {1, 2} and found[9, 1] == 0 and found[9, 2] == 2
+    assert {i for _, i in found} == {1, 2, None} and found[9, 1] == found[9, None] == 0 and found[9, 2] == 2
     left = decontamination.clean_documents(docs, items)
     assert left.columns == docs.columns and left.count() == docs.count() - 5
     assert decontamination.benchmark_leaks(docs, items.limit(0)).count() == 0
     assert decontamination.benchmark_leaks(empty, items).count() == 0
 
 
+def test_every_benchmark_item_is_searched(spark):
+    rng = random.Random(6)
+    texts = [made_up(rng.randint(1, 60), n) for n in range(40)] + [None, "", "?!", "one", "One-two"]
+    cut = lambda text, words: " ".join(text.split()[2:2 + words])
+    items = [(n // 3 if n % 5 else None, cut(texts[n], rng.choice([1, 2, 4, 9]))) for n in range(40)]
+    items += [(50, "x" + cut(texts[7], 12)), (51, "one, TWO"), (51, "ne"), (52, "..."), (53, None)]
+
+    def plain(text: str | None) -> str:
+        return re.sub("[^a-z0-9]+", " ", (text or "").lower())
+
+    def edits(item: str, text: str) -> int:
+        row = list(range(len(item) + 1))
+        best = row[-1]
+        for b in text:
+            new = [0]
+            for n, a in enumerate(item):
+                new.append(min(row[n] + (a != b), row[n + 1] + 1, new[n] + 1))
+            row, best = new, min(best, new[-1])
+        return best
+
+    expected = set()
+    for d, text in enumerate(texts):
+        for item_id, item in items:
+            body = plain(item).strip()
+            near = f" {body} " in f" {plain(text).strip()} " if len(body) < 24 else edits(body, plain(text)) <= len(body) // 16
+            expected |= {(d, item_id)} if body and near else set()
+    frames = (spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(*frames).collect()} == expected
+    assert {r.doc_id for r in decontamination.clean_documents(*frames).collect()} == set(range(len(texts))) - {d for d, _ in expected}
+
+
 def test_edit_distance_equals_table():
     rng = random.Random(4)
     for _ in range(200):
@@ -267,6 +298,17 @@ def test_urls(spark):
     assert [r.verdict for r in alone] == ["block", "block"]
 
 
+def test_link_targets_are_judged_as_linked(spark):
+    to = lambda url: f'<link rel="canonical" href="{url}">'
+    rows = spark.createDataFrame([
+        (1, "http://a.net/1", to("http://example.org/es/")), (2, "http://a.net/2", to("http://shop.com/de/")),
+        (3, "http://a.net/3", to("http://other.com/de")), (4, "http://a.net/4", to("http://shop.com/fr/")), (4, "http://a.net/4", "x" * 300_000)],
+        "page_id long, url string, html string")
+    verdicts = [(r.page_id, r.verdict) for r in url_filter.judged_urls(rows).orderBy("page_id").collect()]
+    assert verdicts == [(1, "block"), (2, "block"), (3, "allow"), (4, "allow"), (4, "allow")]
+    assert url_filter.judged_urls(rows.limit(0)).count() == 0
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     x = np.random.default_rng(3).normal(size=(300, 8)).round(2)
     x[41] = x[40]

@@ -51,12 +51,14 @@ def apply_conf(spark: SparkSession) -> None:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for written tables, checkpoints and stream state.
 
-    Uses the cluster's ``spark.checkpoint.dir``; only when the session names
-    none (local runs and tests) a fresh local folder is created and set.
+    Uses the cluster's ``spark.checkpoint.dir``. Only a local session may name none: a fresh local
+    folder is then created and set. On a cluster that folder would be missing on the executors.
     """
     sc = spark.sparkContext
     current = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not current:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         current = tempfile.mkdtemp(prefix="orderlake-")
         sc.setCheckpointDir(current)
     return current

@@ -28,6 +28,7 @@ from orderlake.plans import operations as _ops
 from orderlake.plans import refresh as _refresh
 from orderlake.plans import resolution as _resolution
 from orderlake.plans import sales
+from orderlake.plans import rollups as _rollups
 from orderlake.plans import serving as _serving
 from orderlake.plans import settlement as _settlement
 from orderlake.plans.daily_job import DailyCommerceJob
@@ -246,6 +247,16 @@ def scoped_metric_query(spark, data_dir):
     return sales.scoped_metric_query(model, "gross_sales", region, end - dt.timedelta(days=89), end)
 
 
+def ordering_stores_by_month(spark, data_dir):
+    """How many different stores of each region ordered in a month, from the sets of stores that are kept per day."""
+    orders = _marts(spark, data_dir).orders().join(_stores(spark, data_dir).select("store_id", "region"), "store_id", "left")
+    events = orders.select(F.to_date("order_time").alias("day"), F.col("store_id").alias("id"), "region")
+    run = new_run_dir(spark, "ordering_stores")
+    _rollups.numbered(events).write.parquet(f"{run}/numbers")
+    _rollups.daily_id_sets(events, spark.read.parquet(f"{run}/numbers"), ["region"]).write.parquet(f"{run}/days")
+    return _rollups.distinct_by_period(spark.read.parquet(f"{run}/days"), ["region"], "month")
+
+
 def dimension_value_listing(spark, data_dir):
     return sales.dimension_value_listing(semantic_model(spark, data_dir), "item_category", limit=25)
 
@@ -372,6 +383,13 @@ def approx_stage_latency_percentiles(spark, data_dir):
     return _audit.approx_stage_latency_percentiles(_records(spark, data_dir))
 
 
+def weekly_latency_percentiles(spark, data_dir):
+    """Percentiles of every stage and week, from sketches that are stored per day."""
+    path = new_run_dir(spark, "latency_sketches")
+    _rollups.daily_latency_sketches(_records(spark, data_dir)).write.parquet(path)
+    return _rollups.latency_by_period(spark.read.parquet(path))
+
+
 def latency_decomposition(spark, data_dir):
     return _audit.latency_decomposition(_records(spark, data_dir))
 

@@ -273,6 +273,14 @@ def raw_order_load(spark, data_dir):
     return spark.read.schema(accepted.schema).parquet(f"{run}/raw").select(*_landing.RAW_COLUMNS)
 
 
+def raw_load_report(spark, data_dir):
+    """Load every landing file and report what the load saw: ``measure, row_count``."""
+    lines = _raw(spark, data_dir).select("extracted_at", "batch_id", "source_file", "payload")
+    run = new_run_dir(spark, "raw_load_report")
+    seen = _landing.load_lines(lines, f"{run}/raw", f"{run}/quarantine")
+    return spark.createDataFrame(sorted(seen.items()), "measure string, row_count bigint")
+
+
 def latest_source_day_window(spark, data_dir):
     """[latest order_updated_at day - 5 minutes, next day): the most recent daily source window."""
     last = _raw(spark, data_dir).agg(F.max(F.to_date("order_updated_at"))).first()[0]

@@ -20,6 +20,16 @@ def test_a_load_without_usable_files_adds_no_rows(spark, rows):
     spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{folder}/order_payloads.parquet")
     loaded = catalog.raw_order_load(spark, folder)
     assert loaded.columns == RAW_COLUMNS and loaded.count() == 0
+    assert {r.row_count for r in catalog.raw_load_report(spark, folder).collect()} == ({0, 1} if rows else {0})
+
+
+def test_a_load_reports_what_it_wrote(spark):
+    folder = new_run_dir(spark, "landing")
+    rows = [row(order(), "2026-03-01T10:00:10Z"), row(order(oid="2"), "2026-03-01T09:59:59Z"), row(order(oid="3"), "2026-03-01T10:00:10Z", batch=None),
+            row(None, "2026-03-01T10:00:10Z", text="{")]
+    spark.createDataFrame(rows, RAW_SCHEMA).write.parquet(f"{folder}/order_payloads.parquet")
+    assert {r.measure: r.row_count for r in catalog.raw_load_report(spark, folder).collect()} == {
+        "rows": 3, "without_extracted_at": 0, "without_batch_id": 1, "extracted_before_update": 1, "refused": 1}
 
 
 def test_broker_options():

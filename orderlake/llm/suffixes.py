@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlake.llm.graph import written
 from orderlake.llm.groups import grouped
+from orderlake.llm.shared_keys import Keep, in_blocks, rows_with_shared_keys
 from orderlake.llm.words import prefix_sums, spans_hash, text_runs
 from orderlake.tables import read_table
 
@@ -32,8 +33,7 @@ GRAM = 20
 #: Bytes of segments whose suffixes are sorted at once; a mark with more is dealt out by string.
 SORTED_BYTES = 1 << 21
 
-_MARKS = "mark long, doc long, text_key long, place int, strings int"
-_SEGMENTS = "mark long, doc long, text_key long, place int, segment_key long, segment binary, busy boolean"
+_SEGMENTS = "mark long, doc long, text_key long, place int, segment_key long, segment binary"
 _STRINGS = "mark long, segment_key long, owner long, place int, string long"
 _EARLIEST = "mark long, segment_key long, earliest binary"
 
@@ -84,40 +84,32 @@ def suffix_order(text: np.ndarray) -> np.ndarray:
     return order
 
 
-def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, keys = np.asarray(batch.column("doc")), np.asarray(batch.column("text_key"))
-        for first, data, offsets in text_runs(batch.column("text")):
-            if len(data) < LENGTH:
-                continue
-            starts = np.arange(len(data) - GRAM + 1)
-            low, reach, width = spans_hash(prefix_sums(data, fold=False), starts, starts + GRAM), 1, LENGTH - GRAM + 1
-            while reach < width:
-                step = min(reach, width - reach)
-                low, reach = np.minimum(low[:-step], low[step:]), reach + step
-            row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(low)]
-            whole = np.arange(len(low)) + LENGTH <= offsets[row + 1]
-            new = np.ones(len(low), bool)
-            new[1:] = (low[1:] != low[:-1]) | (row[1:] != row[:-1])
-            at = np.flatnonzero(new & whole)
-            size = np.add.reduceat(whole, np.flatnonzero(new))[whole[np.flatnonzero(new)]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(low[at].view(np.int64)), pa.array(ids[first + row[at]]), pa.array(keys[first + row[at]]),
-                 pa.array(at - offsets[row[at]], pa.int32()), pa.array(size, pa.int32())], ["mark", "doc", "text_key", "place", "strings"])
-
-
-def _segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids = (batch.column(n).to_pylist() for n in ("doc", "text_key"))
-        for doc, text_key, text, marks in zip(*ids, batch.column("text"), batch.column("marks"), strict=True):
-            raw, marks = text.as_buffer().to_pybytes(), marks.values
-            places, sizes = np.asarray(marks.field("place")), np.asarray(marks.field("strings"))
-            ends = places + sizes + LENGTH - 1
-            keys = spans_hash(prefix_sums(np.frombuffer(raw, np.uint8), fold=False), places, ends).view(np.int64)
-            cut = [raw[a:b] for a, b in zip(places.tolist(), ends.tolist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [marks.field("mark"), *(pa.array(np.full(len(cut), n, np.int64)) for n in (doc, text_key)), marks.field("place"), pa.array(keys),
-                 pa.array(cut, pa.binary()), marks.field("busy")], ["mark", "doc", "text_key", "place", "segment_key", "segment", "busy"])
+def _segments(batch: pa.RecordBatch, keep: Keep) -> Iterator[pa.RecordBatch]:
+    """Segments of texts: neighbouring strings of ``LENGTH`` bytes with the same smallest hash, their mark."""
+    ids, keys = np.asarray(batch.column("doc")), np.asarray(batch.column("text_key"))
+    for first, data, offsets in text_runs(batch.column("text")):
+        if len(data) < LENGTH:
+            continue
+        starts = np.arange(len(data) - GRAM + 1)
+        sums = prefix_sums(data, fold=False)
+        low, reach, width = spans_hash(sums, starts, starts + GRAM), 1, LENGTH - GRAM + 1
+        while reach < width:
+            step = min(reach, width - reach)
+            low, reach = np.minimum(low[:-step], low[step:]), reach + step
+        row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(low)]
+        whole = np.arange(len(low)) + LENGTH <= offsets[row + 1]
+        new = np.ones(len(low), bool)
+        new[1:] = (low[1:] != low[:-1]) | (row[1:] != row[:-1])
+        at = np.flatnonzero(new & whole)
+        size = np.add.reduceat(whole, np.flatnonzero(new))[whole[np.flatnonzero(new)]] + LENGTH - 1
+        wanted = keep(low[at], ids[first + row[at]])
+        at, size = at[wanted], size[wanted]
+        raw = data.tobytes() if len(at) else b""
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(low[at].view(np.int64)), pa.array(ids[first + row[at]]), pa.array(keys[first + row[at]]),
+             pa.array(at - offsets[row[at]], pa.int32()), pa.array(spans_hash(sums, at, at + size).view(np.int64)),
+             pa.array([raw[a:b] for a, b in zip(at.tolist(), (at + size).tolist(), strict=True)], pa.binary())],
+            ["mark", "doc", "text_key", "place", "segment_key", "segment"])
 
 
 def earliest_owner(segments: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
@@ -210,10 +202,10 @@ def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
-def shared_marks(marks: DataFrame, sorted_bytes: int = SORTED_BYTES) -> DataFrame:
+def shared_marks(segments: DataFrame, sorted_bytes: int = SORTED_BYTES) -> DataFrame:
     """Marks that several documents have; ``busy`` if their segments are too much for one task to sort."""
-    size = F.sum(F.col("strings") + (LENGTH - 1))
-    found = marks.groupBy("mark").agg(F.min("doc").alias("a"), F.max("doc").alias("b"), (size > sorted_bytes).alias("busy"))
+    found = segments.groupBy("mark").agg(F.min("doc").alias("a"), F.max("doc").alias("b"),
+                                         (F.sum(F.octet_length("segment")) > sorted_bytes).alias("busy"))
     return found.where("a < b").select("mark", "busy")
 
 
@@ -230,13 +222,12 @@ def repeated_text(docs: DataFrame, sorted_bytes: int = SORTED_BYTES) -> DataFram
     # Ids can be null or repeat, so a text is known by its id and its hash together.
     # Whole copies of an earlier document go entirely and take no part in the search.
     owners = written(keyed.groupBy("text_key").agg(F.min("doc").alias("owner")), "texts")
-    first = keyed.join(owners, "text_key").withColumn("copied", F.col("doc") > F.col("owner"))
-    marks = written(first.where("not copied").mapInArrow(_marked, _MARKS), "marks")
-    asked = marks.join(shared_marks(marks, sorted_bytes), "mark").groupBy("doc", "text_key").agg(F.collect_set(F.struct("mark", "place", "strings", "busy")).alias("marks"))
-    segments = written(first.where("not copied").join(asked, ["doc", "text_key"]).mapInArrow(_segments, _SEGMENTS), "segments")
+    first = in_blocks(keyed.join(owners, "text_key").select("doc_id", "doc", "text_key", "text", (F.col("doc") > F.col("owner")).alias("copied")), "texts")
+    segments = written(rows_with_shared_keys(first.where("not copied"), _segments, _SEGMENTS), "segments")
+    marks = written(shared_marks(segments, sorted_bytes), "marks")
 
     def distinct(busy: bool) -> DataFrame:
-        return segments.where(F.col("busy") == busy).groupBy("mark", "segment_key").agg(
+        return segments.join(marks.where(F.col("busy") == busy), "mark").groupBy("mark", "segment_key").agg(
             F.min("doc").alias("owner"), F.first("segment").alias("segment"))
 
     solved = distinct(False).repartition("mark").sortWithinPartitions("mark").mapInArrow(_sorted, _EARLIEST)

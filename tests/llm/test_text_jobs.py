@@ -116,7 +116,8 @@ def test_common_line_between_different_texts_is_dealt_out(spark):
     rows = [(n, f"{made_up(12, 100 + n % 50)} {line} {made_up(12, 200 + n)}") for n in range(120)]
     found = suffixes.repeated_text(spark.createDataFrame(rows, "doc_id long, text string"), 2000).collect()
     assert sorted((str(r[0]), *r[1:]) for r in found) == without_earlier([(d, t.encode()) for d, t in rows])
-    marks = spark.createDataFrame([(1, n, 10) for n in range(120)] + [(2, 1, 10), (2, 2, 10), (3, 1, 10)], "mark long, doc long, strings int")
+    found = [(1, n) for n in range(120)] + [(2, 1), (2, 2), (3, 1)]
+    marks = spark.createDataFrame([(*row, bytes(59)) for row in found], "mark long, doc long, segment binary")
     assert {tuple(r) for r in suffixes.shared_marks(marks, 2000).collect()} == {(1, True), (2, False)}
 
 

@@ -14,11 +14,22 @@ from pyspark.sql import functions as F
 from orderlake.session import new_run_dir
 
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
-    """Write a table to the shared work folder and read it back; lost executors cannot lose it."""
-    path = new_run_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """Write a table to the shared work folder and read it back; lost executors cannot lose it.
+
+    The shuffle files of the write are of no use afterwards, so Spark drops them at once.
+    """
+    spark = df.sparkSession
+    path, before = new_run_dir(spark, name), spark.conf.get(_DROP_SHUFFLES)
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def _smallest(pairs: DataFrame) -> DataFrame:

@@ -160,6 +160,15 @@ def test_passages_with_evenly_spread_changes(spark):
     assert all(r.doc_id // 2 == r.other_id // 2 for r in found)
 
 
+def test_bound_of_agreeing_words():
+    rng = np.random.default_rng(5)
+    for _ in range(300):
+        a, b = (rng.integers(0, 6, 60).astype(np.uint32) for _ in range(2))
+        pairs = [(x, y) for x in range(57) for y in range(57) if (a[x:x + 4] == b[y:y + 4]).all()]
+        for chain in passages.chains(pairs) if pairs else ():
+            assert len(passages.aligned(a, b, chain)[0]) <= passages.most_agreeing(a, b, chain)
+
+
 def test_passages_of_one_repeated_word(spark):
     rows = [(1, "again " * 300), (2, made_up(30, 60) + " again" * 200)]
     assert passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).count() > 0

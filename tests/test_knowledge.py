@@ -77,6 +77,32 @@ def test_dense_retrieval_matches_brute_force(spark, mid_dir):
         assert got.get(c.case_id, []) == expected
 
 
+def test_retrieval_scores_blocks_of_vectors(spark, monkeypatch):
+    """Results do not depend on how cases and points are dealt, equal scores rank by id, and no pair becomes a row. Made-up rows."""
+    rng = np.random.default_rng(5)
+    vectors = np.repeat(rng.normal(size=(40, 4)), 3, axis=0).astype(np.float32).tolist()
+    points = spark.createDataFrame(
+        [(f"p{n:03}", f"d{n}", "a" if n % 2 else None, "X", ["all", "t"][:1 + n % 2], v, "text") for n, v in enumerate(vectors)],
+        "point_id string, doc_id string, domain string, authority string, scopes array<string>, vector array<float>, content string")
+    asked = [(n, v, ["all", "t"], "a" if n % 3 else None, ["X"] if n % 2 else None) for n, v in enumerate(vectors[::7])]
+    asked += [(100, [0.0] * 4, ["all"], None, None), (101, [1.0, None, 0.0, 0.0], ["all"], None, None), (102, [1.0], ["all"], None, None)]
+    cases = spark.createDataFrame(asked, "case_id long, vector array<float>, scopes array<string>, domain string, authorities array<string>")
+    found = K.dense_retrieval(cases, points, 20)
+    assert "zip_with" not in found._jdf.queryExecution().optimizedPlan().toString()
+    whole = sorted(map(tuple, found.collect()))
+    monkeypatch.setattr(K, "CASE_BLOCK", 3)
+    monkeypatch.setattr(K, "POINT_BLOCK", 25)
+    assert sorted(map(tuple, K.dense_retrieval(cases, points, 20).collect())) == whole
+    pairs = cases.alias("c").crossJoin(points.alias("p")).where(
+        "arrays_overlap(c.scopes, p.scopes) and (c.domain is null or c.domain = p.domain) and (authorities is null or array_contains(authorities, authority))")
+    expected: dict[int, list] = {}
+    for case, point, score in pairs.select("case_id", "point_id", K.cosine(F.col("c.vector"), F.col("p.vector"))).collect():
+        if score is not None and score >= K.SCORE_THRESHOLD:
+            expected.setdefault(case, []).append((-score, point))
+    assert [(r[0], r[1], -r[4], r[2]) for r in whole] == [
+        (case, n + 1, *row) for case in sorted(expected) for n, row in enumerate(sorted(expected[case])[:20])]
+
+
 def test_preview_rule(spark):
     df = spark.createDataFrame([("a" * 320,), ("b" * 316 + "   tail",)], "c string")
     out = [r.p for r in df.select(K.preview(F.col("c")).alias("p")).collect()]

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderlake.operators.storage import SchemaChangeError
 from orderlake.operators.stored import BucketedTable, DayTable, ddl
-from orderlake.plans.normalize import versions_from_parsed
-from orderlake.plans.store import StoredMarts, StoredState
+from orderlake.plans.normalize import version_table, versions_from_parsed
+from orderlake.plans.store import StoredMarts, StoredState, buckets_for
 from orderlake.session import new_run_dir
 from orderlake.tables import read_table
 
@@ -62,3 +62,13 @@ def test_marts_keep_their_rows(spark, state):
     marts = StoredMarts(state)
     assert marts.order_items().count() == state.current("order_items").count()
     assert "PartitionFilters" in plan(marts.order_items())
+
+
+def test_a_version_table_parses_only_its_part_of_the_documents(spark, small_dir):
+    parsed = version_table(read_table(spark, small_dir, "order_payloads"), "transactions")._jdf.queryExecution().analyzed().toString()
+    assert "parentTransaction" in parsed and "lineItem" not in parsed and "displayFinancialStatus" not in parsed
+
+
+def test_buckets_grow_with_the_input(spark):
+    sizes = [spark.range(n << 20) for n in (1, 64, 512)]  # eight bytes a row
+    assert [buckets_for(rows) for rows in sizes] == [8, 32, 256]

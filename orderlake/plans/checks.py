@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import hours_between
 from orderlake.operators.versions import merge_versions
 from orderlake.plans.marts import CommerceMarts
-from orderlake.plans.normalize import SPECS, versions_from_parsed
+from orderlake.plans.normalize import SPECS, sightings, versions_of
+from orderlake.plans.store import together
 from orderlake.session import new_run_dir
-from orderlake.sources.order_payloads import parse_order, parsed_observations
+from orderlake.sources.order_payloads import parse_order
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -143,26 +144,35 @@ def raw_window_check(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> Da
                     (F.col("row_count") > 0).alias("passed"))
 
 
-def loaded_twice(parsed: DataFrame, name: str) -> DataFrame:
+def loaded_twice(raw: DataFrame, name: str) -> DataFrame:
     """One version table as stored after its observations were merged into it a second time."""
-    spec, spark = SPECS[name], parsed.sparkSession
+    spec, spark = SPECS[name], raw.sparkSession
     run = new_run_dir(spark, f"{name}_versions")
+    seen = sightings(raw, name)
+    seen.write.parquet(f"{run}/sightings")
+    seen = spark.read.schema(seen.schema).parquet(f"{run}/sightings")
     for load in ("first", "second"):
-        versions = versions_from_parsed(parsed, name)
+        versions = versions_of(seen, name)
         if load == "second":
             versions = merge_versions(spark.read.parquet(f"{run}/first"), versions, spec.key, spec.business)
         versions.write.parquet(f"{run}/{load}")
     return spark.read.parquet(f"{run}/second")
 
 
+def all_loaded_twice(raw: DataFrame) -> dict[str, DataFrame]:
+    """All version tables of :func:`loaded_twice`, several built at the same time."""
+    tables: dict[str, DataFrame] = {}
+    together(lambda name: tables.update({name: loaded_twice(raw, name)}), SPECS)
+    return {name: tables[name] for name in SPECS}
+
+
 def version_idempotency_check(raw: DataFrame, start: dt.datetime, end: dt.datetime) -> DataFrame:
     """Versions touched by a window are unique per (key, hash) after merging the same input twice."""
     check_window(start, end)
-    parsed = parsed_observations(raw)
     s, e = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
     frames = []
-    for name, spec in SPECS.items():
-        touched = loaded_twice(parsed, name).where((F.col("first_source_updated_at") < e) & (F.col("last_source_updated_at") >= s))
+    for name, loaded in all_loaded_twice(raw).items():
+        spec, touched = SPECS[name], loaded.where((F.col("first_source_updated_at") < e) & (F.col("last_source_updated_at") >= s))
         g = touched.groupBy(*spec.key, "record_hash").agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
         frames.append(g.select(F.lit(name).alias("table_name"), _key_text(spec.key).alias("key_value"),
                                F.col("copies").cast("bigint")))
@@ -171,10 +181,10 @@ def version_idempotency_check(raw: DataFrame, start: dt.datetime, end: dt.dateti
 
 def table_row_counts(raw: DataFrame) -> DataFrame:
     """Counts of every version table after loading the same input twice."""
-    parsed = parsed_observations(raw)
     frames = []
-    for name, spec in SPECS.items():
-        per_version = loaded_twice(parsed, name).groupBy(*spec.key, "record_hash").agg(F.count(F.lit(1)).alias("n"))
+    for name, loaded in all_loaded_twice(raw).items():
+        spec = SPECS[name]
+        per_version = loaded.groupBy(*spec.key, "record_hash").agg(F.count(F.lit(1)).alias("n"))
         frames.append(per_version.agg(
             F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
             F.count_distinct(*[F.col(k) for k in spec.key]).alias("key_count"),

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from orderlake.plans import checks
 from orderlake.plans.marts import CommerceMarts, CurrentState
+from orderlake.plans.normalize import versions_of
+from orderlake.tables import read_table
 from tests.payloads import RAW_SCHEMA, fulfillment, line, order, row
 
 
@@ -50,3 +52,11 @@ def test_result_set_diff_matches_null_keys(spark):
     right = spark.createDataFrame([(None, 1.0), ("a", 3.0)], "k string, v double")
     got = [(r.key_value, r.problem) for r in checks.result_set_diff(left, right, ["k"], ["v"]).collect()]
     assert got == [("a", "value_differs")]
+
+
+def test_a_second_load_does_not_parse_the_documents_again(spark, small_dir, monkeypatch):
+    collapsed = []
+    monkeypatch.setattr(checks, "versions_of", lambda rows, name: collapsed.append(rows) or versions_of(rows, name))
+    twice = checks.loaded_twice(read_table(spark, small_dir, "order_payloads"), "refunds")
+    assert len(collapsed) == 2 and not any("from_json" in rows._jdf.queryExecution().analyzed().toString() for rows in collapsed)
+    assert twice.count() == twice.select("refund_id", "record_hash").distinct().count() > 0

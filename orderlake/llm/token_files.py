@@ -16,6 +16,7 @@ Chunks are rows of Parquet files, so Spark writes them to any store and a lost t
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -46,6 +47,8 @@ _CONTEXTS = (1 << 10, 1 << 11)  # remembered followers of one id and of two
 #: 1 for ASCII letters, 2 for ASCII signs but the apostrophe, else 0
 _KINDS = np.array([(1 if chr(b).isalpha() else 2 * (chr(b) in '!"#$%&()*+,-./:;<=>?@[\\]^_`{|}~')) if b < 128 else 0
                    for b in range(256)], np.uint8)
+#: Words of letters that stay single letters in lower case
+_PLAIN = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+").fullmatch
 #: What a remembered follower's count changes by, for a miss and a hit at each count
 _LEARN = np.array([(n >> 1) - n for n in range(8)] + [1] * 7 + [0], np.int32)
 _NARROW, _WORD = np.uint64(1 << 32), np.uint64(32)
@@ -115,7 +118,8 @@ def encode_blocks(ids: np.ndarray, shares: np.ndarray) -> list[bytes]:
     room = steps + 2
     out, used = np.zeros(lanes * room, np.uint32), np.arange(lanes) * room
     one = two = np.zeros(lanes, np.int64)
-    for now in ids:
+    for step in ids:
+        now = step.astype(np.int64)
         total = mix.predict(one, two)
         start, share = mix.span(now, first.take(now), shares.take(now))
         width //= total.view(np.uint64)
@@ -153,7 +157,7 @@ def decode_blocks(blocks: list[bytes], shares: np.ndarray, steps: int = BLOCK) -
     code, width = words[used] << _WORD | words[used + 1], np.full(lanes, (1 << 64) - 1, np.uint64)
     low = np.zeros(lanes, np.uint64)
     used += 2
-    ids = np.zeros((steps, lanes), np.int64)
+    ids = np.zeros((steps, lanes), np.int32)
     one = two = np.zeros(lanes, np.int64)
     for step in range(steps):
         total = mix.predict(one, two)
@@ -181,10 +185,10 @@ def pack(ids: np.ndarray) -> dict[str, list]:
     """One chunk of ids: those that occur, their counts, and the blocks with their checksums."""
     counts = np.bincount(ids)
     distinct = np.flatnonzero(counts)
-    counts, place = counts[distinct], np.zeros(len(counts), np.int64)
+    counts, place = counts[distinct], np.zeros(len(counts), np.int32)
     place[distinct] = np.arange(len(distinct))
     lanes = -(-len(ids) // BLOCK)
-    filled = np.zeros(lanes * BLOCK, np.int64)
+    filled = np.zeros(lanes * BLOCK, np.int32)
     filled[:len(ids)] = place[ids]
     blocks = encode_blocks(np.ascontiguousarray(filled.reshape(lanes, BLOCK).T), shares_of(counts))
     raw = ids.astype("<u4")
@@ -208,54 +212,79 @@ class Encoder:
     The tokenizers this serves lower-case texts and never join white space, or an ASCII letter and a
     following ASCII sign other than the apostrophe, in one token. So the ids of a text are those of the
     parts between in a row. Texts with marks of special tokens are only cut at white space.
+
+    Words of common letters need nothing but the model's merges. If it marks the last token of a word, all
+    new ones of a text are tokenized as one text and told apart by that mark.
     """
 
     def __init__(self, tokenizer_json: str, remember: int = 1 << 20):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
         self.tokenizer, self.remember = Tokenizer.from_str(tokenizer_json), remember
+        self.merges, mark = None, getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if mark:
+            self.merges = Tokenizer(self.tokenizer.model)
+            self.merges.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
+            vocabulary = self.merges.get_vocab()
+            self.is_last = np.zeros(max(vocabulary.values()) + 1, bool)
+            self.is_last[[n for token, n in vocabulary.items() if token.endswith(mark)]] = True
         self._forget()
 
     def _forget(self) -> None:
-        """Start without known words. A word's number leads to where its ids lie in one array of all ids."""
-        self.known: dict[int, int] = {}
-        self.ids, self.ends = np.zeros(1 << 16, np.int32), np.zeros(1 << 16, np.int64)
-
-    def _add(self, keys: list[int], words: list[str]) -> None:
+        """Start without known words: their hashes in ascending order, and for each where its ids begin and how many they are."""
+        self.known, self.spans = np.zeros(0, np.uint64), np.zeros((0, 2), np.int32)
+        self.ids, self.used = np.zeros(1 << 16, np.int32), 0
+
+    def _tokenized(self, words: list[str], plain: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has."""
+        if plain:
+            ids = np.array(self.merges.encode_batch_fast([" ".join(words).lower()], add_special_tokens=False)[0].ids, np.int32)
+            return ids, np.diff(np.flatnonzero(self.is_last[ids]), prepend=-1)
         found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        old, new = len(self.known), len(self.known) + len(keys)
-        ends = self.ends[old] + np.cumsum([len(ids) for ids in found])
-        if new >= len(self.ends):
-            self.ends = np.append(self.ends, np.zeros(new, np.int64))
-        if ends[-1] > len(self.ids):
-            self.ids = np.append(self.ids, np.zeros(ends[-1], np.int32))
-        self.ids[self.ends[old]:ends[-1]] = list(chain.from_iterable(found))
-        self.ends[old + 1:new + 1] = ends
-        self.known.update(zip(keys, range(old, new), strict=True))
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
+        """Add words by their hashes, which are new and in ascending order."""
+        is_plain = np.fromiter((self.merges is not None and _PLAIN(w) is not None for w in words), bool, len(words))
+        spans = np.zeros((len(words), 2), np.int32)
+        for plain in (True, False):
+            chosen = np.flatnonzero(is_plain == plain)
+            if len(chosen):
+                ids, sizes = self._tokenized([words[n] for n in chosen.tolist()], plain)
+                spans[chosen, 0], spans[chosen, 1] = self.used + np.cumsum(sizes) - sizes, sizes
+                if self.used + len(ids) > len(self.ids):
+                    self.ids = np.append(self.ids, np.zeros(len(self.ids) // 2 + len(ids), np.int32))
+                self.ids[self.used:self.used + len(ids)] = ids
+                self.used += len(ids)
+        at = np.searchsorted(self.known, hashes)
+        self.known, self.spans = np.insert(self.known, at, hashes), np.insert(self.spans, at, spans, axis=0)
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text; a null or empty text has none."""
         for _, data, offsets in text_runs(texts):
-            marked = b"<|" in data.tobytes()
+            raw = data.tobytes()
+            marked = b"<|" in raw
             kind = _KINDS[data]
             cuts = None if marked else np.flatnonzero((kind[1:] * kind[:-1]) == 2) + 1
             starts, ends, first = word_spans(data, offsets, cuts)
-            hashes = spans_hash(prefix_sums(data, fold=not marked), starts, ends)
-            hashes ^= np.uint64(marked)
-            distinct, example, place = np.unique(hashes, return_index=True, return_inverse=True)
+            coded = pa.array(spans_hash(prefix_sums(data, fold=not marked), starts, ends) ^ np.uint64(marked)).dictionary_encode()
+            place, distinct = np.asarray(coded.indices), np.asarray(coded.dictionary)
+            example = np.zeros(len(distinct), np.int64)
+            example[place] = np.arange(len(place))
             if len(self.known) > self.remember:
                 self._forget()
-            keys = distinct.tolist()
-            fresh = [n for n, key in enumerate(keys) if key not in self.known]
-            if fresh:
-                raw = data.tobytes()
-                spans = zip(starts[example[fresh]].tolist(), ends[example[fresh]].tolist(), strict=True)
-                self._add([keys[n] for n in fresh], [raw[a:b].decode() for a, b in spans])
-            number = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[place]
-            begin = self.ends[number]
-            size = self.ends[number + 1] - begin
-            end = np.cumsum(size)
+            order = np.argsort(distinct)
+            sought = distinct[order]
+            fresh = np.flatnonzero(np.append(self.known, np.uint64(0))[np.searchsorted(self.known, sought)] != sought)
+            if len(fresh):
+                words = example[order[fresh]]
+                self._learn(sought[fresh], [raw[a:b].decode() for a, b in zip(starts[words].tolist(), ends[words].tolist(), strict=True)])
+            spans = np.empty((len(distinct), 2), np.int32)
+            spans[order] = self.spans[np.searchsorted(self.known, sought)]
+            begin, size = spans[place].T
+            end = np.cumsum(size, dtype=np.int64)
             tokens = self.ids[np.repeat(begin - (end - size), size) + np.arange(end[-1] if len(end) else 0)]
             bounds = np.concatenate([[0], end])[first]
             for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
@@ -283,7 +312,7 @@ def _write(tokenizer_sent, end_id: int):
         for batch in batches:
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text")), strict=True):
                 docs.append(doc_id)
-                held.append(np.append(ids, end_id))
+                held.append(np.append(ids, np.int32(end_id)))
                 total += len(held[-1])
                 if total >= BLOCK * CHUNK_BLOCKS:
                     yield packed()

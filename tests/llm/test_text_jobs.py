@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -255,6 +256,33 @@ def test_mix(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def word_encoder() -> token_files.Encoder:
+    with open(f"{os.environ['TOKENIZER_DIR']}/{token_files.TOKENIZER}", encoding="utf-8") as file:
+        return token_files.Encoder(file.read())
+
+
+def test_new_words_get_the_tokenizers_ids():
+    texts = ["Straße ÀÉÎ ÿ İstanbul ŉ ªº µm", "it's DON'T été e\u0301te\u0301 naïve.", "x" * 3000 + " y", "a1b2 ½ × ÷ \x01 </w> a</w>b", "", None, "<|endoftext|> Word",
+             " ".join(made_up(3000, 7).split())]
+    encoder = word_encoder()
+    for _ in range(2):  # the second time from memory
+        found = [ids.tolist() for ids in encoder.encode(pa.array(texts))]
+        assert found == [e.ids for e in encoder.tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+
+
+def test_known_words_take_little_memory():
+    encoder, texts = word_encoder(), pa.array([made_up(100_000, 8)])
+    tracemalloc.start()
+    try:
+        before = tracemalloc.get_traced_memory()[0]
+        for _ in encoder.encode(texts):
+            pass
+        taken = tracemalloc.get_traced_memory()[0] - before
+    finally:
+        tracemalloc.stop()
+    assert taken < 80 * len(set(texts[0].as_py().split()))
+
+
 def test_token_files_round_trip(docs, empty):
     texts = [r.text or "" for r in docs.where("doc_id is not null").orderBy("doc_id").collect()]
     with open(f"{os.environ['TOKENIZER_DIR']}/{token_files.TOKENIZER}", encoding="utf-8") as file:

@@ -22,6 +22,7 @@ def folder(spark, small_dir, tmp_path):
 
 @pytest.mark.parametrize(("report", "used"), [
     ("sales_by_item_category", {"orders", "order_items", "discount_allocations"}),
+    ("anomaly_check", {"orders", "order_items", "discount_allocations"}),
 ])
 def test_only_tables_in_use_are_built(spark, folder, report, used):
     assert getattr(catalog, report)(spark, folder).count() > 0

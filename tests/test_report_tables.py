@@ -24,6 +24,7 @@ def folder(spark, small_dir, tmp_path):
     ("sales_by_item_category", {"orders", "order_items", "discount_allocations"}),
     ("anomaly_check", {"orders", "order_items", "discount_allocations"}),
     ("lifecycle_conversion_rates", {"orders", "transactions", "refunds", "fulfillments", "fulfillment_events"}),
+    ("conversion_metric_query", {"orders", "transactions", "refunds", "fulfillments", "fulfillment_events"}),
 ])
 def test_only_tables_in_use_are_built(spark, folder, report, used):
     assert getattr(catalog, report)(spark, folder).count() > 0

@@ -23,6 +23,7 @@ def folder(spark, small_dir, tmp_path):
 @pytest.mark.parametrize(("report", "used"), [
     ("sales_by_item_category", {"orders", "order_items", "discount_allocations"}),
     ("anomaly_check", {"orders", "order_items", "discount_allocations"}),
+    ("payment_metrics_daily", {"orders", "transactions"}),
     ("lifecycle_conversion_rates", {"orders", "transactions", "refunds", "fulfillments", "fulfillment_events"}),
     ("conversion_metric_query", {"orders", "transactions", "refunds", "fulfillments", "fulfillment_events"}),
 ])

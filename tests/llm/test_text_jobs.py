@@ -161,6 +161,30 @@ def test_passages_with_evenly_spread_changes(spark):
     assert all(r.doc_id // 2 == r.other_id // 2 for r in found)
 
 
+def test_passages_made_of_lines_that_other_documents_have(spark):
+    """Two documents share 70 words, of which each half is a common line of the documents around them."""
+    rows = []
+    for k in range(60):
+        lines = made_up(35, 9000 + k), made_up(35, 10_000 + k)
+        for n in range(20 * k, 20 * k + 10):
+            shared = " ".join(lines) if n % 20 > 7 else lines[n % 2]
+            rows.append((n, f"{made_up(40, 200_000 + n)} {shared} {made_up(40, 400_000 + n)}"))
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {frozenset((r.doc_id, r.other_id)) for r in found} == {frozenset((20 * k + 8, 20 * k + 9)) for k in range(60)}
+
+
+def test_a_seed_of_very_many_places_is_linked_in_parts(monkeypatch):
+    monkeypatch.setattr(passages, "SPOTS", 10)
+    rows = {"seed": [7] * 95 + [8] * 2, "context": [*range(95), 0, 0], "doc": [(n * 37) % 95 for n in range(95)] + [1, 2], "place": [0] * 97}
+    table = pa.table(rows, pa.schema([("seed", pa.int64()), ("context", pa.int64()), ("doc", pa.int64()), ("place", pa.int32())]))
+    links = [r for b in passages._linked(iter(table.to_batches(max_chunksize=5))) for r in b.to_pylist()]
+    group = list(range(95))
+    for r in links:  # all documents stay connected
+        low, high = sorted((group[r["a"]], group[r["b"]]))
+        group = [low if g == high else g for g in group]
+    assert set(group) == {0} and all(r["a"] > r["b"] for r in links)
+
+
 def test_bound_of_agreeing_words():
     rng = np.random.default_rng(5)
     for _ in range(300):

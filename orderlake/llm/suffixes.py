@@ -3,10 +3,10 @@
 A byte goes when it lies in a string of ``LENGTH`` bytes that also starts in a document with a smaller
 id. Suffixes are dealt out by content: each string of ``LENGTH`` bytes belongs to the smallest hash
 among its short grams, so equal strings always meet, and neighbouring strings with the same smallest
-hash travel as one segment. Segments whose hash only one document has are left out early; equal
-segments are one from then on, so a passage that very many documents share stays small.
+hash travel as one segment. Segments whose hash only one document has are left out early. Segments travel
+once: the task that sorts them also tells which parts of each are repeated, and only those parts go on.
 
-Each task sorts the suffixes of its segments with the difference-cover algorithm: it sorts and names
+Each task takes equal segments as one and sorts the suffixes of its segments with the difference-cover algorithm: it sorts and names
 the triples at two of three positions, recurses on the names, merges in the other suffixes, and
 compares the first ``LENGTH`` bytes of neighbours in the order. A hash that very many segments have
 would fill a task; the strings of such segments are dealt out one by one, by their own content.
@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.graph import written
-from orderlake.llm.groups import grouped
 from orderlake.llm.shared_keys import Keep, in_blocks, rows_with_shared_keys
 from orderlake.llm.words import prefix_sums, spans_hash, text_runs
 from orderlake.tables import read_table
@@ -33,9 +32,10 @@ GRAM = 20
 #: Bytes of segments whose suffixes are sorted at once; a mark with more is dealt out by string.
 SORTED_BYTES = 1 << 21
 
-_SEGMENTS = "mark long, doc long, text_key long, place int, segment_key long, segment binary"
-_STRINGS = "mark long, segment_key long, owner long, place int, string long"
-_EARLIEST = "mark long, segment_key long, earliest binary"
+_SEGMENTS = "mark long, doc long, text_key long, place int, segment binary"
+_STRINGS = "segment_key long, owner long, place int, string long"
+_EARLIEST = "segment_key long, earliest binary"
+_REPEATS = "doc long, text_key long, start int, end int"
 
 
 def suffix_order(text: np.ndarray) -> np.ndarray:
@@ -107,13 +107,18 @@ def _segments(batch: pa.RecordBatch, keep: Keep) -> Iterator[pa.RecordBatch]:
         raw = data.tobytes() if len(at) else b""
         yield pa.RecordBatch.from_arrays(
             [pa.array(low[at].view(np.int64)), pa.array(ids[first + row[at]]), pa.array(keys[first + row[at]]),
-             pa.array(at - offsets[row[at]], pa.int32()), pa.array(spans_hash(sums, at, at + size).view(np.int64)),
+             pa.array(at - offsets[row[at]], pa.int32()),
              pa.array([raw[a:b] for a, b in zip(at.tolist(), (at + size).tolist(), strict=True)], pa.binary())],
-            ["mark", "doc", "text_key", "place", "segment_key", "segment"])
+            ["mark", "doc", "text_key", "place", "segment"])
 
 
-def earliest_owner(segments: list[bytes], owners: np.ndarray) -> list[np.ndarray]:
-    """For every string of ``LENGTH`` bytes in each segment, the smallest owner of a segment that has it."""
+def _counted(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[n]`` numbers from ``starts[n]`` on, for each n."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def earliest_owner(segments: list[bytes], owners: np.ndarray) -> np.ndarray:
+    """For every string of ``LENGTH`` bytes in each segment in turn, the smallest owner of a segment that has it."""
     size = np.array([len(s) for s in segments])
     first = np.cumsum(size + 1) - size - 1
     text = np.frombuffer(b"\0".join(segments) + bytes(LENGTH), np.uint8).astype(np.int64) + 1
@@ -133,28 +138,51 @@ def earliest_owner(segments: list[bytes], owners: np.ndarray) -> list[np.ndarray
     runs = np.flatnonzero(new)
     found = np.empty(len(text), np.int64)
     found[order] = np.repeat(np.minimum.reduceat(owners[segment], runs), np.diff(np.append(runs, len(order))))
-    return [found[a:a + n - LENGTH + 1] for a, n in zip(first.tolist(), size.tolist(), strict=True)]
+    return found[_counted(first, size - LENGTH + 1)]
+
+
+def _repeats(rows: pa.Table | pa.RecordBatch, earliest: np.ndarray, first: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+    """Stretches of segments that an earlier document has. ``earliest`` holds for row n its strings' owners: ``size[n]`` from ``first[n]`` on."""
+    row = np.repeat(np.arange(len(size)), size)
+    place = _counted(np.asarray(rows["place"]).astype(np.int64), size)
+    gone = earliest[_counted(first, size)] < np.asarray(rows["doc"])[row]
+    row, place = row[gone], place[gone]
+    new = np.ones(len(row) + 1, bool)
+    new[1:-1] = (row[1:] != row[:-1]) | (place[1:] != place[:-1] + 1)
+    starts, ends = np.flatnonzero(new[:-1]), np.flatnonzero(new[1:])
+    at = row[starts]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.asarray(rows["doc"])[at]), pa.array(np.asarray(rows["text_key"])[at]), pa.array(place[starts], pa.int32()),
+         pa.array(place[ends] + LENGTH, pa.int32())], ["doc", "text_key", "start", "end"])
 
 
 def _sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[pa.Table] = []
+    """Repeated stretches of segments that are sorted by mark."""
+    held: list[pa.RecordBatch] = []
     total = 0
 
-    def solved() -> pa.RecordBatch:
-        table = pa.concat_tables(held)
-        found = earliest_owner(table.column("segment").to_pylist(), np.asarray(table.column("owner")))
-        return pa.RecordBatch.from_arrays(
-            [table.column("mark").combine_chunks(), table.column("segment_key").combine_chunks(), pa.array([f.tobytes() for f in found], pa.binary())],
-            ["mark", "segment_key", "earliest"])
+    def solved(rows: pa.Table) -> pa.RecordBatch:
+        coded = rows["segment"].combine_chunks().dictionary_encode()
+        code, segments = np.asarray(coded.indices), coded.dictionary.to_pylist()
+        owners = np.full(len(segments), np.iinfo(np.int64).max)
+        np.minimum.at(owners, code, np.asarray(rows["doc"]))
+        size = np.array([len(s) for s in segments]) - LENGTH + 1
+        return _repeats(rows, earliest_owner(segments, owners), (np.cumsum(size) - size)[code], size[code])
 
-    for table in grouped(batches, ["mark"]):
-        held.append(table)
-        total += table.column("segment").nbytes
+    for batch in batches:
+        if batch.num_rows:
+            held.append(batch)
+            total += batch.nbytes
         if total >= SORTED_BYTES:
-            yield solved()
-            held, total = [], 0
+            rows = pa.Table.from_batches(held)
+            marks = np.asarray(rows["mark"])
+            whole = int(np.argmax(marks == marks[-1]))  # the last mark may go on
+            if whole:
+                yield solved(rows[:whole])
+            held = rows[whole:].combine_chunks().to_batches()
+            total = sum(b.nbytes for b in held)
     if held:
-        yield solved()
+        yield solved(pa.Table.from_batches(held))
 
 
 def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,30 +197,36 @@ def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size = [len(f) for f in found]
             row = pa.array(np.repeat(np.arange(len(found)), size))
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n).take(row) for n in ("mark", "segment_key", "owner")),
+                [*(batch.column(n).take(row) for n in ("segment_key", "owner")),
                  pa.array(np.concatenate([np.arange(n) for n in size]), pa.int32()), pa.array(np.concatenate(found))],
-                ["mark", "segment_key", "owner", "place", "string"])
+                ["segment_key", "owner", "place", "string"])
 
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [np.asarray(e.values.field("earliest")).tobytes() for e in batch.column("earliest")]
-        yield pa.RecordBatch.from_arrays([batch.column("mark"), batch.column("segment_key"), pa.array(found, pa.binary())],
-                                         ["mark", "segment_key", "earliest"])
+        yield pa.RecordBatch.from_arrays([batch.column("segment_key"), pa.array(found, pa.binary())], ["segment_key", "earliest"])
+
+
+def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        owners = [np.frombuffer(e.as_buffer(), np.int64) for e in batch.column("earliest")]
+        if owners:
+            size = np.array([len(o) for o in owners])
+            yield _repeats(batch, np.concatenate(owners), np.cumsum(size) - size, size)
 
 
 def _removed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for text, copy, places, earliest, own in zip(batch.column("text"), *(batch.column(n).to_pylist() for n in ("copied", "places", "earliest", "doc")), strict=True):
+        for text, copy, starts, ends in zip(batch.column("text"), *(batch.column(n).to_pylist() for n in ("copied", "starts", "ends")), strict=True):
             raw = text.as_buffer().to_pybytes() if text.is_valid else b""
             edges = np.zeros(len(raw) + 1, np.int64)
             if copy and len(raw) >= LENGTH:
                 edges[0], edges[-1] = 1, -1
-            for place, owners in zip(places or (), earliest or (), strict=True):
-                at = np.flatnonzero(np.frombuffer(owners, np.int64) < own) + place
-                np.add.at(edges, at, 1)
-                np.add.at(edges, at + LENGTH, -1)
+            if starts:
+                np.add.at(edges, starts, 1)
+                np.add.at(edges, ends, -1)
             gone = np.cumsum(edges[:-1]) > 0
             spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             rows.append((len(raw), int(gone.sum()), spans, sha256(np.frombuffer(raw, np.uint8)[~gone].tobytes()).hexdigest()))
@@ -224,19 +258,17 @@ def repeated_text(docs: DataFrame, sorted_bytes: int = SORTED_BYTES) -> DataFram
     owners = written(keyed.groupBy("text_key").agg(F.min("doc").alias("owner")), "texts")
     first = in_blocks(keyed.join(owners, "text_key").select("doc_id", "doc", "text_key", "text", (F.col("doc") > F.col("owner")).alias("copied")), "texts")
     segments = written(rows_with_shared_keys(first.where("not copied"), _segments, _SEGMENTS), "segments")
-    marks = written(shared_marks(segments, sorted_bytes), "marks")
-
-    def distinct(busy: bool) -> DataFrame:
-        return segments.join(marks.where(F.col("busy") == busy), "mark").groupBy("mark", "segment_key").agg(
-            F.min("doc").alias("owner"), F.first("segment").alias("segment"))
+    busy = written(shared_marks(segments, sorted_bytes).where("busy").select("mark"), "marks")
+    repeats = segments.join(busy, "mark", "left_anti").repartition("mark").sortWithinPartitions("mark").mapInArrow(_sorted, _REPEATS)
 
-    solved = distinct(False).repartition("mark").sortWithinPartitions("mark").mapInArrow(_sorted, _EARLIEST)
-    strings = written(distinct(True).mapInArrow(_strings, _STRINGS), "strings")
+    often = segments.join(busy, "mark", "left_semi").withColumn("segment_key", F.xxhash64("segment"))
+    strings = written(often.groupBy("segment_key").agg(F.min("doc").alias("owner"), F.first("segment").alias("segment"))
+                      .mapInArrow(_strings, _STRINGS), "strings")
     earliest = strings.groupBy("string").agg(F.min("owner").alias("earliest"))
-    solved = solved.union(strings.join(earliest, "string").groupBy("mark", "segment_key").agg(
-        F.array_sort(F.collect_list(F.struct("place", "earliest"))).alias("earliest")).mapInArrow(_packed, _EARLIEST))
-    gone = segments.drop("segment").join(solved, ["mark", "segment_key"]).groupBy("doc", "text_key").agg(
-        F.collect_list("place").alias("places"), F.collect_list("earliest").alias("earliest"))
+    owners = strings.join(earliest, "string").groupBy("segment_key").agg(
+        F.array_sort(F.collect_list(F.struct("place", "earliest"))).alias("earliest")).mapInArrow(_packed, _EARLIEST)
+    repeats = written(repeats.union(often.drop("segment").join(owners, "segment_key").mapInArrow(_compared, _REPEATS)), "repeats")
+    gone = repeats.groupBy("doc", "text_key").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
     return first.join(gone, ["doc", "text_key"], "left").mapInArrow(
         _removed, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 

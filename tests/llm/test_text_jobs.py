@@ -129,6 +129,16 @@ def test_suffix_order():
         assert suffixes.suffix_order(text).tolist() == sorted(range(n), key=lambda i, t=text: t[i:].tolist())
 
 
+def test_only_repeated_stretches_go_on_from_the_sort(spark, monkeypatch):
+    tables, write = {}, suffixes.written
+    monkeypatch.setattr(suffixes, "written", lambda df, name: tables.setdefault(name, write(df, name)))
+    text = made_up(300, 70)
+    rows = [(1, text), (2, f"{made_up(40, 71)}\n{text[:600]}\n{made_up(40, 72)}")]
+    (_, second) = sorted(suffixes.repeated_text(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    assert (second.n_removed, second.n_spans) == (600, 1)
+    assert {r.doc for r in tables["repeats"].collect()} == {2}
+
+
 def test_passages(docs, empty):
     found = {(r.doc_id, r.other_id): r for r in passages.repeated_passages(docs).collect()}
     pairs = {frozenset(p) for p in found}

@@ -183,6 +183,44 @@ def test_passages_made_of_lines_that_other_documents_have(spark):
     assert {frozenset((r.doc_id, r.other_id)) for r in found} == {frozenset((20 * k + 8, 20 * k + 9)) for k in range(60)}
 
 
+def test_single_changed_words_are_aligned_without_a_search(monkeypatch):
+    searched = []
+    monkeypatch.setattr(passages, "_matched", lambda a, b: searched.append(len(a)))
+    a = np.arange(2000, dtype=np.uint32)
+    b = np.where(a % 20 == 19, a + 5000, a)
+    x, y = passages.aligned(a, b, [(n, n) for n in range(0, 1996, 2) if n % 20 < 16])
+    assert not searched
+    assert x.tolist() == y.tolist() == np.flatnonzero(a == b).tolist()
+
+
+def test_only_chains_that_can_hold_a_passage_have_their_words_compared(spark, monkeypatch):
+    compared = []
+    written = passages.written
+    monkeypatch.setattr(passages, "written", lambda df, name: compared.append((name, written(df, name))) or compared[-1][1])
+    one, line = made_up(80, 70), made_up(8, 71)
+    rows = [(n, f"{made_up(60, 700 + n)} {one if n < 2 else line} {made_up(60, 800 + n)}") for n in range(12)]
+    found = passages.repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [{r.doc_id, r.other_id} for r in found] == [{0, 1}]
+    count = lambda wanted: sum(df.count() for name, df in compared if name == wanted)
+    assert count("chains") > 1 and count("promising") == 1
+
+
+def test_chains_found_in_bulk_equal_a_search_of_each_pair():
+    rng = random.Random(72)
+    links, expected = [], []
+    for b in range(600):
+        x, y, pairs = 0, rng.randint(0, 50), []
+        for _ in range(rng.randint(1, 9)):
+            x, y = x + rng.choice([1, 2, 3, 9, 60, 100, 140]), max(0, y + rng.choice([1, 2, 3, 9, 60, 100, 140, -20]))
+            pairs.append((x, y))
+        links += [(1, b, *p) for p in pairs]
+        expected += [(b, [p[0] for p in c], [p[1] for p in c]) for c in passages.chains(pairs) if len(c) > 1]
+    schema = pa.schema([("a", pa.int64()), ("x", pa.int32()), ("b", pa.int64()), ("y", pa.int32())])
+    table = pa.table({n: [link[k] for link in links] for k, n in enumerate(("a", "b", "x", "y"))}).select(schema.names).cast(schema)
+    found = [r for batch in passages._chained(iter(table.to_batches(max_chunksize=7))) for r in batch.to_pylist()]
+    assert sorted((r["b"], r["a_seeds"], r["b_seeds"]) for r in found if len(r["a_seeds"]) > 1) == sorted(expected)
+
+
 def test_a_seed_of_very_many_places_is_linked_in_parts(monkeypatch):
     monkeypatch.setattr(passages, "SPOTS", 10)
     rows = {"seed": [7] * 95 + [8] * 2, "context": [*range(95), 0, 0], "doc": [(n * 37) % 95 for n in range(95)] + [1, 2], "place": [0] * 97}
